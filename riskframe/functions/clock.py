@@ -48,4 +48,4 @@ def format_instant(instant: Column) -> Column:
     """The inverse of ``parse_instant``; fractions of a second are cut off."""
     second = F.pmod(F.unix_seconds(instant), DAY_SECONDS)
     time_of_day = F.floor(second / HOUR_SECONDS), F.floor(second / 60) % 60, second % 60
-    return F.format_string("%sT%02d:%02d:%02dZ", utc_date(instant).cast("string"), *time_of_day)
+    return F.concat(utc_date(instant).cast("string"), F.format_string("T%02d:%02d:%02dZ", *time_of_day))

@@ -33,5 +33,7 @@ def register_passing(matrix_lines: DataFrame, trees: DataFrame, root: str) -> Da
 
     reports = read_evaluation_reports(spark, lake.evaluations).join(evaluated, "model_name", "left_semi")
     passed = quality_gate(reports)
-    registry.register({report.model_name: {} for report in collect_small(passed, "stored models")})
+    names = [report.model_name for report in collect_small(passed, "stored models")]
+    registry.store_trees(trees.filter(trees["model_name"].isin(names)))
+    registry.register(dict.fromkeys(names, {}))
     return passed

@@ -44,12 +44,16 @@ class Registry:
     def adopt(self, packages: DataFrame, trees: DataFrame | None = None) -> None:
         """Take over an existing registry. Versions that are already here stay as they are."""
         if trees is not None:
-            self._replace_models(trees, "trees")
+            self.store_trees(trees)
         self._append(packages.join(self._read("packages"), "model_version", "left_anti"), "packages")
 
+    def store_trees(self, trees: DataFrame) -> None:
+        """Keep the models of a ``model_trees`` table, ready for registering them."""
+        self._replace_models(trees, "trees")
+
     def store(self, name: str, ensemble: Ensemble, features: Sequence[str]) -> None:
-        """Keep a model's trees and feature order, ready for registering it."""
-        self._replace_models(trees_table(self.spark, {name: ensemble}).coalesce(1), "trees")
+        """Keep a model that has its own feature order, ready for registering it."""
+        self.store_trees(trees_table(self.spark, {name: ensemble}).coalesce(1))
         self._replace_models(local_table(self.spark, [(name, list(features))], _TABLES["features"]), "features")
 
     def register(self, models: Mapping[str, Fills]) -> None:
