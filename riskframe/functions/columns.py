@@ -12,9 +12,20 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def constant(values: Iterable, data_type: str) -> Column:
+    """A constant array, built in one call to the JVM however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), data_type)
+
+
 def text_array(values: Iterable[str]) -> Column:
-    """A constant array of strings, built in one call however long it is."""
-    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+    """A constant array of strings."""
+    return constant(values, "array<string>")
+
+
+def column_array(names: Iterable[str], data_type: str) -> Column:
+    """The values of the named columns as one array with elements of ``data_type``."""
+    elements = ", ".join(f"cast({quoted(name)} AS {data_type})" for name in names)
+    return F.expr(f"array({elements})").cast(f"array<{data_type}>")
 
 
 def share(part: Column | str, whole: Column | str) -> Column:

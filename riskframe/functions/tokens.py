@@ -37,8 +37,8 @@ def token_number(token: Column, bad: float | None = None) -> Column:
     value = token.try_cast("double")
     # Four in five tokens are indicators; they skip both the pattern and the cast.
     number = (
-        F.when(token == "0", 0.0)
-        .when(token == "1", 1.0)
+        F.when((token == "0.0") | (token == "0"), 0.0)
+        .when((token == "1.0") | (token == "1"), 1.0)
         .when(_matches(token, _DECIMAL) & (F.abs(value) < math.inf), value)
     )
     return number if bad is None else number.when(~is_missing(token), bad)

@@ -34,7 +34,7 @@ def parse_captures(lines: DataFrame) -> DataFrame:
 
     The status is ``malformed``, ``no_input`` or ``ok``; the other columns are null unless it is ``ok``.
     """
-    parsed = evaluate_once(finished_lines(lines), "record", json_object(F.col("line"), CAPTURE_RECORD))
+    parsed = evaluate_once(finished_lines(lines), record=json_object(F.col("line"), CAPTURE_RECORD))
     data = F.col("record.captureData.endpointInput.data")
     ok = data.isNotNull()
     return parsed.select(
@@ -148,7 +148,7 @@ def shadow_score(captures: DataFrame, model: StoredModel, width: int = REQUEST_W
     """Replay the valid captured inputs through another model and compare its answers with the served ones."""
     vector, logged, shadow = F.col("vector"), F.col("logged_probability"), F.col("shadow_probability")
     return (
-        evaluate_once(captures, "vector", payload_to_vector(F.col("input_data"), BAD))
+        evaluate_once(captures, vector=payload_to_vector(F.col("input_data"), BAD))
         .filter((F.size(vector) == width) & ~has_bad_token(vector))
         .withColumn("shadow_probability", model.probability(vector))
         .withColumn("is_match", scores_match(logged, shadow))

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import quoted, text_array
+from riskframe.functions.columns import column_array, constant, quoted, text_array
 from riskframe.functions.tokens import feature_position
 from riskframe.operators.frames import categorical_columns, numeric_columns
 from riskframe.operators.joins import join_lookup
@@ -94,19 +94,14 @@ class FeatureLayout:
 
     def vector(self) -> Column:
         """A row's features as an array of doubles. Numeric nulls stay; null and unseen categories give zeros."""
-        blocks = []
-        for column, run in groupby(self.features, lambda f: None if f.category is None else f.column):
-            if column is None:
-                blocks.append(F.expr(f"array({', '.join(f'double({quoted(f.column)})' for f in run)})"))
-            else:
-                blocks.append(_indicators(column, [feature.category for feature in run]))
-        return F.concat(*blocks).cast("array<double>") if blocks else F.array().cast("array<double>")
+        runs = groupby(self.features, lambda feature: feature.category is None)
+        blocks = [_numbers(list(run)) if is_numeric else _indicators(list(run)) for is_numeric, run in runs]
+        return F.concat(*blocks) if blocks else _numbers([])
 
 
 def category_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row of ``column_no``, ``column_name`` and ``category`` per row and text column."""
-    cells = F.expr(f"cast(array({', '.join(map(quoted, columns))}) AS array<string>)")
-    numbered = df.select(*keep, F.posexplode(cells).alias("column_no", "category"))
+    numbered = df.select(*keep, F.posexplode(column_array(columns, "string")).alias("column_no", "category"))
     return numbered.withColumn("column_name", text_array(columns)[F.col("column_no")])
 
 
@@ -184,12 +179,26 @@ def stress_vector(
     return F.concat(*pieces, F.slice(vector, copied + 1, len(names) - copied))
 
 
-def _indicators(column: str, categories: Sequence[str]) -> Column:
-    """A window into zeros with a single one in the middle, placed so that the one falls on the row's category."""
-    width = len(categories)
-    place = F.coalesce(F.array_position(text_array(categories), F.col(quoted(column))).cast("int"), F.lit(0))
-    ruler = F.expr(f"concat(array_repeat(0D, {width - 1}), array(1D), array_repeat(0D, {width}))")
-    return F.slice(ruler, width + 1 - place, width)
+def _numbers(features: Sequence[Feature]) -> Column:
+    return column_array([feature.column for feature in features], "double")
+
+
+def _indicators(features: Sequence[Feature]) -> Column:
+    """Each column's block is a window into zeros with a single one, placed so that the one falls on its category.
+
+    One loop over the columns keeps the generated code small. Written out per feature, it would
+    exceed what the JVM compiles and run ten times slower.
+    """
+    runs = [(column, [f.category for f in run]) for column, run in groupby(features, lambda f: f.column)]
+    columns, vocabularies = zip(*runs)
+    widest = max(map(len, vocabularies))
+    ruler = constant([0.0] * (widest - 1) + [1.0] + [0.0] * widest, "array<double>")
+
+    def block(value: Column, categories: Column) -> Column:
+        place = F.coalesce(F.array_position(categories, value).cast("int"), F.lit(0))
+        return F.slice(ruler, widest + 1 - place, F.size(categories))
+
+    return F.flatten(F.zip_with(column_array(columns, "string"), constant(vocabularies, "array<array<string>>"), block))
 
 
 def _vector_entries(gold: DataFrame, layout: FeatureLayout) -> DataFrame:

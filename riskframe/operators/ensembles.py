@@ -80,7 +80,8 @@ def margins(vector: Column, ensembles: Sequence[Ensemble]) -> Column:
     def tree_margins(vectors: pa.Array) -> pa.Array:
         return _score_batch(forests, vectors)
 
-    return F.arrow_udf(tree_margins, ArrayType(DoubleType()))(vector)
+    # Left as deterministic, the call would be copied into any filter on its result and run twice.
+    return F.arrow_udf(tree_margins, ArrayType(DoubleType())).asNondeterministic()(vector)
 
 
 def probability(vector: Column, ensemble: Ensemble) -> Column:

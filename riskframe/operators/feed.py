@@ -30,21 +30,20 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     )
     body = join_lookup(lines.filter(F.col("line_no") > 1), materialize(layouts), ["file_path"], "left")
 
-    text = {name: F.get("fields", F.col(f"{name}_at")) for name in BUREAU_CREDITS}
-    typed = F.struct(*(_typed(text[name], data_type).alias(name) for name, data_type in BUREAU_CREDITS.items()))
-    parsed = evaluate_once(body.withColumn("fields", F.split("line", ",")), "credit", typed)
+    texts = {f"{name}_text": F.get("fields", F.col(f"{name}_at")) for name in BUREAU_CREDITS}
+    values = {name: _typed(F.col(f"{name}_text"), data_type) for name, data_type in BUREAU_CREDITS.items()}
+    parsed = evaluate_once(evaluate_once(body.withColumn("fields", F.split("line", ",")), **texts), **values)
 
-    credit = F.col("credit")
     numeric = [name for name, data_type in BUREAU_CREDITS.items() if data_type != "string"]
-    unreadable = F.greatest(*(credit[name].isNull() & ~is_missing(text[name]) for name in numeric))
+    unreadable = F.greatest(*(F.col(name).isNull() & ~is_missing(F.col(f"{name}_text")) for name in numeric))
     reason = (
         F.when(~F.size("fields").eqNullSafe(F.col("width")), "field_count")
         .when(unreadable, "bad_value")
-        .when(credit[APPLICANT].isNull() | credit[CREDIT].isNull(), "no_key")
+        .when(F.col(APPLICANT).isNull() | F.col(CREDIT).isNull(), "no_key")
     )
     accepted = F.col("reject_reason").isNull()
-    return parsed.withColumn("reject_reason", reason).select(
-        *lines.columns, "reject_reason", *(F.when(accepted, credit[name]).alias(name) for name in BUREAU_CREDITS)
+    return evaluate_once(parsed, reject_reason=reason).select(
+        *lines.columns, "reject_reason", *(F.when(accepted, F.col(name)).alias(name) for name in BUREAU_CREDITS)
     )
 
 

@@ -44,10 +44,10 @@ def head_rows(df: DataFrame, n: int, order_by: str) -> DataFrame:
     return head.select(F.posexplode("rows").alias("row_no", "row")).select("row_no", "row.*")
 
 
-def evaluate_once(df: DataFrame, name: str, expensive: Column) -> DataFrame:
-    """Add a column that is computed once per row, however it is used later.
+def evaluate_once(df: DataFrame, **expensive: Column) -> DataFrame:
+    """Add columns that are computed once per row, however they are used later.
 
     With ``withColumn``, a later filter is pushed below the projection and repeats the expression.
     Filters on the output of a generator stay where they are.
     """
-    return df.select("*", F.explode(F.array(expensive)).alias(name))
+    return df.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in expensive.items())))))

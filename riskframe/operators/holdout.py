@@ -26,7 +26,7 @@ def parse_matrix(lines: DataFrame, width: int = REQUEST_WIDTH) -> DataFrame:
     """
     tokens = F.col("tokens")
     sound = tokens[0].isin(0.0, 1.0) & (F.size(tokens) == width + 1) & ~has_bad_token(tokens)
-    parsed = evaluate_once(lines, "tokens", payload_to_vector(F.col("line"), BAD))
+    parsed = evaluate_once(lines, tokens=payload_to_vector(F.col("line"), BAD))
     return parsed.select(
         *lines.columns,
         F.when(sound, tokens[0].try_cast("int")).alias(LABEL),

@@ -19,7 +19,7 @@ def parse_calls(calls: DataFrame) -> DataFrame:
     """Replace ``reply`` by ``probability`` and ``latency_ms``. Both are null unless the call was answered."""
     route, reply = F.col("route"), F.col("reply")
     answer = F.when(route == ENDPOINT, token_number(reply)).when(route == API, response_probability(reply))
-    parsed = evaluate_once(calls, "probability", F.when(F.col("ended_at").isNotNull(), answer)).drop("reply")
+    parsed = evaluate_once(calls, probability=F.when(F.col("ended_at").isNotNull(), answer)).drop("reply")
     latency = elapsed_ms(F.col("started_at"), F.col("ended_at"))
     return parsed.withColumn("latency_ms", F.when(F.col("probability").isNotNull(), latency))
 

@@ -7,6 +7,7 @@ from riskframe.operators import profiling
 from riskframe.operators.frames import stack_named
 from riskframe.operators.history import NO_HISTORY, missing_flags
 from riskframe.plans.layers import raw_tables
+from riskframe.policy import LABEL
 from riskframe.sources.tables import read_table
 
 
@@ -45,10 +46,9 @@ def categorical_signal(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_value_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether lacking a value predicts default, for each incomplete column and for the credit history."""
     raw, credits = raw_tables(spark, data_dir)
-    history = "bureau_history"
-    applications = missing_flags(raw, credits).withColumn(history, F.when(F.col(NO_HISTORY) == 0, True))
-    signal = profiling.missing_value_signal(applications, [*raw.columns, history])
-    return signal.filter((F.col("missing_count") > 0) | (F.col("column_name") == history))
+    of_columns = profiling.missing_value_signal(raw, raw.columns).filter(F.col("missing_count") > 0)
+    history = missing_flags(raw, credits).select(LABEL, F.when(F.col(NO_HISTORY) == 0, True).alias("bureau_history"))
+    return of_columns.union(profiling.missing_value_signal(history, ["bureau_history"]))
 
 
 def select_columns_by_signal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,8 @@ def build_session(
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
+        # The JVM never compiles a larger method, so a very wide stage is better off without whole-stage code.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})})
