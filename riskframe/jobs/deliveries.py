@@ -9,6 +9,7 @@ from riskframe.operators.history import HISTORY_FEATURES, build_gold, rollup_his
 from riskframe.operators.joins import join_lookup
 from riskframe.policy import APPLICANT, CREDIT
 from riskframe.runtime import materialize, run_together
+from riskframe.sources import files
 from riskframe.sources.lake import Lake
 from riskframe.sources.layers import finish_upsert, read_layer, upsert_layer, write_layer
 from riskframe.sources.schemas import BUREAU_CREDITS, ddl
@@ -31,6 +32,11 @@ def store_credits(credits: DataFrame, root: str) -> DataFrame:
     return write_layer(nan_to_null(credits).withColumn("origin", F.lit("kept")), Lake(root).credits, bucket_by=CREDIT)
 
 
+def has_credits(spark: SparkSession, root: str) -> bool:
+    """Whether ``store_credits`` has run to its end under this root."""
+    return files.exists(spark, f"{Lake(root).credits}/_SUCCESS")
+
+
 def read_credits(spark: SparkSession, root: str) -> DataFrame:
     """The history table, after completing a merge that was stopped while it was being copied in."""
     path = Lake(root).credits
@@ -38,22 +44,22 @@ def read_credits(spark: SparkSession, root: str) -> DataFrame:
     return read_layer(spark, path, ddl(BUREAU_CREDITS | {"origin": "string"}))
 
 
-def merge_feed(lines: DataFrame, root: str) -> DataFrame:
-    """Correct known credits and insert new ones in the history table, and return it. Safe to repeat."""
-    corrections, _ = _corrections(lines, read_credits(lines.sparkSession, root))
+def merge_feed(accepted: DataFrame, root: str) -> DataFrame:
+    """Correct known credits and insert new ones from accepted rows, and return the history. Safe to repeat."""
+    corrections, _ = _corrections(accepted, read_credits(accepted.sparkSession, root))
     upsert_layer(corrections, Lake(root).credits, [CREDIT])
-    return read_credits(lines.sparkSession, root)
+    return read_credits(accepted.sparkSession, root)
 
 
-def refresh_history(lines: DataFrame, root: str) -> DataFrame:
-    """Merge deliveries, and recompute Silver and Gold for the applicants they touch. Returns those applicants.
+def refresh_history(accepted: DataFrame, root: str) -> DataFrame:
+    """Merge accepted rows, and recompute Silver and Gold for the applicants they touch. Returns those applicants.
 
     The history table changes last. Until then it still tells who owned a corrected credit, so a
     run that stops earlier can be repeated without losing track of them.
     """
-    spark, lake = lines.sparkSession, Lake(root)
+    spark, lake = accepted.sparkSession, Lake(root)
     credits = read_credits(spark, root)
-    corrections, replaced = _corrections(lines, credits)
+    corrections, replaced = _corrections(accepted, credits)
     touched = materialize(corrections.select(APPLICANT).union(replaced.select(APPLICANT)).distinct())
 
     their_credits = join_lookup(credits, touched, [APPLICANT], "left_semi")
@@ -69,8 +75,8 @@ def refresh_history(lines: DataFrame, root: str) -> DataFrame:
     return touched
 
 
-def _corrections(lines: DataFrame, credits: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _corrections(accepted: DataFrame, credits: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The winning delivered rows, and the ids and origins of the stored rows that they replace."""
-    latest = materialize(feed.latest_corrections(feed.accepted_credits(feed.parse_feed(lines))))
+    latest = materialize(feed.latest_corrections(accepted))
     replaced = materialize(feed.replaced_credits(credits, latest).select(CREDIT, APPLICANT, "origin").distinct())
     return materialize(feed.with_origin(latest, replaced)), replaced

@@ -16,7 +16,7 @@ from riskframe.functions.messages import json_object
 from riskframe.functions.tokens import BAD, has_bad_token, is_missing, payload_to_vector, token_number, token_range
 from riskframe.operators.frames import evaluate_once
 from riskframe.operators.scoring import StoredModel
-from riskframe.policy import CAPTURE_SUFFIX, FRESHNESS, REQUEST_WIDTH
+from riskframe.policy import CAPTURE_SUFFIX, FRESHNESS
 
 CAPTURE_RECORD = """struct<
     captureData: struct<endpointInput: struct<data: string>, endpointOutput: struct<data: string>>,
@@ -144,12 +144,12 @@ def prediction_profile(timed: DataFrame) -> DataFrame:
     return days.withColumn("mean_change", F.col("mean_probability") - F.max("mean_probability").over(day_before))
 
 
-def shadow_score(captures: DataFrame, model: StoredModel, width: int = REQUEST_WIDTH) -> DataFrame:
+def shadow_score(captures: DataFrame, model: StoredModel) -> DataFrame:
     """Replay the valid captured inputs through another model and compare its answers with the served ones."""
     vector, logged, shadow = F.col("vector"), F.col("logged_probability"), F.col("shadow_probability")
     return (
         evaluate_once(captures, vector=payload_to_vector(F.col("input_data"), BAD))
-        .filter((F.size(vector) == width) & ~has_bad_token(vector))
+        .filter((F.size(vector) == model.width) & ~has_bad_token(vector))
         .withColumn("shadow_probability", model.probability(vector))
         .withColumn("is_match", scores_match(logged, shadow))
         .withColumn("level_changed", predicted_class(logged) != predicted_class(shadow))

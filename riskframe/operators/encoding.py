@@ -202,7 +202,9 @@ def _indicators(features: Sequence[Feature]) -> Column:
 
 
 def _vector_entries(gold: DataFrame, layout: FeatureLayout) -> DataFrame:
-    entries = gold.select(*NOT_FEATURES, F.posexplode(layout.vector()).alias("feature_pos", "feature_value"))
+    # For a plain explode, Spark would build every vector a second time to check that it is not empty.
+    cells = F.posexplode_outer(FEATURES).alias("feature_pos", "feature_value")
+    entries = feature_matrix(gold, layout).select(*NOT_FEATURES, cells).dropna(subset="feature_pos")
     name = text_array(layout.names)[F.col("feature_pos")]
     return entries.filter(~F.col("feature_value").eqNullSafe(0.0)).select(
         APPLICANT, "feature_pos", name.alias("feature"), "feature_value", LABEL

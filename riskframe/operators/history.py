@@ -38,6 +38,17 @@ def filter_active(credits: DataFrame) -> DataFrame:
     return credits.filter(is_active())
 
 
+def active_exposure(credits: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The number of running credits per group, with what was granted, is owed and is overdue on them."""
+    return filter_active(nan_to_null(credits)).groupBy(*by).agg(
+        F.count(CREDIT).alias("active_count"),
+        F.count(F.when(F.col("credit_day_overdue") > 0, F.col(CREDIT))).alias("overdue_count"),
+        total("amt_credit_sum").alias("credit_total"),
+        total("amt_credit_sum_debt").alias("debt_total"),
+        total("amt_credit_sum_overdue").alias("overdue_total"),
+    )
+
+
 def rollup_history(credits: DataFrame, key: str = APPLICANT) -> DataFrame:
     """The Silver history: one row of measures per applicant, from one scan and one shuffle.
 

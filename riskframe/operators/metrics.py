@@ -115,6 +115,29 @@ def approximate_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def auc_uncertainty(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The exact ``auc`` with its ``standard_error`` after DeLong et al. (1988), which needs no resampling.
+
+    A row's placement is the share of the other class that it is ranked correctly against. The AUC
+    is the mean placement of either class, and its variance is the sum of those of the two means.
+    """
+    positives, negatives = F.col("positives"), F.col("negatives")
+    placements = {
+        "positives": 1 - F.try_divide(F.col("negatives_through") - negatives / 2, "negatives_total"),
+        "negatives": F.try_divide(F.col("positives_through") - positives / 2, "positives_total"),
+    }
+
+    def moment(rows: str, power: int) -> Column:
+        return F.try_divide(F.sum(F.col(rows) * placements[rows] ** power), F.sum(rows))
+
+    variance = sum(F.try_divide(F.abs(moment(rows, 2) - moment(rows, 1) ** 2), F.sum(rows) - 1) for rows in placements)
+    return (
+        _riskiest_first(scored, by)
+        .groupBy(*by)
+        .agg(moment("positives", 1).alias("auc"), F.sqrt(variance).alias("standard_error"))
+    )
+
+
 def quality_gate(metrics: DataFrame, min_auc: float = MIN_AUC) -> DataFrame:
     """The models whose unrounded ``auc`` reaches the bar. They still await a person's approval."""
     return metrics.filter(F.col("auc") >= min_auc).withColumn("approval_status", F.lit(PENDING))

@@ -12,7 +12,7 @@ from riskframe.operators import ensembles
 from riskframe.operators.cleaning import Fills
 from riskframe.operators.encoding import FEATURES, FeatureLayout, stress_vector
 from riskframe.operators.history import build_gold, build_silver
-from riskframe.policy import APPLICANT, LABEL, PROBABILITY
+from riskframe.policy import APPLICANT, LABEL, PROBABILITY, REQUEST_WIDTH
 
 
 @dataclass(frozen=True)
@@ -25,6 +25,11 @@ class StoredModel:
     fills: Fills
     features: Sequence[str] | None = None
 
+    @property
+    def width(self) -> int:
+        """The number of features in a valid request."""
+        return REQUEST_WIDTH if self.features is None else len(self.features)
+
     def reading(self, names: Sequence[str]) -> "StoredModel":
         """The same model for vectors in the order of ``names``. A feature that they lack is always missing."""
         if self.features is None:

@@ -3,6 +3,8 @@
 Rows count if their outcome is known and their score lies from 0 to 1.
 """
 
+from statistics import NormalDist
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from riskframe.operators import metrics
 from riskframe.operators.calibration import calibrate
 from riskframe.operators.history import MISSING_FLAGS, missing_flags
 from riskframe.plans.layers import raw_tables
+from riskframe.policy import MIN_AUC
 from riskframe.sources.tables import read_table
 
 _BY = ["candidate"]
@@ -33,6 +36,13 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return passed.select("candidate", "row_count", "auc", "approval_status", rank.alias("auc_rank"))
 
 
+def auc_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each candidate's AUC with its standard error, and whether it clears the gate with 95 percent confidence."""
+    lower_bound = F.col("auc") - NormalDist().inv_cdf(0.95) * F.col("standard_error")
+    estimates = metrics.auc_uncertainty(_scores(spark, data_dir), _BY)
+    return estimates.withColumn("clears_gate", F.coalesce(lower_bound >= MIN_AUC, F.lit(False)))
+
+
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate's complete ROC and precision-recall curves."""
     return metrics.roc_curve(_scores(spark, data_dir), _BY)

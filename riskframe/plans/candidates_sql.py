@@ -18,6 +18,21 @@ SELECT candidate, row_count, auc, 'PendingManualApproval' AS approval_status,
        (row_number() OVER (ORDER BY auc DESC, candidate))::INT AS auc_rank
 FROM ({quality(COUNTED_SCORES, "candidate")}) WHERE auc >= 0.70"""
 
+AUC_CONFIDENCE = f"""
+WITH placed AS (
+    SELECT candidate, target,
+           (rank() OVER (PARTITION BY candidate ORDER BY probability)
+            - rank() OVER (PARTITION BY candidate, target ORDER BY probability)
+            + (count(*) OVER (PARTITION BY candidate, probability)
+               - count(*) OVER (PARTITION BY candidate, target, probability)) / 2)
+           / nullif(count(*) OVER (PARTITION BY candidate) - count(*) OVER (PARTITION BY candidate, target), 0) AS beaten
+    FROM ({COUNTED_SCORES}))
+SELECT candidate, max(mean) FILTER (WHERE target = 1) AS auc,
+       CASE WHEN count(variance) = 2 THEN sqrt(sum(variance)) END AS standard_error,
+       coalesce(auc - 1.6448536269514722 * standard_error >= 0.70, false) AS clears_gate
+FROM (SELECT candidate, target, avg(beaten) AS mean, var_samp(beaten) / count(*) AS variance FROM placed GROUP BY 1, 2)
+GROUP BY candidate"""
+
 ROC_POINTS = f"""
 SELECT DISTINCT candidate, probability AS threshold,
        (sum(target) OVER riskier)::BIGINT AS true_positives, (sum(1 - target) OVER riskier)::BIGINT AS false_positives,

@@ -25,21 +25,20 @@ def ingest_bureau_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_feed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types that each delivery's own values suggest, to show where deliveries disagree."""
-    return feed.infer_feed_schema(read_table(spark, data_dir, "bureau_feed"))
+    return feed.infer_feed_schema(read_table(spark, data_dir, "bureau_feed", spread=True))
 
 
 def stack_history_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base history and all accepted deliveries in one table, with nothing merged or dropped."""
-    delivered = feed.accepted_credits(feed.parse_feed(read_table(spark, data_dir, "bureau_feed")))
     base = nan_to_null(read_table(spark, data_dir, "bureau_credits"))
-    return union_parts(base, delivered).select(*BUREAU_CREDITS, "file_path")
+    return union_parts(base, _accepted(spark, data_dir)).select(*BUREAU_CREDITS, "file_path")
 
 
 def upsert_bureau_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after merging the deliveries; ``origin`` says whether a row was kept, updated or inserted."""
     root = workspace(spark, "merge")
     deliveries.store_credits(read_table(spark, data_dir, "bureau_credits"), root)
-    return deliveries.merge_feed(read_table(spark, data_dir, "bureau_feed"), root)
+    return deliveries.merge_feed(_accepted(spark, data_dir), root)
 
 
 def refresh_gold_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,10 +51,14 @@ def refresh_gold_history(spark: SparkSession, data_dir: str) -> DataFrame:
         etl.silver_to_gold(spark, root)
 
     run_together(spark, build_layers, lambda: deliveries.store_credits(credits, root))
-    touched = deliveries.refresh_history(read_table(spark, data_dir, "bureau_feed"), root)
+    touched = deliveries.refresh_history(_accepted(spark, data_dir), root)
     return (
         read_layer(spark, Lake(root).gold)
         .select(APPLICANT, *HISTORY_FEATURES)
         .join(touched.withColumn("is_refreshed", F.lit(True)), APPLICANT, "left")
         .fillna({"is_refreshed": False})
     )
+
+
+def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.accepted_credits(feed.parse_feed(read_table(spark, data_dir, "bureau_feed")))

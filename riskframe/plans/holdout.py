@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.tokens import feature_position
 from riskframe.jobs import evaluation
-from riskframe.operators import holdout
+from riskframe.operators import holdout, requests
 from riskframe.operators.baselines import monitored_features, positions_of
 from riskframe.operators.encoding import FEATURES, stress_vector
 from riskframe.operators.frames import head_rows
-from riskframe.operators.requests import build_payloads
 from riskframe.policy import LABEL, PENDING, PROBABILITY, STRESS_FACTOR, STRESSED_FEATURES
 from riskframe.runtime import workspace
 from riskframe.sources.baseline import feature_names, stored_baseline
@@ -72,10 +71,15 @@ def boosting_round_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_scoring_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test line as a request body for each serving route."""
-    payloads = build_payloads(holdout_matrix(spark, data_dir))
+    payloads = requests.build_payloads(holdout_matrix(spark, data_dir))
     return payloads.select("line_id", F.col(LABEL).alias("label"), "csv_payload", "json_payload")
 
 
+def route_parity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The approved model's answer to every test line through each route, to show that their formats agree."""
+    return requests.route_parity(holdout_matrix(spark, data_dir), stored_model(spark, data_dir))
+
+
 def stress_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the test matrix with income and credit amount multiplied, and list the values that changed."""
     names = feature_names(stored_baseline(spark, data_dir))

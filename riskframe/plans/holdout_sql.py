@@ -73,3 +73,7 @@ FROM ({sql.quality("FROM scored", "rounds")})
 STRESSED_VALUES = f"""{_SOUND}
 SELECT id AS line_id, feature, feature_pos, vector[feature_pos + 1] AS original_value, 5 * original_value AS stressed_value
 FROM sound, ({sql.BASELINE_FEATURES}) WHERE {_STRESSED}"""
+
+ROUTE_PARITY = f"""{_SOUND}
+SELECT id AS line_id, probability AS endpoint_probability, probability AS api_probability, true AS is_match
+FROM ({sql.probabilities("FROM sound")})"""

@@ -11,14 +11,15 @@ from riskframe.sources.layers import write_layer
 from riskframe.sources.tables import read_table
 
 
-def raw_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The applications and the credit history."""
-    return read_table(spark, data_dir, "applications"), read_table(spark, data_dir, "bureau_credits")
+def raw_tables(spark: SparkSession, data_dir: str, spread: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The applications, with ``spread`` as in ``read_table``, and the credit history."""
+    return read_table(spark, data_dir, "applications", spread), read_table(spark, data_dir, "bureau_credits")
 
 
 def gold_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every application, cleaned and with its credit-history measures, without writing any layer."""
-    return history.build_gold(*history.build_silver(*raw_tables(spark, data_dir)))
+    medians = column_medians(read_table(spark, data_dir, "applications"))
+    return history.build_gold(*history.build_silver(*raw_tables(spark, data_dir, spread=True), medians))
 
 
 def lake_with_gold(spark: SparkSession, data_dir: str, purpose: str) -> Lake:
@@ -45,3 +46,8 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many applicants and credits the Gold join matches, and how many it cannot."""
     return history.history_coverage(*raw_tables(spark, data_dir))
+
+
+def active_credit_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is still owed on running credits, per credit type: the rows behind Gold's active count."""
+    return history.active_exposure(read_table(spark, data_dir, "bureau_credits"), ["credit_type"])

@@ -71,3 +71,10 @@ SELECT coverage, {count_where("id IS NOT NULL")} AS applicant_count, coalesce(su
        coalesce(sum(amount), 0) AS credit_total, coalesce(max(n) FILTER (WHERE id IS NOT NULL), 0) AS longest_history
 FROM (SELECT unnest(['matched', 'no_history', 'orphan', 'no_id']) AS coverage) LEFT JOIN applicants USING (coverage)
 GROUP BY coverage"""
+
+ACTIVE_EXPOSURE = f"""
+SELECT credit_type, count(sk_id_bureau) AS active_count,
+       count(sk_id_bureau) FILTER (WHERE credit_day_overdue > 0) AS overdue_count,
+       coalesce(sum(amt_credit_sum), 0) AS credit_total, coalesce(sum(amt_credit_sum_debt), 0) AS debt_total,
+       coalesce(sum(amt_credit_sum_overdue), 0) AS overdue_total
+FROM ({RAW_CREDITS}) WHERE credit_active = 'Active' GROUP BY credit_type"""

@@ -15,12 +15,12 @@ from riskframe.sources.models import stored_model
 
 def score_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored probability and risk level of every application, encoded just as the model was trained."""
-    return score_portfolio(*raw_tables(spark, data_dir), _approved(spark, data_dir), workspace(spark, "scores"))
+    return score_portfolio(*raw_tables(spark, data_dir, spread=True), _approved(spark, data_dir), workspace(spark, "scores"))
 
 
 def portfolio_risk_by_organization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted risk, observed default and credit at risk per employer group, with rare employer types merged."""
-    raw, credits = raw_tables(spark, data_dir)
+    raw, credits = raw_tables(spark, data_dir, spread=True)
     grouped = collapse_rare(raw, "organization_type", into="organization_group")
     scored = scoring.score_applications(grouped, credits, _approved(spark, data_dir))
     return scoring.portfolio_risk(scored, ["organization_group"])
@@ -28,7 +28,7 @@ def portfolio_risk_by_organization(spark: SparkSession, data_dir: str) -> DataFr
 
 def manual_review_queue(spark: SparkSession, data_dir: str, length: int = 20) -> DataFrame:
     """The riskiest high-risk applications of each branch region, for its staff to look at."""
-    scored = scoring.score_applications(*raw_tables(spark, data_dir), _approved(spark, data_dir))
+    scored = scoring.score_applications(*raw_tables(spark, data_dir, spread=True), _approved(spark, data_dir))
     queue = scoring.review_queue(scored, ["branch_region"], length)
     return queue.select(APPLICANT, "branch_region", "queue_no", PROBABILITY, "amt_credit", NO_HISTORY)
 
@@ -36,7 +36,7 @@ def manual_review_queue(spark: SparkSession, data_dir: str, length: int = 20) ->
 def stress_risk_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many applications change their risk level when income and credit amount are multiplied by 5."""
     model = _approved(spark, data_dir)
-    return scoring.stress_migration(scoring.score_applications(*raw_tables(spark, data_dir), model), model)
+    return scoring.stress_migration(scoring.score_applications(*raw_tables(spark, data_dir, spread=True), model), model)
 
 
 def _approved(spark: SparkSession, data_dir: str) -> scoring.StoredModel:

@@ -35,7 +35,7 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw numeric column's correlation with default."""
-    return profiling.numeric_signal(read_table(spark, data_dir, "applications"))
+    return profiling.numeric_signal(read_table(spark, data_dir, "applications", spread=True))
 
 
 def categorical_signal(spark: SparkSession, data_dir: str) -> DataFrame:

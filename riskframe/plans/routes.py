@@ -8,7 +8,7 @@ from riskframe.sources.tables import read_table
 
 def ab_compare_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both routes' first answer and latency for each trial, and whether the answers agree."""
-    return routes.pair_predictions(read_table(spark, data_dir, "ab_calls"))
+    return routes.pair_predictions(_calls(spark, data_dir))
 
 
 def ab_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,9 +18,13 @@ def ab_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agreement, failed calls and latency hour by hour, to find when the routes went apart."""
-    return routes.route_health(read_table(spark, data_dir, "ab_calls"))
+    return routes.route_health(_calls(spark, data_dir))
 
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's median and tail latency per day."""
-    return routes.latency_percentiles(read_table(spark, data_dir, "ab_calls"))
+    return routes.latency_percentiles(_calls(spark, data_dir))
+
+
+def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "ab_calls", spread=True)

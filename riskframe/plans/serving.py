@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from riskframe.jobs import serving
 from riskframe.operators import requests
+from riskframe.operators.drift import drift_report
 from riskframe.runtime import workspace
+from riskframe.sources.baseline import stored_baseline
 from riskframe.sources.captures import read_captures
 from riskframe.sources.lake import Lake
 from riskframe.sources.models import stored_model
@@ -31,5 +33,11 @@ def score_endpoint_with_capture(spark: SparkSession, data_dir: str) -> DataFrame
     return log.select("event_id", "inference_time", "input_data", F.col("logged_probability").alias("probability"))
 
 
+def served_traffic_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve the CSV requests, then hold the capture files that this wrote against the baseline."""
+    report = drift_report(score_endpoint_with_capture(spark, data_dir), stored_baseline(spark, data_dir))
+    return report.select("feature_pos", "feature", "value_count", "current_mean", "z_score", "drifted")
+
+
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "scoring_requests", spread=True)

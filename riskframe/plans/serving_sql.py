@@ -1,6 +1,7 @@
 """Validation and scoring of requests in DuckDB's SQL."""
 
 from riskframe.plans import common_sql as sql
+from riskframe.plans.drift_sql import z_scores
 
 _CHECKED = f"""
 SELECT *, len(tokens)::INT AS token_count,
@@ -30,3 +31,6 @@ ENDPOINT_CAPTURES = f"""
 SELECT request_id::VARCHAR AS event_id, date_trunc('second', received_at AT TIME ZONE 'UTC') AS inference_time,
        body AS input_data, probability_of_default AS probability
 FROM ({ANSWERED_REQUESTS}) WHERE route = 'endpoint' AND reject_reason IS NULL"""
+
+_SERVED = f"SELECT route, tokens FROM ({_CHECKED}) WHERE route = 'endpoint' AND reject_reason IS NULL"
+SERVED_TRAFFIC_DRIFT = f"SELECT * EXCLUDE (route) FROM ({z_scores(_SERVED, 'route')})"

@@ -28,6 +28,7 @@ def build_session(
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # The JVM never compiles a larger method, so a very wide stage is better off without whole-stage code.
         "spark.sql.codegen.hugeMethodLimit": "8000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -72,11 +73,16 @@ def collect_small(df: DataFrame, what: str, limit: int = SMALL_TABLE_ROWS) -> li
     return rows
 
 
+def small_arrow_table(df: DataFrame, what: str, limit: int = SMALL_TABLE_ROWS) -> pa.Table:
+    """``collect_small`` in columnar form."""
+    table = df.limit(limit + 1).toArrow()
+    _check_size(table.num_rows, what, limit)
+    return table
+
+
 def localize(df: DataFrame, what: str, limit: int = SMALL_TABLE_ROWS) -> DataFrame:
     """``df`` as an in-memory table of at most ``limit`` rows: free to reuse and safe to broadcast."""
-    rows = df.limit(limit + 1).toArrow()
-    _check_size(rows.num_rows, what, limit)
-    return df.sparkSession.createDataFrame(rows, df.schema)
+    return df.sparkSession.createDataFrame(small_arrow_table(df, what, limit), df.schema)
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

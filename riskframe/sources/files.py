@@ -34,6 +34,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, with its parents, unless it exists."""
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file a name that is not taken yet."""
     system, location = _resolve(spark, source)

@@ -1,4 +1,4 @@
-"""Silver and Gold tables: plain Parquet folders that can be replaced whole or updated by key.
+"""Silver and Gold tables: plain Parquet folders that can be replaced whole, added to or updated by key.
 
 A table that takes updates is kept in folders ``bucket_of_<n>=<k>`` by a hash of its key, so that an
 update rewrites only the buckets it touches. One job at a time may write to a table.
@@ -34,6 +34,23 @@ def write_layer(df: DataFrame, path: str, bucket_by: str | None = None) -> DataF
     return read_layer(spark, path, df.schema)
 
 
+def append_layer(rows: DataFrame, path: str, key: str) -> None:
+    """Add those of ``rows`` whose unique key the table lacks, so that repeating the call adds nothing.
+
+    No stored file is rewritten, and only the key column of the table is read.
+    """
+    spark = rows.sparkSession
+    finish_upsert(spark, path)
+    contents = files.list_names(spark, path)
+    if contents:
+        present = join_lookup(_scan(spark, path, rows.schema).select(key), rows.select(key), [key], "left_semi")
+        rows = rows.join(present, key, "left_anti").select(*rows.columns)
+    if buckets := _bucket_count(contents):
+        _write_buckets(rows, path, key, buckets, "append")
+    else:
+        rows.write.mode("append").parquet(path)
+
+
 def upsert_layer(rows: DataFrame, path: str, key: Sequence[str], replaced: DataFrame | None = None) -> None:
     """Replace the stored rows that share a key with ``rows`` and insert the rest. Null keys are equal.
 
@@ -96,10 +113,10 @@ def _publish(spark: SparkSession, path: str, update: dict) -> None:
         staged.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
 
 
-def _write_buckets(df: DataFrame, path: str, key: str, buckets: int) -> None:
+def _write_buckets(df: DataFrame, path: str, key: str, buckets: int, mode: str = "overwrite") -> None:
     column = _bucket_column(buckets)
     balanced = df.withColumn(column, _bucket(key, buckets)).hint("rebalance", column)
-    balanced.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(column).parquet(path)
+    balanced.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(column).parquet(path)
 
 
 def _scan(spark: SparkSession, path: str, schema: StructType | str | None) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Collection, Mapping
 from itertools import groupby
+from operator import itemgetter
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -13,7 +14,7 @@ from riskframe.operators.ensembles import Ensemble, Node
 from riskframe.operators.scoring import StoredModel
 from riskframe.operators.training import FittedModel
 from riskframe.policy import APPROVED, FLAGGED_SCORES
-from riskframe.runtime import collect_small, local_table
+from riskframe.runtime import collect_small, local_table, small_arrow_table
 from riskframe.sources import files
 from riskframe.sources.schemas import MODEL_TREES, ddl
 from riskframe.sources.tables import read_table
@@ -79,12 +80,12 @@ def trees_table(spark: SparkSession, models: Mapping[str, Ensemble]) -> DataFram
 
 def load_ensembles(trees: DataFrame, names: Collection[str]) -> dict[str, Ensemble]:
     """The named models of a ``model_trees`` table. Raises ``TooLargeError`` beyond ``MAX_NODES``."""
-    wanted = trees.filter(F.col("model_name").isin(list(names)))
-    nodes = wanted.select("model_name", "tree_no", F.posexplode("nodes")).select("model_name", "tree_no", "pos", "col.*")
-    in_order = sorted(collect_small(nodes, "tree nodes", MAX_NODES), key=lambda row: row[:3])
+    nodes = trees.filter(F.col("model_name").isin(list(names))).select("model_name", "tree_no", F.posexplode("nodes"))
+    table = small_arrow_table(nodes.select("model_name", "tree_no", "pos", "col.*"), "tree nodes", MAX_NODES)
+    in_order = sorted(zip(*table.to_pydict().values()), key=itemgetter(0, 1, 2))
     models = {
-        name: Ensemble(tuple(tuple(Node(*row[3:]) for row in tree) for _, tree in groupby(rows, lambda row: row[1])))
-        for name, rows in groupby(in_order, lambda row: row[0])
+        name: Ensemble(tuple(tuple(Node(*row[3:]) for row in tree) for _, tree in groupby(rows, itemgetter(1))))
+        for name, rows in groupby(in_order, itemgetter(0))
     }
     if absent := set(names) - set(models):
         raise NoModelError(f"no trees are stored for {sorted(absent)}")

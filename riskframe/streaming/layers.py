@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from riskframe.operators.cleaning import Fills, clean_applications
+from riskframe.operators.cleaning import Fills, clean_applications, drop_low_signal
 from riskframe.operators.history import build_gold, rollup_history
+from riskframe.operators.joins import join_lookup
 from riskframe.policy import APPLICANT
 from riskframe.sources.lake import Lake
-from riskframe.sources.layers import read_layer
-from riskframe.streaming.common import start, upsert_batches
+from riskframe.sources.layers import append_layer, read_layer
+from riskframe.streaming.common import cached, start, upsert_batches
 
 
 def start_history_rollup(credits: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
@@ -22,7 +23,18 @@ def start_history_rollup(credits: DataFrame, root: str, every: str | None = None
 
 
 def start_applications_to_gold(raw: DataFrame, fills: Fills, root: str, every: str | None = None) -> StreamingQuery:
-    """Clean arriving applications with fixed fills, add their stored history measures and append them to Gold."""
+    """Clean arriving applications with fixed fills, add their stored history measures and append them to Gold.
+
+    A stream-static join would shuffle the whole Silver history for every batch. Here the batch's
+    keys pick their rows out of it first, and each batch sees the history as it is then.
+    """
     lake = Lake(root)
-    gold = build_gold(clean_applications(raw, fills), read_layer(raw.sparkSession, lake.silver_history))
-    return start(gold.writeStream.format("parquet").option("path", lake.gold), root, "applications_to_gold", every)
+
+    def append(batch: DataFrame, _batch_id: int) -> None:
+        with cached(clean_applications(batch, fills)) as clean:
+            history = read_layer(batch.sparkSession, lake.silver_history)
+            measures = join_lookup(history, clean.select(APPLICANT), [APPLICANT], "left_semi")
+            with cached(build_gold(clean, measures)) as gold:
+                append_layer(gold, lake.gold, APPLICANT)
+
+    return start(drop_low_signal(raw).writeStream.foreachBatch(append), root, "applications_to_gold", every)

@@ -13,7 +13,7 @@ from riskframe.policy import API, ENDPOINT, FRESHNESS
 from riskframe.sources.lake import Lake
 from riskframe.sources.layers import read_layer
 from riskframe.sources.schemas import ddl
-from riskframe.streaming.common import interval, start
+from riskframe.streaming.common import interval, start, thin_copies
 
 PAIRS = {
     "trial_id": "bigint",
@@ -71,9 +71,9 @@ def _route_calls(calls: DataFrame, route: str, max_delay: timedelta) -> DataFram
     figures = ("trial_id", "started_at", "probability", "latency_ms")
     # A row exactly at the watermark is dropped, but a call that is exactly ``max_delay`` late still counts.
     horizon = interval(max_delay + timedelta(seconds=1))
+    answered = answered_calls(calls.filter(on_time)).select(*(F.col(name).alias(f"{route}_{name}") for name in figures))
     return (
-        answered_calls(calls.filter(on_time))
-        .select(*(F.col(name).alias(f"{route}_{name}") for name in figures))
+        thin_copies(answered)
         .withWatermark(f"{route}_started_at", horizon)
         .dropDuplicates([f"{route}_trial_id", f"{route}_started_at"])
     )
