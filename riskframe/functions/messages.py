@@ -53,8 +53,3 @@ def request_json(vector: Column) -> Column:
 def response(probability: Column) -> Column:
     """The answer to a request, as a struct that serialises to the JSON response."""
     return F.struct(probability.alias(PROBABILITY), risk_level(probability).alias("risk_level"))
-
-
-def response_probability(reply: Column) -> Column:
-    """The probability in a JSON response; null for error texts."""
-    return token_number(extract_json(reply, PROBABILITY, "string"))

@@ -33,7 +33,10 @@ def is_missing(token: Column) -> Column:
 
 
 def token_number(token: Column, bad: float | None = None) -> Column:
-    """The value of a number token, null for a missing one and ``bad`` for any other."""
+    """The value of a number token, null for a missing one and ``bad`` for any other.
+
+    ``token`` appears several times in the result, so it should be a column and not a costly expression.
+    """
     value = token.try_cast("double")
     # Four in five tokens are indicators; they skip both the pattern and the cast.
     number = (

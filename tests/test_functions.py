@@ -56,7 +56,8 @@ def test_only_one_complete_json_object_is_read(spark, x):
 def test_response_has_exactly_probability_and_level(spark, x):
     (text,) = evaluate(spark, F.to_json(messages.response(x)), [0.5], "double")
     assert json.loads(text) == {"probability_of_default": 0.5, "risk_level": "high"}
-    assert evaluate(spark, messages.response_probability(x), [text, '{"detail": "busy"}', "<html>"]) == [0.5, None, None]
+    probability = messages.extract_json(x, "probability_of_default", "double")
+    assert evaluate(spark, probability, [text, '{"detail": "busy"}', "<html>"]) == [0.5, None, None]
 
 
 def test_one_half_is_already_a_high_risk(spark, x):
