@@ -9,12 +9,12 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.jobs import deliveries, etl, monitoring, serving
+from riskframe.jobs import deliveries, etl, evaluation, monitoring, serving
 from riskframe.jobs.training import TrainingRun
 from riskframe.operators.scoring import StoredModel
 from riskframe.operators.training import Boosting
 from riskframe.policy import BOOSTING_ROUNDS, CAPTURE_SUFFIX
-from riskframe.runtime import build_session
+from riskframe.runtime import build_session, collect_small
 from riskframe.sources import files
 from riskframe.sources.baseline import feature_names, read_baseline, read_constraints
 from riskframe.sources.lake import Lake
@@ -50,6 +50,9 @@ def _parser() -> argparse.ArgumentParser:
     train = job("train", _train, "train on Gold, evaluate, and register the model if it passes")
     train.add_argument("--run-id", required=True, help="names the model; repeat it to resume a stopped run")
     train.add_argument("--trees", type=int, default=BOOSTING_ROUNDS)
+    outside = job("register-stored", _register_stored, "evaluate models trained elsewhere; register those that pass")
+    outside.add_argument("--trees", required=True, help="a Parquet table of their trees")
+    outside.add_argument("--matrix", required=True, help="headerless CSV files of test rows, label first")
     decide = job("decide", _decide, "approve or reject a registered model")
     decide.add_argument("--version", type=int, required=True)
     decide.add_argument("decision", choices=["approve", "reject"])
@@ -61,7 +64,7 @@ def _parser() -> argparse.ArgumentParser:
     job("score-portfolio", _score_portfolio, "score all raw applications with the approved model")
 
     check = job("check-drift", _check_drift, "judge the newest capture file")
-    check.add_argument("--as-of", type=_instant, default=datetime.now(UTC), help="an ISO time; UTC unless it says otherwise")
+    check.add_argument("--as-of", type=_instant, default=datetime.now(UTC), help="an ISO time, by default in UTC")
     check.add_argument("--retrain", action="store_true", help="run the training flow if there is drift")
     job("monitor-constraints", _monitor_constraints, "write a violation report for each hour of captures")
 
@@ -86,19 +89,27 @@ def _train(spark: SparkSession, root: str, run_id: str, trees: int) -> dict:
     return asdict(TrainingRun(spark, root, run_id).run(Boosting(rounds=trees)))
 
 
+def _register_stored(spark: SparkSession, root: str, trees: str, matrix: str) -> dict:
+    passed = evaluation.register_passing(read_lines(spark, matrix), spark.read.parquet(trees), root)
+    return {report.model_name: report.auc for report in collect_small(passed, "stored models")}
+
+
 def _decide(spark: SparkSession, root: str, version: int, decision: str) -> None:
     Registry(spark, Lake(root).registry).decide(version, decision == "approve")
 
 
 def _serve(spark: SparkSession, root: str, requests: str, capture_percent: float) -> None:
-    table, model = spark.read.parquet(requests), _approved_model(spark, root)
+    table = spark.read.parquet(requests)
+    model = _in_baseline_order(spark, root, Registry(spark, Lake(root).registry).load())
     serving.serve_api(table, model, root)
     serving.serve_endpoint(table, model, root, capture_percent)
 
 
 def _score_portfolio(spark: SparkSession, root: str) -> None:
     model = Registry(spark, Lake(root).registry).load()
-    serving.score_portfolio(*etl.read_bronze(spark, root), model if model.features else _approved_model(spark, root), root)
+    if model.features is None:
+        model = _in_baseline_order(spark, root, model)
+    serving.score_portfolio(*etl.read_bronze(spark, root), model, root)
 
 
 def _check_drift(spark: SparkSession, root: str, as_of: datetime, retrain: bool) -> dict:
@@ -122,9 +133,8 @@ def _query(spark: SparkSession, query: Callable, data_dir: str, output: str | No
         result.show()
 
 
-def _approved_model(spark: SparkSession, root: str) -> StoredModel:
-    lake = Lake(root)
-    return Registry(spark, lake.registry).load().reading(feature_names(read_baseline(spark, lake.statistics)))
+def _in_baseline_order(spark: SparkSession, root: str, model: StoredModel) -> StoredModel:
+    return model.reading(feature_names(read_baseline(spark, Lake(root).statistics)))
 
 
 def _capture_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -9,10 +9,10 @@ from riskframe.operators.history import HISTORY_FEATURES, build_gold, rollup_his
 from riskframe.operators.joins import join_lookup
 from riskframe.policy import APPLICANT, CREDIT
 from riskframe.runtime import materialize, run_together
+from riskframe.schemas import BUREAU_CREDITS, ddl
 from riskframe.sources import files
 from riskframe.sources.lake import Lake
 from riskframe.sources.layers import finish_upsert, read_layer, upsert_layer, write_layer
-from riskframe.sources.schemas import BUREAU_CREDITS, ddl
 
 
 def ingest_feed(lines: DataFrame, root: str) -> list[DataFrame]:

@@ -9,7 +9,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import groupby
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from riskframe.functions.columns import column_array, constant, quoted, text_arr
 from riskframe.functions.tokens import feature_position
 from riskframe.operators.frames import categorical_columns, numeric_columns
 from riskframe.operators.joins import join_lookup
-from riskframe.operators.running_totals import running_totals, slice_by_range
+from riskframe.operators.running_totals import number_rows
 from riskframe.policy import APPLICANT, LABEL, RARE_CATEGORY, RARE_SHARE, STRESS_FACTOR, STRESSED_FEATURES
 from riskframe.runtime import TooLargeError, collect_small
 
@@ -45,18 +45,23 @@ class FeatureLayout:
     features: tuple[Feature, ...]
 
     @classmethod
-    def fit(cls, gold: DataFrame, max_categories: int = MAX_CATEGORIES) -> "FeatureLayout":
+    def fit(cls, gold: DataFrame, max_categories: int = MAX_CATEGORIES) -> Self:
         """The layout of all columns but key and label. Raises ``TooLargeError`` if vectors would get too wide."""
-        columns = categorical_columns(gold, NOT_FEATURES)
-        seen = collect_small(category_counts(gold, columns), "categories; collapse the rare ones", max_categories)
+        counts = category_counts(gold, categorical_columns(gold, NOT_FEATURES))
+        return cls.from_vocabulary(counts, gold, max_categories)
+
+    @classmethod
+    def from_vocabulary(cls, vocabulary: DataFrame, gold: DataFrame, max_categories: int = MAX_CATEGORIES) -> Self:
+        """The layout for the columns of ``gold`` and the categories of a saved ``category_vocabulary``."""
+        seen = collect_small(vocabulary, "categories; collapse the rare ones", max_categories)
         features = [Feature(name) for name in numeric_columns(gold, NOT_FEATURES)]
-        for column in columns:
+        for column in categorical_columns(gold, NOT_FEATURES):
             categories = sorted(row.category for row in seen if row.column_name == column)
             features += [Feature(column, category) for category in categories[1:]]
         return cls(tuple(features))
 
     @classmethod
-    def from_names(cls, names: Sequence[str], gold: DataFrame) -> "FeatureLayout":
+    def from_names(cls, names: Sequence[str], gold: DataFrame) -> Self:
         """The layout that a list of feature names stands for, given the columns of ``gold``."""
         numeric = numeric_columns(gold)
         longest_first = sorted(categorical_columns(gold), key=len, reverse=True)
@@ -72,7 +77,7 @@ class FeatureLayout:
         return cls(tuple(map(resolve, names)))
 
     @classmethod
-    def from_document(cls, entries: Sequence[dict]) -> "FeatureLayout":
+    def from_document(cls, entries: Sequence[dict]) -> Self:
         """The inverse of ``to_document``."""
         return cls(tuple(Feature(entry["column"], entry["category"]) for entry in entries))
 
@@ -113,10 +118,8 @@ def category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def category_vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The numbered categories of each column with their indicator names, as a table of any size."""
-    counts = category_counts(df, columns).withColumn("categories", F.lit(1))
-    ranked = running_totals(slice_by_range(counts, ["column_no"], "category"), ["column_no"], "category", ["categories"])
-    category_no = F.col("categories_before").cast("int")
-    return ranked.select(
+    category_no = F.col("row_no").cast("int")
+    return number_rows(category_counts(df, columns), ["column_no"], "category").select(
         "column_name",
         "category",
         category_no.alias("category_no"),
@@ -137,7 +140,10 @@ def name_features(df: DataFrame, names: Sequence[str], vector: str = FEATURES) -
 
 
 def one_hot(gold: DataFrame, layout: FeatureLayout, keep: Sequence[str] = NOT_FEATURES) -> DataFrame:
-    """The feature matrix with one named column per feature, for tools that want a flat table."""
+    """The feature matrix with one named column per feature, for tools that want a flat table.
+
+    Indicators that differ only in case can be told apart only with ``spark.sql.caseSensitive``.
+    """
     return name_features(feature_matrix(gold, layout, keep), layout.names)
 
 
@@ -214,15 +220,11 @@ def _vector_entries(gold: DataFrame, layout: FeatureLayout) -> DataFrame:
 def _joined_indicator_entries(gold: DataFrame, first_position: int) -> DataFrame:
     columns = categorical_columns(gold, NOT_FEATURES)
     order = F.struct(F.array_position(text_array(columns), F.col("column_name")), "category_no")
-    indicators = (
-        category_vocabulary(gold, columns)
-        .filter(F.col("indicator").isNotNull())
-        .withColumns({"order": order, "indicators": F.lit(1)})
-    )
-    positions = running_totals(slice_by_range(indicators, [], "order"), [], "order", ["indicators"]).select(
+    indicators = category_vocabulary(gold, columns).dropna(subset="indicator").withColumn("order", order)
+    positions = number_rows(indicators, [], "order").select(
         "column_name",
         "category",
-        (first_position + F.col("indicators_before")).cast("int").alias("feature_pos"),
+        (first_position + F.col("row_no")).cast("int").alias("feature_pos"),
         F.col("indicator").alias("feature"),
     )
     hits = join_lookup(category_cells(gold, columns, NOT_FEATURES), positions, ["column_name", "category"], "inner")

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, Row
@@ -22,10 +23,17 @@ from riskframe.operators.training import Boosting, FittedModel, fit_model, predi
 from riskframe.policy import APPLICANT, LABEL, PROBABILITY
 from riskframe.runtime import local_table, run_together
 
-# Comparisons settle long before the production model's last tree, so studies grow a tenth of them.
+# A study fits up to five models, so each gets a tenth of the production model's trees.
 STUDY = Boosting(rounds=20)
 
 
+class Trial(NamedTuple):
+    """A fitted classifier and its metrics on rows that it has not seen."""
+
+    classifier: GBTClassificationModel
+    metrics: Row
+
+
 def evaluate_classifier(matrix: DataFrame, classifier: GBTClassificationModel) -> Row:
     """The ``classification_metrics`` of a classifier on a feature matrix."""
     return classification_metrics(predict(matrix, classifier, SCORE)).first()
@@ -49,13 +57,13 @@ def history_feature_gain(gold: DataFrame, settings: Boosting = STUDY) -> DataFra
     full = FeatureLayout.fit(gold)
     layouts = {"with_history": full, "application_only": full.without(HISTORY_FEATURES)}
     trials = _run_trials(train, test, [(layout, settings) for layout in layouts.values()])
-    train_rows, plain_auc = train.count(), trials[-1][1].auc
+    train_rows, plain_auc = train.count(), trials[-1].metrics.auc
     rows = [
-        (name, layout.width, train_rows, found.row_count, found.auc, None if plain_auc is None else found.auc - plain_auc)
-        for (name, layout), (_, found) in zip(layouts.items(), trials)
+        (name, layout.width, train_rows, trial.metrics.row_count, trial.metrics.auc)
+        for (name, layout), trial in zip(layouts.items(), trials)
     ]
-    schema = "feature_set string, feature_count int, train_rows bigint, test_rows bigint, auc double, auc_gain double"
-    return local_table(gold.sparkSession, rows, schema)
+    schema = "feature_set string, feature_count int, train_rows bigint, test_rows bigint, auc double"
+    return local_table(gold.sparkSession, rows, schema).withColumn("auc_gain", F.col("auc") - F.lit(plain_auc))
 
 
 def class_weight_comparison(gold: DataFrame, settings: Boosting = STUDY) -> DataFrame:
@@ -91,7 +99,7 @@ def tune(
     grid = sorted(product(depths, rates))
     trials = _run_trials(fit, validation, [(layout, replace(settings, max_depth=d, learning_rate=r)) for d, r in grid])
 
-    best, _ = max(trials, key=lambda trial: trial[1].auc or 0.0)
+    best = max(trials, key=lambda trial: trial.metrics.auc or 0.0).classifier
     fit_rows, test_auc = fit.count(), evaluate_classifier(feature_matrix(test, layout), best).auc
     rows = [
         (*setting, fit_rows, found.row_count, found.auc, classifier is best, test_auc if classifier is best else None)
@@ -104,11 +112,9 @@ def tune(
     return local_table(gold.sparkSession, rows, schema), FittedModel(best, layout, applied_medians(gold))
 
 
-def _run_trials(
-    train: DataFrame, test: DataFrame, trials: Sequence[tuple[FeatureLayout, Boosting]]
-) -> list[tuple[GBTClassificationModel, Row]]:
-    def run(layout: FeatureLayout, settings: Boosting) -> tuple[GBTClassificationModel, Row]:
+def _run_trials(train: DataFrame, test: DataFrame, setups: Sequence[tuple[FeatureLayout, Boosting]]) -> list[Trial]:
+    def run(layout: FeatureLayout, settings: Boosting) -> Trial:
         classifier = train_classifier(feature_matrix(train, layout), settings)
-        return classifier, evaluate_classifier(feature_matrix(test, layout), classifier)
+        return Trial(classifier, evaluate_classifier(feature_matrix(test, layout), classifier))
 
-    return run_together(train.sparkSession, *(partial(run, *trial) for trial in trials))
+    return run_together(train.sparkSession, *(partial(run, *setup) for setup in setups))

@@ -11,7 +11,7 @@ from riskframe.operators.frames import evaluate_once
 from riskframe.operators.joins import join_lookup
 from riskframe.policy import APPLICANT, CREDIT
 from riskframe.runtime import materialize
-from riskframe.sources.schemas import BUREAU_CREDITS
+from riskframe.schemas import BUREAU_CREDITS
 
 _TYPES_BY_WIDTH = ["int", "bigint", "double", "string"]
 

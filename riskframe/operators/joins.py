@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.operators.frames import categorical_columns
-from riskframe.runtime import shuffle_partitions
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 _FIELD_BYTES = 16
@@ -34,7 +33,7 @@ def join_lookup(
     # At most 1 / _HOT_SHARE hashes come back. The input partition serves as the salt: unlike a hash
     # of the row it separates identical copies, and unlike a random number it survives a task retry.
     hot = rows.select(F.xxhash64(*on).alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
-    salts = shuffle_partitions(rows.sparkSession)
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     row_salt = F.when(F.xxhash64(*on).isin(hot), F.spark_partition_id() % salts).otherwise(0)
     last_salt = F.when(F.xxhash64(*theirs).isin(hot), salts - 1).otherwise(0)
     salted = lookup.withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), last_salt)))

@@ -66,7 +66,8 @@ def constraint_checks(captures: DataFrame, constraints: DataFrame, by: Sequence[
         check("data_type", mistyped, mistyped > 0),
         check("non_negative", negatives, F.col("is_non_negative") & (negatives > 0)),
     )
-    return counts.join(F.broadcast(checked), "feature_pos").select(*by, "feature_pos", "feature", lines, F.inline(checks))
+    judged = counts.join(F.broadcast(checked), "feature_pos")
+    return judged.select(*by, "feature_pos", "feature", lines, F.inline(checks))
 
 
 def constraint_violations(checks: DataFrame, by: Sequence[str]) -> DataFrame:

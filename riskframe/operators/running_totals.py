@@ -52,3 +52,9 @@ def running_totals(sliced: DataFrame, by: Sequence[str], order: Column | str, me
         .withColumns(before)
         .drop("_cell", *(f"{name}_offset" for name in measures))
     )
+
+
+def number_rows(df: DataFrame, by: Sequence[str], order: Column | str) -> DataFrame:
+    """Add ``row_no``: how many rows of the group sort strictly earlier."""
+    counted = running_totals(slice_by_range(df.withColumn("rows", F.lit(1)), by, order), by, order, ["rows"])
+    return counted.select(*df.columns, F.col("rows_before").alias("row_no"))

@@ -44,7 +44,7 @@ class StoredModel:
 
 
 def score_applications(raw: DataFrame, credits: DataFrame, model: StoredModel) -> DataFrame:
-    """Gold with ``features``, probability and risk level. Fills and feature order are the model's; nothing is fitted."""
+    """Gold with ``features``, probability and risk level. Fills and feature order are the model's."""
     if model.features is None:
         raise ValueError(f"model {model.name!r} has no feature list; give it the baseline's with reading()")
     gold = build_gold(*build_silver(raw, credits, model.fills))

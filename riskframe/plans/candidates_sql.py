@@ -25,7 +25,8 @@ WITH placed AS (
             - rank() OVER (PARTITION BY candidate, target ORDER BY probability)
             + (count(*) OVER (PARTITION BY candidate, probability)
                - count(*) OVER (PARTITION BY candidate, target, probability)) / 2)
-           / nullif(count(*) OVER (PARTITION BY candidate) - count(*) OVER (PARTITION BY candidate, target), 0) AS beaten
+           / nullif(count(*) OVER (PARTITION BY candidate) - count(*) OVER (PARTITION BY candidate, target),
+           0) AS beaten
     FROM ({COUNTED_SCORES}))
 SELECT candidate, max(mean) FILTER (WHERE target = 1) AS auc,
        CASE WHEN count(variance) = 2 THEN sqrt(sum(variance)) END AS standard_error,
@@ -62,7 +63,8 @@ GAINS_TABLE = f"""
 SELECT *, coalesce(sum(default_count) OVER (PARTITION BY candidate ORDER BY decile)
                    / nullif(sum(default_count) OVER (PARTITION BY candidate), 0), 0) AS cumulative_recall
 FROM (SELECT candidate, (1 + 10 * higher // n)::INT AS decile, count(*) AS row_count,
-             {count_where("target = 1")} AS default_count, avg(probability) AS mean_probability, avg(target) AS default_rate
+             {count_where("target = 1")} AS default_count, avg(probability) AS mean_probability,
+             avg(target) AS default_rate
       FROM (SELECT *, rank() OVER (PARTITION BY candidate ORDER BY probability DESC) - 1 AS higher,
                    count(*) OVER (PARTITION BY candidate) AS n
             FROM ({COUNTED_SCORES}))

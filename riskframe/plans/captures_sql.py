@@ -16,8 +16,10 @@ SELECT file_path, line_no, modified_at AT TIME ZONE 'UTC' AS modified_at,
        CASE WHEN regexp_full_match(time_text, '\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\dZ')
             THEN try_strptime(time_text, '%Y-%m-%dT%H:%M:%SZ') END AS inference_time,
        string_split(input, ',') AS tokens, {sql.number("output")} AS logged_probability
-FROM (SELECT *, record ->> '$.eventMetadata.inferenceTime' AS time_text, record ->> '$.captureData.endpointOutput.data' AS output
-      FROM (SELECT *, document ->> '$.captureData.endpointInput.data' AS input, CASE WHEN input IS NOT NULL THEN document END AS record
+FROM (SELECT *, record ->> '$.eventMetadata.inferenceTime' AS time_text,
+             record ->> '$.captureData.endpointOutput.data' AS output
+      FROM (SELECT *, document ->> '$.captureData.endpointInput.data' AS input,
+                   CASE WHEN input IS NOT NULL THEN document END AS record
             FROM (SELECT *, CASE WHEN json_valid(line) THEN line END AS document
                   FROM capture_lines WHERE ends_with(file_path, '.jsonl'))))"""
 
@@ -78,7 +80,8 @@ FROM daily today LEFT JOIN daily yesterday ON yesterday.capture_date = today.cap
 
 SHADOW_SCORES = f"""
 WITH replayed AS MATERIALIZED (
-    SELECT row_number() OVER () AS id, file_path, line_no, logged_probability, [{sql.number("t")} FOR t IN tokens] AS vector
+    SELECT row_number() OVER () AS id, file_path, line_no, logged_probability,
+           [{sql.number("t")} FOR t IN tokens] AS vector
     FROM ({READABLE}) WHERE len(tokens) = 190 AND len([t FOR t IN tokens IF {sql.bad("t")}]) = 0)
 SELECT file_path, line_no, logged_probability, probability AS shadow_probability,
        abs(logged_probability - probability) < 0.0001 AS is_match,

@@ -102,7 +102,8 @@ def quality(scored: str, by: str) -> str:
 def _document_entries(file_name: str) -> str:
     return f"""
     SELECT (generate_subscripts(entries, 1) - 1)::INT AS feature_pos, unnest(entries) AS entry
-    FROM (SELECT json_extract(content, '$.features[*]') AS entries FROM baseline_files WHERE file_name = '{file_name}')"""
+    FROM (SELECT json_extract(content, '$.features[*]') AS entries FROM baseline_files
+          WHERE file_name = '{file_name}')"""
 
 
 BASELINE_FEATURES = f"""

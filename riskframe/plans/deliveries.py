@@ -11,9 +11,9 @@ from riskframe.operators.history import HISTORY_FEATURES
 from riskframe.plans.layers import raw_tables
 from riskframe.policy import APPLICANT
 from riskframe.runtime import run_together, workspace
+from riskframe.schemas import BUREAU_CREDITS
 from riskframe.sources.lake import Lake
 from riskframe.sources.layers import read_layer
-from riskframe.sources.schemas import BUREAU_CREDITS
 from riskframe.sources.tables import read_table
 
 

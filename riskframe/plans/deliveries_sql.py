@@ -2,11 +2,12 @@
 
 from riskframe.plans.common_sql import integer, missing, number
 from riskframe.plans.layers_sql import HISTORY_COLUMNS, RAW_CREDITS, rollup
-from riskframe.sources.schemas import BUREAU_CREDITS
+from riskframe.schemas import BUREAU_CREDITS
 
 _COLUMNS = ", ".join(BUREAU_CREDITS)
 _LINES = """
-SELECT l.file_path, l.line_no, l.delivered_at, string_split(l.line, ',') AS fields, string_split(lower(h.line), ',') AS names
+SELECT l.file_path, l.line_no, l.delivered_at, string_split(l.line, ',') AS fields,
+       string_split(lower(h.line), ',') AS names
 FROM bureau_feed l LEFT JOIN bureau_feed h ON h.file_path = l.file_path AND h.line_no = 1
 WHERE l.line_no > 1"""
 

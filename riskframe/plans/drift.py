@@ -17,7 +17,7 @@ from riskframe.sources.tables import read_table
 def drift_report_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each monitored feature's mean in the newest capture file, against the baseline."""
     lines = read_table(spark, data_dir, "capture_lines")
-    return monitoring.latest_drift_report(lines, stored_baseline(spark, data_dir)).select(
+    return drift.latest_report(lines, stored_baseline(spark, data_dir)).select(
         "feature_pos",
         "feature",
         "file_path",
@@ -35,7 +35,8 @@ def drift_verdict(spark: SparkSession, data_dir: str, as_of: datetime = CHECK_TI
     lines = read_table(spark, data_dir, "capture_lines")
     verdict = monitoring.check_drift(lines, stored_baseline(spark, data_dir), as_of, workspace(spark, "verdict"))
     rows = [(verdict.status, verdict.drift_detected, *violation) for violation in verdict.violations or [(None,) * 3]]
-    return local_table(spark, rows, "status string, drift_detected boolean, feature_pos int, feature string, z_score double")
+    schema = "status string, drift_detected boolean, feature_pos int, feature string, z_score double"
+    return local_table(spark, rows, schema)
 
 
 def drift_summary_by_file(spark: SparkSession, data_dir: str) -> DataFrame:

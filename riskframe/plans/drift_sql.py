@@ -10,7 +10,8 @@ def z_scores(records: str, by: str) -> str:
     return f"""
     SELECT {by}, feature_pos, feature, count(value) AS value_count, avg(value) AS current_mean,
            abs(current_mean - baseline_mean) / baseline_std_dev AS z_score, coalesce(z_score > 3, false) AS drifted
-    FROM ({cells(records, sql.MONITORED_FEATURES)}) GROUP BY {by}, feature_pos, feature, baseline_mean, baseline_std_dev"""
+    FROM ({cells(records, sql.MONITORED_FEATURES)}) GROUP BY {by}, feature_pos, feature, baseline_mean,
+    baseline_std_dev"""
 
 
 _FILE_REPORTS = z_scores(READABLE, "file_path")
@@ -33,7 +34,8 @@ WITH report AS MATERIALIZED (
     FROM (FROM ({FINISHED_FILES}) WHERE modified_at <= {CHECK_TIME} {_NEWEST}) JOIN ({_FILE_REPORTS}) USING (file_path)
     WHERE modified_at >= {CHECK_TIME} - INTERVAL 2 HOUR)
 SELECT status, status = 'drift_detected' AS drift_detected, feature_pos, feature, {sql.rounded("z_score", 2)} AS z_score
-FROM (SELECT CASE WHEN count(*) = 0 THEN 'no_data' WHEN bool_or(drifted) THEN 'drift_detected' ELSE 'ok' END AS status FROM report)
+FROM (SELECT CASE WHEN count(*) = 0 THEN 'no_data' WHEN bool_or(drifted) THEN 'drift_detected' ELSE 'ok' END AS status
+      FROM report)
      LEFT JOIN (FROM report WHERE drifted) ON true"""
 
 FILE_SUMMARIES = f"""
@@ -42,7 +44,8 @@ SELECT file_path, coalesce(n, 0) AS capture_count, least(coalesce(widest, 0), fe
        usable::INT AS usable_features, (features - usable)::INT AS skipped_features,
        coalesce(violation_count, 0) AS drifted_features, max_z_score
 FROM (FROM ({FINISHED_FILES}), listed) LEFT JOIN ({FILE_VERDICTS}) USING (file_path)
-     LEFT JOIN (SELECT file_path, count(*) AS n, max(len(tokens)) AS widest FROM ({READABLE}) GROUP BY 1) USING (file_path)"""
+     LEFT JOIN (SELECT file_path, count(*) AS n, max(len(tokens)) AS widest FROM ({READABLE}) GROUP BY 1)
+          USING (file_path)"""
 
 MIDNIGHT_VERDICTS = f"""
 WITH files AS (
@@ -52,7 +55,8 @@ checks AS (
     FROM (SELECT unnest(generate_series(min(due), max(due), INTERVAL 1 DAY)) AS check_time FROM files)
          JOIN files ON modified_at <= check_time
     QUALIFY row_number() OVER (PARTITION BY check_time ORDER BY modified_at DESC, file_path) = 1)
-SELECT check_time, checks.file_path, coalesce(status, 'no_data') AS status, coalesce(violation_count, 0) AS violation_count, violations
+SELECT check_time, checks.file_path, coalesce(status, 'no_data') AS status,
+       coalesce(violation_count, 0) AS violation_count, violations
 FROM checks LEFT JOIN ({FILE_VERDICTS}) verdicts ON verdicts.file_path = checks.file_path AND is_fresh"""
 
 DRIFT_EPISODES = f"""
@@ -67,14 +71,16 @@ GROUP BY feature, episode"""
 DRIFT_CONTROLS = f"""
 WITH sound AS MATERIALIZED ({SOUND_LINES})
 SELECT scenario, feature_pos, feature,
-       avg(vector[feature_pos + 1] * CASE WHEN feature IN ('amt_income_total', 'amt_credit') THEN factor ELSE 1 END) AS current_mean,
+       avg(vector[feature_pos + 1] * CASE WHEN feature IN ('amt_income_total', 'amt_credit') THEN factor ELSE 1 END)
+           AS current_mean,
        abs(current_mean - baseline_mean) / baseline_std_dev AS z_score, coalesce(z_score > 3, false) AS drifted
 FROM sound, ({sql.MONITORED_FEATURES}), (VALUES ('normal', 1), ('stressed', 5)) scenarios(scenario, factor)
 GROUP BY scenario, feature_pos, feature, baseline_mean, baseline_std_dev"""
 
 _INDICATORS = f"""
 SELECT feature_pos, feature,
-       coalesce(list_sum([b.count FOR b IN buckets IF b.value = 'True']), 0) / list_sum([b.count FOR b IN buckets]) AS baseline_share
+       coalesce(list_sum([b.count FOR b IN buckets IF b.value = 'True']),
+       0) / list_sum([b.count FOR b IN buckets]) AS baseline_share
 FROM ({sql.BASELINE_FEATURES}) WHERE inferred_type = 'String'"""
 
 INDICATOR_DRIFT = f"""
@@ -85,16 +91,19 @@ SELECT capture_date, feature_pos, feature, {sql.count_where("value IN (0, 1)")}
 FROM ({cells(TIMED, _INDICATORS)}) GROUP BY capture_date, feature_pos, feature, baseline_share"""
 
 DISTRIBUTION_DISTANCES = f"""
-WITH captured AS MATERIALIZED (SELECT capture_date, feature_pos, feature, value FROM ({cells(TIMED, sql.MONITORED_FEATURES)})),
+WITH captured AS MATERIALIZED (SELECT capture_date, feature_pos, feature, value
+                               FROM ({cells(TIMED, sql.MONITORED_FEATURES)})),
 sound AS MATERIALIZED ({SOUND_LINES}),
 pooled AS (
     SELECT *, value AS now, NULL AS tested FROM captured
     UNION ALL
     SELECT capture_date, feature_pos, feature, vector[feature_pos + 1], NULL, vector[feature_pos + 1]
     FROM (SELECT DISTINCT capture_date, feature_pos, feature FROM captured), sound)
-SELECT capture_date, feature_pos, feature, count(now) AS current_count, count(tested) AS reference_count, max(gap) AS distance
+SELECT capture_date, feature_pos, feature, count(now) AS current_count, count(tested) AS reference_count,
+       max(gap) AS distance
 FROM (SELECT *, abs(count(now) OVER upto / nullif(count(now) OVER whole, 0)
                     - count(tested) OVER upto / nullif(count(tested) OVER whole, 0)) AS gap
       FROM pooled
-      WINDOW whole AS (PARTITION BY capture_date, feature_pos), upto AS (PARTITION BY capture_date, feature_pos ORDER BY value))
+      WINDOW whole AS (PARTITION BY capture_date, feature_pos),
+             upto AS (PARTITION BY capture_date, feature_pos ORDER BY value))
 GROUP BY capture_date, feature_pos, feature"""

@@ -91,9 +91,11 @@ def stress_features(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(F.lit(name).alias("feature"), F.lit(feature_position(names, name)).alias("feature_pos"))
         for name in STRESSED_FEATURES
     )
-    value = F.get(FEATURES, F.col("feature_pos"))
-    return matrix.select("line_id", FEATURES, F.inline(F.array(*places))).select(
-        "line_id", "feature", "feature_pos", value.alias("original_value"), (value * STRESS_FACTOR).alias("stressed_value")
+    return (
+        matrix.select("line_id", FEATURES, F.inline(F.array(*places)))
+        .withColumn("original_value", F.get(FEATURES, F.col("feature_pos")))
+        .withColumn("stressed_value", F.col("original_value") * STRESS_FACTOR)
+        .drop(FEATURES)
     )
 
 

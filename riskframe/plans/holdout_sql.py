@@ -15,7 +15,8 @@ STORED_MODEL_METRICS = f"""{_SOUND},
 scored AS (
     SELECT model_name, target, 1 / (1 + exp(-sum(leaf))) AS probability
     FROM ({sql.leaves("FROM sound", "model_trees")}) JOIN sound USING (id) GROUP BY model_name, id, target)
-SELECT model_name, row_count, (SELECT count(*) FROM holdout_lines) - row_count AS skipped_count, auc, recall, "precision"
+SELECT model_name, row_count, (SELECT count(*) FROM holdout_lines) - row_count AS skipped_count, auc, recall,
+                                      "precision"
 FROM ({sql.quality("FROM scored", "model_name")})"""
 
 REGISTRY_AFTER_GATE = f"""
@@ -51,8 +52,8 @@ scored AS MATERIALIZED (
          JOIN ({sql.probabilities("FROM sound")}) whole ON whole.id = line_id)
 SELECT feature_pos, feature, whole.auc AS auc_full, blind.auc AS auc_without, mean_abs_change, level_changes
 FROM monitored JOIN ({sql.quality("FROM scored", "feature_pos")}) blind USING (feature_pos)
-     JOIN ({sql.quality("SELECT feature_pos, target, full_probability AS probability FROM scored", "feature_pos")}) whole
-         USING (feature_pos)
+     JOIN ({sql.quality("SELECT feature_pos, target, full_probability AS probability FROM scored", "feature_pos")})
+         whole USING (feature_pos)
      JOIN (SELECT feature_pos, avg(abs(probability - full_probability)) AS mean_abs_change,
                   {sql.count_where("(probability >= 0.5) <> (full_probability >= 0.5)")} AS level_changes
            FROM scored GROUP BY 1) USING (feature_pos)"""
@@ -71,7 +72,8 @@ FROM ({sql.quality("FROM scored", "rounds")})
            FROM scored GROUP BY 1) USING (rounds)"""
 
 STRESSED_VALUES = f"""{_SOUND}
-SELECT id AS line_id, feature, feature_pos, vector[feature_pos + 1] AS original_value, 5 * original_value AS stressed_value
+SELECT id AS line_id, feature, feature_pos, vector[feature_pos + 1] AS original_value,
+       5 * original_value AS stressed_value
 FROM sound, ({sql.BASELINE_FEATURES}) WHERE {_STRESSED}"""
 
 ROUTE_PARITY = f"""{_SOUND}

@@ -2,7 +2,7 @@
 
 from riskframe.plans.common_sql import count_where, package
 from riskframe.policy import CATEGORY_FILLS, FLAGGED_SCORES, LOW_SIGNAL_COLUMNS
-from riskframe.sources.schemas import APPLICATIONS, BUREAU_CREDITS, Schema
+from riskframe.schemas import APPLICATIONS, BUREAU_CREDITS, Schema
 
 
 def _without_nan(table: str, schema: Schema) -> str:

@@ -15,7 +15,8 @@ from riskframe.sources.models import stored_model
 
 def score_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored probability and risk level of every application, encoded just as the model was trained."""
-    return score_portfolio(*raw_tables(spark, data_dir, spread=True), _approved(spark, data_dir), workspace(spark, "scores"))
+    raw, credits = raw_tables(spark, data_dir, spread=True)
+    return score_portfolio(raw, credits, _approved(spark, data_dir), workspace(spark, "scores"))
 
 
 def portfolio_risk_by_organization(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ def _scored_gold(amount_factor: int) -> str:
     WITH gold AS MATERIALIZED ({GOLD_WITH_MODEL_FILLS}),
     known AS (
         SELECT sk_id_curr, feature, true AS found,
-               feature_value * CASE WHEN feature IN ('amt_income_total', 'amt_credit') THEN {amount_factor} ELSE 1 END AS x
+               feature_value * CASE WHEN feature IN ('amt_income_total',
+               'amt_credit') THEN {amount_factor} ELSE 1 END AS x
         FROM ({NUMERIC_CELLS})
         UNION ALL SELECT sk_id_curr, column_name || '_' || category, true, 1 FROM ({TEXT_CELLS})),
     vectors AS MATERIALIZED (
@@ -33,7 +34,8 @@ FROM ({_scored_gold(1)}) JOIN ({ORGANIZATION_GROUPS}) USING (sk_id_curr) GROUP B
 
 REVIEW_QUEUE = f"""
 SELECT sk_id_curr, branch_region,
-       (row_number() OVER (PARTITION BY branch_region ORDER BY probability_of_default DESC, sk_id_curr))::INT AS queue_no,
+       (row_number() OVER (PARTITION BY branch_region ORDER BY probability_of_default DESC, sk_id_curr))::INT
+           AS queue_no,
        probability_of_default, amt_credit, bureau_history_missing
 FROM ({_scored_gold(1)}) WHERE risk_level = 'high' QUALIFY queue_no <= 20"""
 

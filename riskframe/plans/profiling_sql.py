@@ -2,7 +2,7 @@
 
 from riskframe.plans.common_sql import count_where
 from riskframe.plans.layers_sql import RAW_APPLICATIONS, RAW_CREDITS
-from riskframe.sources.schemas import APPLICATIONS, BUREAU_CREDITS
+from riskframe.schemas import APPLICATIONS, BUREAU_CREDITS
 
 _RAW = f"WITH raw AS ({RAW_APPLICATIONS}), credits AS ({RAW_CREDITS}) "
 
@@ -14,13 +14,16 @@ MISSINGNESS = _RAW + " UNION ALL ".join(
 )
 
 CLASS_BALANCE = f"""
-SELECT count(*) AS row_count, {count_where("target = 1")} AS positive_count, {count_where("target = 0")} AS negative_count,
-       positive_count / nullif(row_count, 0) AS default_rate, negative_count / nullif(positive_count, 0) AS positive_weight
+SELECT count(*) AS row_count, {count_where("target = 1")} AS positive_count,
+       {count_where("target = 0")} AS negative_count,
+       positive_count / nullif(row_count, 0) AS default_rate,
+       negative_count / nullif(positive_count, 0) AS positive_weight
 FROM applications"""
 
 NUMERIC_SIGNAL = _RAW + " UNION ALL ".join(
     f"""SELECT '{name}' AS column_name, count(*) AS pair_count,
-               CASE WHEN min({name}) < max({name}) AND min(target) < max(target) THEN corr({name}, target) END AS correlation
+               CASE WHEN min({name}) < max({name}) AND min(target) < max(target) THEN corr({name},
+               target) END AS correlation
         FROM raw WHERE {name} IS NOT NULL"""
     for name, kind in list(APPLICATIONS.items())[2:]
     if kind != "string"
@@ -39,7 +42,8 @@ _ABSENCES = {name: f"{name} IS NULL" for name in APPLICATIONS} | {
     "bureau_history": "NOT EXISTS (SELECT 1 FROM credits WHERE credits.sk_id_curr = raw.sk_id_curr)"
 }
 _ABSENCE_RATES = " UNION ALL ".join(
-    f"""SELECT '{name}' AS column_name, {count_where("absent")} AS missing_count, {count_where("NOT absent")} AS present_count,
+    f"""SELECT '{name}' AS column_name, {count_where("absent")} AS missing_count,
+               {count_where("NOT absent")} AS present_count,
                avg(target) FILTER (WHERE absent) AS missing_default_rate,
                avg(target) FILTER (WHERE NOT absent) AS present_default_rate
         FROM (SELECT target, {absent} AS absent FROM raw)"""

@@ -31,6 +31,8 @@ def build_session(
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # The JVM never compiles a larger method, so a very wide stage is better off without whole-stage code.
         "spark.sql.codegen.hugeMethodLimit": "8000",
+        # Isolation would give every stream its own Python workers and its own cache of compiled code.
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})})
@@ -61,11 +63,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The width that the cluster has chosen for its shuffles."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def collect_small(df: DataFrame, what: str, limit: int = SMALL_TABLE_ROWS) -> list[Row]:
     """All rows of ``df``. Fails, rather than truncating or running out of memory, beyond ``limit`` rows."""
     rows = df.limit(limit + 1).collect()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskframe.operators.joins import join_lookup
-from riskframe.runtime import collect_small, shuffle_partitions
+from riskframe.runtime import collect_small
 from riskframe.sources import files
 
 _BUCKET_PREFIX = "bucket_of_"
@@ -19,18 +19,23 @@ _BUCKET_PREFIX = "bucket_of_"
 
 def read_layer(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """All Parquet files of a folder as one table. Other files in it are ignored."""
+    if files.read_document(spark, _journal(path)):
+        raise RuntimeError(f"{path} is halfway through an update; if its writer was stopped, run that again")
     table = _scan(spark, path, schema)
     return table.drop(*(name for name in table.columns if name.startswith(_BUCKET_PREFIX)))
 
 
-def write_layer(df: DataFrame, path: str, bucket_by: str | None = None) -> DataFrame:
-    """Replace the table at ``path`` and return it as stored. ``bucket_by`` lays it out for updates by that key."""
+def write_layer(df: DataFrame, path: str, bucket_by: str | None = None, buckets: int | None = None) -> DataFrame:
+    """Replace the table at ``path`` and return it as stored.
+
+    ``bucket_by`` lays it out for updates by that key, by default in one bucket per core of the cluster.
+    """
     spark = df.sparkSession
     finish_upsert(spark, path)
     if bucket_by is None:
         df.write.mode("overwrite").parquet(path)
     else:
-        _write_buckets(df, path, bucket_by, shuffle_partitions(spark))
+        _write_buckets(df, path, bucket_by, buckets or spark.sparkContext.defaultParallelism)
     return read_layer(spark, path, df.schema)
 
 
@@ -69,7 +74,7 @@ def upsert_layer(rows: DataFrame, path: str, key: Sequence[str], replaced: DataF
 
     replaced = (rows if replaced is None else replaced).select(*key)
     stored_buckets = _bucket_count(contents)
-    buckets = stored_buckets or shuffle_partitions(spark)
+    buckets = stored_buckets or spark.sparkContext.defaultParallelism
     hit = replaced.select(_bucket(key[0], buckets)).distinct()
     touched = [bucket for (bucket,) in collect_small(hit, "buckets", buckets)]
     if not touched:

@@ -15,11 +15,11 @@ from riskframe.operators.scoring import StoredModel
 from riskframe.operators.training import FittedModel
 from riskframe.policy import APPROVED, FLAGGED_SCORES
 from riskframe.runtime import collect_small, local_table, small_arrow_table
+from riskframe.schemas import MODEL_TREES, ddl
 from riskframe.sources import files
-from riskframe.sources.schemas import MODEL_TREES, ddl
 from riskframe.sources.tables import read_table
 
-# Loaded trees are sent to every task. This many nodes are about 30 MB, or eighty production models.
+# Loaded trees are sent to every task. This many nodes are about 30 MB, or eighty full models of 200 trees.
 MAX_NODES = 1_000_000
 
 
@@ -117,4 +117,5 @@ def select_model(packages: DataFrame, trees: DataFrame, status: str = APPROVED)
 
 def stored_model(spark: SparkSession, data_dir: str, status: str = APPROVED) -> StoredModel:
     """``select_model`` on the ``model_packages`` and ``model_trees`` tables."""
-    return select_model(read_table(spark, data_dir, "model_packages"), read_table(spark, data_dir, "model_trees"), status)
+    packages, trees = read_table(spark, data_dir, "model_packages"), read_table(spark, data_dir, "model_trees")
+    return select_model(packages, trees, status)

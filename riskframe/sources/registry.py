@@ -12,9 +12,9 @@ from riskframe.operators.ensembles import Ensemble
 from riskframe.operators.scoring import StoredModel
 from riskframe.policy import APPROVED, FLAGGED_SCORES, PENDING, REJECTED
 from riskframe.runtime import collect_small, local_table
+from riskframe.schemas import MODEL_PACKAGES, MODEL_TREES, ddl
 from riskframe.sources import files
 from riskframe.sources.models import NoModelError, select_model, trees_table
-from riskframe.sources.schemas import MODEL_PACKAGES, MODEL_TREES, ddl
 
 _TABLES = {
     "packages": ddl(MODEL_PACKAGES),
@@ -33,7 +33,8 @@ class Registry:
 
     def packages(self) -> DataFrame:
         """One row per version, with the status that its latest decision gave it."""
-        latest = self._read("decisions").groupBy("model_version").agg(F.max_by("decision", "decided_at").alias("decision"))
+        decisions = self._read("decisions")
+        latest = decisions.groupBy("model_version").agg(F.max_by("decision", "decided_at").alias("decision"))
         packages = self._read("packages").join(latest, "model_version", "left")
         return packages.withColumn("approval_status", F.coalesce("decision", "approval_status")).drop("decision")
 

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskframe.schemas import TABLES, ddl
 from riskframe.sources import files
-from riskframe.sources.schemas import TABLES, ddl
 
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 

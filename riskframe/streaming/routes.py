@@ -10,9 +10,9 @@ from riskframe.functions.clock import shifted
 from riskframe.functions.decisions import scores_match
 from riskframe.operators.routes import answered_calls
 from riskframe.policy import API, ENDPOINT, FRESHNESS
+from riskframe.schemas import ddl
 from riskframe.sources.lake import Lake
 from riskframe.sources.layers import read_layer
-from riskframe.sources.schemas import ddl
 from riskframe.streaming.common import interval, start, thin_copies
 
 PAIRS = {
@@ -55,7 +55,9 @@ def pair_calls(
     )
 
 
-def start_pairing(endpoint_calls: DataFrame, api_calls: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
+def start_pairing(
+    endpoint_calls: DataFrame, api_calls: DataFrame, root: str, every: str | None = None
+) -> StreamingQuery:
     """Append each pair to a table as soon as its second call has been logged."""
     writer = pair_calls(endpoint_calls, api_calls).writeStream.format("parquet").option("path", Lake(root).route_pairs)
     return start(writer, root, "route_pairs", every)

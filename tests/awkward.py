@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from riskframe.sources.schemas import APPLICATIONS, TABLES
+from riskframe.schemas import APPLICATIONS, TABLES
 from tests.support import at, capture_line
 
 ODD_NUMBERS = ["+.5", "5.", "1E3", " -0 ", "\t7\r\n", "007", "1e-400"]
@@ -35,7 +35,9 @@ def write_awkward_tables(source: str, target: Path) -> None:
     for name, columns in TABLES.items():
         stored = pq.read_table(f"{source}/{name}.parquet")
         records = [row if isinstance(row, dict) else dict(zip(columns, row)) for row in additions.get(name, [])]
-        pq.write_table(pa.concat_tables([pa.Table.from_pylist(records, stored.schema), stored]), target / f"{name}.parquet")
+        pq.write_table(
+            pa.concat_tables([pa.Table.from_pylist(records, stored.schema), stored]), target / f"{name}.parquet"
+        )
 
 
 def _applications() -> list[dict]:
@@ -81,7 +83,10 @@ def _feed() -> list[tuple]:
 
 def _holdout() -> list[tuple]:
     lines = [
-        *(f"{label},{vector_text(*ODD_NUMBERS, *MISSING_TOKENS)}" for label in ["1.0", " 0 ", "-0", "1e0", "2", "", "x"]),
+        *(
+            f"{label},{vector_text(*ODD_NUMBERS, *MISSING_TOKENS)}"
+            for label in ["1.0", " 0 ", "-0", "1e0", "2", "", "x"]
+        ),
         *(f"1,{vector_text('3', token)}" for token in BAD_TOKENS),
         "1" + "," * 190,
         f"0,{vector_text(width=189)}",
@@ -110,7 +115,10 @@ def _requests() -> list[tuple]:
     bodies = [
         ("API", api()),
         ("batch", vector_text()),
-        *(("endpoint", body) for body in [" \t\r\n", ",", "," * 189, vector_text(*ODD_NUMBERS, *MISSING_TOKENS) + "\n"]),
+        *(
+            ("endpoint", body)
+            for body in [" \t\r\n", ",", "," * 189, vector_text(*ODD_NUMBERS, *MISSING_TOKENS) + "\n"]
+        ),
         *(("endpoint", vector_text("1", token)) for token in BAD_TOKENS),
         ("endpoint", "1,x"),
         ("endpoint", api()),
@@ -127,8 +135,16 @@ def _requests() -> list[tuple]:
 
 def _captures() -> list[tuple]:
     plain, large = vector_text(*ODD_NUMBERS, *MISSING_TOKENS), vector_text("0", "2", "1e5", "9e6")
-    times = ["2026-02-30T00:00:00Z", "2026-03-08T22:00:00", "2026-03-08 22:00:00Z", "2026-03-08T22:00:00.5Z", "2026-3-8T2:0:0Z"]
-    unreadable = [" ", "null", "5", "[]", "{}", '{"captureData": 5}', '{"CaptureData": {"endpointInput": {"data": "1"}}}']
+    times = [
+        "2026-02-30T00:00:00Z",
+        "2026-03-08T22:00:00",
+        "2026-03-08 22:00:00Z",
+        "2026-03-08T22:00:00.5Z",
+        "2026-3-8T2:0:0Z",
+    ]
+    unreadable = [
+        " ", "null", "5", "[]", "{}", '{"captureData": 5}', '{"CaptureData": {"endpointInput": {"data": "1"}}}'
+    ]
     files = {
         ("a/midnight.jsonl", "2026-03-09"): [
             capture_line(large, "twice", "2026-03-08T22:00:00Z"),
@@ -140,7 +156,9 @@ def _captures() -> list[tuple]:
         ("b/midnight.jsonl", "2026-03-09"): [capture_line(plain, "twice", "2026-03-08T21:59:59Z")],
         ("just-fresh.jsonl", "2026-03-11T22:00:00"): [capture_line(large, "twice", "2026-03-11T20:00:00Z")],
         ("just-stale.jsonl", "2026-03-12T21:59:59.999999"): [capture_line(large, "late", "2026-03-12T21:00:00Z")],
-        ("unreadable.jsonl", "2026-03-14T23:00:00"): [*unreadable, capture_line(plain) + " x", f"[{capture_line(plain)}]"],
+        ("unreadable.jsonl", "2026-03-14T23:00:00"): [
+            *unreadable, capture_line(plain) + " x", f"[{capture_line(plain)}]"
+        ],
         ("upper.JSONL", "2026-03-20"): [capture_line(plain)],
         ("writing.jsonl.tmp", "2026-03-20"): [capture_line(plain)],
     }
@@ -155,7 +173,10 @@ def _calls() -> list[tuple]:
     return [
         *(call(-1, "endpoint", "0"), call(-1, "api", 0.0001)),
         *(call(-2, "endpoint", "0.00005"), call(-2, "api", 0.00014, end="10:00:00.100350")),
-        *(call(-3, "endpoint", "0.12345", logged="12:00:00"), call(-3, "api", 0.12355, "10:05:00", "10:05:01", "10:06:00")),
+        *(
+            call(-3, "endpoint", "0.12345", logged="12:00:00"),
+            call(-3, "api", 0.12355, "10:05:00", "10:05:01", "10:06:00"),
+        ),
         *(call(-4, "endpoint", "0.5", logged="12:00:00.000001"), call(-4, "api", 0.5)),
         *(call(-5, "endpoint", "0.5"), call(-5, "api", 0.5, "09:54:59.999999"), call(-5, "api", 0.6, "09:55:00")),
         *(call(-6, "endpoint", "0.5", end=None), call(-6, "endpoint", "0.5", end=None), call(-6, "api", math.nan)),

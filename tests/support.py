@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from riskframe.runtime import local_table
+from riskframe.schemas import TABLES, ddl
 from riskframe.sources.lake import Lake
 from riskframe.sources.raw import CSV_DIALECT
-from riskframe.sources.schemas import TABLES, ddl
 
 
 def at(text: str) -> datetime:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from riskframe.cli import main
 from riskframe.functions.tokens import vector_to_payload
 from riskframe.operators.encoding import FeatureLayout, stress_vector
+from riskframe.plans.holdout_sql import STORED_MODEL_METRICS
 from riskframe.plans.layers import raw_tables
 from riskframe.sources.layers import read_layer
 from riskframe.sources.models import NoModelError
-from tests.support import land_raw_files, rows
+from tests.support import land_raw_files, rows, sql_rows
 
 
 def test_from_raw_files_to_a_drift_verdict(spark, tiny_tables, tmp_path, root, capsys):
@@ -50,6 +51,14 @@ def test_from_raw_files_to_a_drift_verdict(spark, tiny_tables, tmp_path, root, c
     assert run("monitor-constraints") == {"violations": 0}
 
 
+def test_outside_models_are_gated_on_a_csv_matrix(spark, small_tables, tmp_path, root, capsys):
+    matrix = str(tmp_path / "matrix")
+    spark.read.parquet(f"{small_tables}/holdout_lines.parquet").select("line").write.text(matrix)
+    main(["register-stored", "--root", root, "--trees", f"{small_tables}/model_trees.parquet", "--matrix", matrix])
+    passing = sql_rows(f"SELECT model_name, auc FROM ({STORED_MODEL_METRICS}) WHERE auc >= 0.70", small_tables)
+    assert json.loads(capsys.readouterr().out) == pytest.approx(dict(passing))
+
+
 def test_a_query_is_run_by_name(spark, tiny_tables, root):
     main(["query", "profiling.class_balance", "--data-dir", tiny_tables, "--output", root])
     assert rows(spark.read.parquet(root), "row_count") == [(300,)]

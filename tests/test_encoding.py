@@ -43,6 +43,7 @@ def test_the_layout_equals_pandas_dummies(spark, awkward_tables):
 
     assert layout.names == list(dummies.columns)
     assert FeatureLayout.from_names(layout.names, gold) == FeatureLayout.from_document(layout.to_document()) == layout
+    assert FeatureLayout.from_vocabulary(features.category_vocabulary(spark, awkward_tables), gold) == layout
     vectors = [vector for _, _, vector in rows(encoding.feature_matrix(gold, layout))]
     np.testing.assert_allclose(np.array(vectors, dtype=float), dummies.to_numpy(dtype=float), rtol=1e-12)
 
@@ -82,7 +83,9 @@ def test_a_matrix_survives_csv_exactly(spark, root):
 
 def test_the_named_export_keeps_awkward_feature_names(spark, root):
     names = ["c_Other", "c_other", 'c_a, "b" `no. 1` ']
-    matrices.write_feature_csv(local_table(spark, [(7, [1.0, None, 0.0])], "id int, features array<double>"), names, root)
+    matrices.write_feature_csv(
+        local_table(spark, [(7, [1.0, None, 0.0])], "id int, features array<double>"), names, root
+    )
     (part,) = Path(root).glob("*.csv")
     assert list(csv.reader(part.read_text().splitlines())) == [names, ["1.0", "", "0.0"]]
     assert spark.conf.get("spark.sql.caseSensitive") == "false"
@@ -90,7 +93,14 @@ def test_the_named_export_keeps_awkward_feature_names(spark, root):
 
 @pytest.mark.parametrize(
     ("sizes", "test_sizes"),
-    [((90, 10), (18, 2)), ((1, 1), (1, 0)), ((7, 8), (1, 2)), ((15, 0), (3, 0)), ((0, 0), (0, 0)), ((91_933, 8_070), (18_387, 1_614))],
+    [
+        ((90, 10), (18, 2)),
+        ((1, 1), (1, 0)),
+        ((7, 8), (1, 2)),
+        ((15, 0), (3, 0)),
+        ((0, 0), (0, 0)),
+        ((91_933, 8_070), (18_387, 1_614)),
+    ],
 )
 def test_the_split_has_exact_class_quotas(spark, sizes, test_sizes):
     _, test = splitting.train_and_test(splitting.stratified_split(applicants(spark, *sizes)))
@@ -102,7 +112,10 @@ def test_the_split_follows_the_seed_and_not_the_order(spark):
     people = applicants(spark, 4_500, 500)
 
     def test_ids(df, **options):
-        return [key for (key,) in rows(splitting.stratified_split(df, **options).filter("split_name = 'test'"), "sk_id_curr")]
+        return [
+            key
+            for (key,) in rows(splitting.stratified_split(df, **options).filter("split_name = 'test'"), "sk_id_curr")
+        ]
 
     chosen = test_ids(people)
     assert chosen == test_ids(people.orderBy(F.desc("sk_id_curr")).repartition(5)) != test_ids(people, seed=7)
@@ -118,9 +131,8 @@ def test_fold_sizes_differ_by_at_most_one_within_a_class(spark):
 def test_the_written_matrices_hold_every_application_once(spark, awkward_tables):
     described = rows(features.preprocess_train_test(spark, awkward_tables))
     split = Counter(rows(features.stratified_split(spark, awkward_tables), "split_name", "target"))
-    ((width, credit),) = sql_rows(
-        f"SELECT max(feature_pos) + 1, sum(feature_value) FILTER (feature = 'amt_credit') FROM ({DENSE_MATRIX})", awkward_tables
-    )
+    totals = "max(feature_pos) + 1, sum(feature_value) FILTER (feature = 'amt_credit')"
+    ((width, credit),) = sql_rows(f"SELECT {totals} FROM ({DENSE_MATRIX})", awkward_tables)
     assert {(name, target): count for name, target, count, _, _ in described} == split
     assert {fields for _, _, _, fields, _ in described} == {width + 1}
     assert sum(amount for *_, amount in described) == pytest.approx(credit)

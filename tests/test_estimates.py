@@ -23,7 +23,9 @@ def assert_near_rank(estimate, values, quantile, error):
     ordered = sorted(values)
     first, last = bisect_left(ordered, estimate) + 1, bisect_right(ordered, estimate)
     assert first <= last, "the estimate is not an observed value"
-    assert first <= math.ceil((quantile + error) * len(ordered)) and last >= math.floor((quantile - error) * len(ordered))
+    assert first <= math.ceil((quantile + error) * len(ordered)) and last >= math.floor(
+        (quantile - error) * len(ordered)
+    )
 
 
 def test_column_medians(spark, tables):
@@ -51,7 +53,9 @@ def test_distinct_counts(spark, tables):
 
 def test_capture_quantiles(spark, tables):
     numbers = f"FROM ({cells(TIMED, MONITORED_FEATURES)}) WHERE value IS NOT NULL"
-    groups = sql_rows(f"SELECT capture_date, feature_pos, feature, count(*), list(value) {numbers} GROUP BY ALL", tables)
+    groups = sql_rows(
+        f"SELECT capture_date, feature_pos, feature, count(*), list(value) {numbers} GROUP BY ALL", tables
+    )
     for found, (*group, values) in zip(rows(captures.approx_capture_quantiles(spark, tables)), groups, strict=True):
         assert list(found[:4]) == group
         for estimate, quantile in zip(found[4:], (0.05, 0.5, 0.95), strict=True):

@@ -11,9 +11,9 @@ from riskframe.operators import cleaning, history
 from riskframe.plans.layers import raw_tables
 from riskframe.plans.layers_sql import GOLD, HISTORY_ROLLUP
 from riskframe.policy import LOW_SIGNAL_COLUMNS
+from riskframe.schemas import APPLICATIONS
 from riskframe.sources.layers import read_layer
 from riskframe.sources.raw import read_raw_csv
-from riskframe.sources.schemas import APPLICATIONS
 from tests.support import assert_matches_sql, land_raw_files, rows, table
 
 
@@ -25,9 +25,13 @@ def test_scores_are_flagged_and_then_filled_with_the_lower_median(spark):
 
     assert medians == cleaning.column_medians(raw, relative_error=0.01) == {"ext_source_1": 2.0, "ext_source_3": None}
     assert cleaning.applied_medians(clean) == cleaning.applied_medians(clean.filter("sk_id_curr < 4")) == medians
-    assert rows(clean, "sk_id_curr", "ext_source_1", "ext_source_1_missing")[3:] == [(3, 4.0, 0), (4, 2.0, 1), (5, 2.0, 1)]
+    assert rows(clean, "sk_id_curr", "ext_source_1", "ext_source_1_missing")[3:] == [
+        (3, 4.0, 0), (4, 2.0, 1), (5, 2.0, 1)
+    ]
     assert set(rows(clean, "ext_source_3", "ext_source_3_missing")) == {(None, 1)}
-    assert set(rows(clean, "occupation_type", "name_type_suite", "income_type")) == {("Desconocido", "Unaccompanied", None)}
+    assert set(rows(clean, "occupation_type", "name_type_suite", "income_type")) == {
+        ("Desconocido", "Unaccompanied", None)
+    }
     assert len(LOW_SIGNAL_COLUMNS) == 51 and len(clean.columns) == 48
 
 

@@ -49,7 +49,9 @@ def test_feature_position_rejects_unknown_names():
 
 def test_only_one_complete_json_object_is_read(spark, x):
     # The damaged texts are made up for the test.
-    texts = ['{"a": 1}', ' {"b": [2], "a": 1}\n', '{"a": 1', '{"a": 1} x', '{"a": 1},{"a": 1}', '[{"a": 1}]', "{'a': 1}", ""]
+    texts = [
+        '{"a": 1}', ' {"b": [2], "a": 1}\n', '{"a": 1', '{"a": 1} x', '{"a": 1},{"a": 1}', '[{"a": 1}]', "{'a': 1}", ""
+    ]
     assert evaluate(spark, messages.extract_json(x, "a", "int"), texts) == [1, 1, *[None] * 6]
 
 

@@ -47,7 +47,9 @@ def test_drift_is_judged_before_rounding_and_listed_in_baseline_order(check, roo
     assert check(("a.jsonl", timedelta(hours=2), ["9,9,16.002,-50,77"])).drift_detected
     (written,) = Path(Lake(root).verdicts).glob("*.json")
     violations = [{"column": "amount", "z_score": 3.0}, {"column": "age", "z_score": 9.0}]
-    assert json.loads(written.read_text()) == {"status": "drift_detected", "drift_detected": True, "violations": violations}
+    assert json.loads(written.read_text()) == {
+        "status": "drift_detected", "drift_detected": True, "violations": violations
+    }
 
 
 def test_absent_stale_unfinished_and_future_files_are_no_data(check):
@@ -68,7 +70,9 @@ def test_gold_passes_its_own_baseline(spark, awkward_tables):
     layout = FeatureLayout.from_names(feature_names(baseline), gold)
     traffic = gold.select(vector_to_payload(layout.vector()).alias("input_data"))
 
-    assert set(rows(quality.constraint_checks(traffic, read_constraints(spark, lake.constraints), []), "failed")) == {(False,)}
+    assert set(
+        rows(quality.constraint_checks(traffic, read_constraints(spark, lake.constraints), []), "failed")
+    ) == {(False,)}
     assert max(rows(drift.drift_report(traffic, baseline), "z_score")) < (1e-9,)
     exported = spark.read.csv(lake.baseline_features, header=True, escape='"')
     assert (exported.count(), len(exported.columns)) == (gold.count(), layout.width)

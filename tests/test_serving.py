@@ -33,7 +33,10 @@ def walk(ensemble, vector):
         node = tree[0]
         while node.leaf is None:
             value = vector[node.feature_pos]
-            node = tree[node.missing_node if value is None else node.yes_node if value < node.threshold else node.no_node]
+            if value is None:
+                node = tree[node.missing_node]
+            else:
+                node = tree[node.yes_node if value < node.threshold else node.no_node]
         margin += node.leaf
     return margin
 
@@ -67,7 +70,9 @@ def test_batch_scoring_of_a_model_and_its_variants_equals_walking_the_trees(spar
 
 def test_both_payloads_parse_back_to_the_line(spark, awkward_tables):
     payloads = rows(holdout.build_scoring_payloads(spark, awkward_tables))
-    for (*key, as_csv, as_json), (*line, tokens, vector) in zip(payloads, sql_rows(SOUND_LINES, awkward_tables), strict=True):
+    for (*key, as_csv, as_json), (*line, tokens, vector) in zip(
+        payloads, sql_rows(SOUND_LINES, awkward_tables), strict=True
+    ):
         assert key == line
         assert as_csv.split(",") == ["nan" if value is None else token.strip() for token, value in zip(tokens, vector)]
         assert json.loads(as_json, parse_constant={"NaN": None}.__getitem__) == {"features": vector}
@@ -79,7 +84,9 @@ def test_responses_and_rejections_are_written_apart(spark, awkward_tables, root)
     responses = {line["request_id"]: line["response"] for line in json_lines(Lake(root).responses)}
     rejections = {line["request_id"]: line["reject_reason"] for line in json_lines(Lake(root).rejected_requests)}
     assert rejections == {key: reason for key, reason, _, _ in answers if reason}
-    assert responses == {key: {"probability_of_default": p, "risk_level": level} for key, _, p, level in answers if level}
+    assert responses == {
+        key: {"probability_of_default": p, "risk_level": level} for key, _, p, level in answers if level
+    }
 
 
 def test_the_capture_log_grows_by_new_deliveries_only(spark, tiny_tables, root):
@@ -101,7 +108,9 @@ def test_the_sample_is_fair_nested_and_written_unchanged(spark, small_tables):
     assert abs(sum(kept for _, kept in events) - 0.2 * len(events)) <= 2 * math.sqrt(len(events))
 
     readable = captures.readable_captures(read_table(spark, small_tables, "capture_lines"))
-    fifth, half, everything = (rows(captures.sample_captures(readable, p).filter("is_kept"), "line") for p in (20, 50, 100))
+    fifth, half, everything = (
+        rows(captures.sample_captures(readable, p).filter("is_kept"), "line") for p in (20, 50, 100)
+    )
     assert set(fifth) < set(half) and len(everything) == len(decisions)
     newest = max(Path(shared_folder(spark)).glob("sample-*"), key=lambda folder: folder.stat().st_mtime)
     assert rows(read_captures(spark, str(newest)), "line") == fifth
@@ -123,7 +132,9 @@ def test_models_beyond_the_size_bound_are_loaded_in_batches(spark, tiny_tables):
 
 def test_registering_again_changes_nothing(spark, small_tables, root):
     registry = Registry(spark, Lake(root).registry)
-    lines, trees, packages = (read_table(spark, small_tables, n) for n in ("holdout_lines", "model_trees", "model_packages"))
+    lines, trees, packages = (
+        read_table(spark, small_tables, n) for n in ("holdout_lines", "model_trees", "model_packages")
+    )
     states = []
     for _ in range(2):
         registry.adopt(packages)

@@ -35,14 +35,18 @@ FEW_TREES = Boosting(rounds=3)
 
 def test_the_production_settings_are_the_defaults():
     settings = Boosting()
-    assert (settings.max_depth, settings.learning_rate, settings.rounds, settings.positive_weight) == (5, 0.05, 200, 11.39)
+    assert (settings.max_depth, settings.learning_rate, settings.rounds, settings.positive_weight) == (
+        5, 0.05, 200, 11.39
+    )
 
 
 def test_fresh_reloaded_and_exported_models_agree(spark, awkward_tables, tiny_tables, root):
     fresh = fit_model(materialize(unfilled_gold(*raw_tables(spark, tiny_tables))), Boosting(rounds=5, min_leaf_rows=2))
     models.save_model(spark, fresh, root)
     reloaded = models.load_model(spark, root)
-    exported = StoredModel(1, "new", models.export_ensemble(spark, reloaded, root), reloaded.medians, reloaded.layout.names)
+    exported = StoredModel(
+        1, "new", models.export_ensemble(spark, reloaded, root), reloaded.medians, reloaded.layout.names
+    )
 
     raw, credits = raw_tables(spark, awkward_tables)
     expected = rows(fresh.score_raw(raw, credits), "sk_id_curr", PROBABILITY)
@@ -79,7 +83,9 @@ def test_a_fold_is_scored_without_anything_fitted_on_it(spark, tiny_tables):
     altered = stratified_folds(gold, 2).withColumns(
         {name: F.when(others_in_fold, value).otherwise(F.col(name)) for name, value in changes.items()}
     )
-    before, after = (experiments.out_of_fold_scores(g, 2, FEW_TREES).filter(probes) for g in (gold, altered.drop("fold")))
+    before, after = (
+        experiments.out_of_fold_scores(g, 2, FEW_TREES).filter(probes) for g in (gold, altered.drop("fold"))
+    )
     assert_same_rows(rows(before.filter("fold = 0")), rows(after.filter("fold = 0")))
     assert rows(before.filter("fold = 1")) != rows(after.filter("fold = 1"))
 
@@ -116,12 +122,16 @@ def test_a_model_below_the_gate_is_not_registered(spark, small_tables):
     summary = TrainingRun(spark, lake.root, "noise").run(FEW_TREES)
     assert summary.auc < 0.6 and summary.approval_status is summary.model_version is None
     assert Registry(spark, lake.registry).packages().isEmpty()
-    assert rows(read_evaluation_reports(spark, lake.evaluations)) == [("noise", summary.auc, summary.recall, summary.precision)]
+    assert rows(read_evaluation_reports(spark, lake.evaluations)) == [
+        ("noise", summary.auc, summary.recall, summary.precision)
+    ]
 
 
 def test_a_model_above_the_gate_gets_the_next_version(spark, large_tables):
     summary = training.train_evaluate_register(spark, large_tables, experiments.STUDY).first()
-    assert (summary.train_rows, summary.test_rows, summary.approval_status, summary.model_version) == (24_000, 6_000, PENDING, 5)
+    assert (summary.train_rows, summary.test_rows, summary.approval_status, summary.model_version) == (
+        24_000, 6_000, PENDING, 5
+    )
     assert summary.auc >= 0.70
 
 
@@ -136,9 +146,13 @@ def test_one_drifted_file_trains_one_model(spark, awkward_tables, monkeypatch):
     first = monitoring.retrain_on_drift(lines, baseline, CHECK_TIME, lake.root, FEW_TREES)
 
     monkeypatch.setattr(training_job, "train_classifier", lambda *_: pytest.fail("trained a second time"))
-    assert monitoring.retrain_on_drift(lines, baseline, CHECK_TIME + timedelta(seconds=1), lake.root, FEW_TREES) == first
+    assert monitoring.retrain_on_drift(
+        lines, baseline, CHECK_TIME + timedelta(seconds=1), lake.root, FEW_TREES
+    ) == first
     (run,) = Path(lake.training_runs).iterdir()
-    assert [json.loads(verdict.read_text())["run_id"] for verdict in Path(lake.verdicts).glob("*.json")] == [run.name] * 2
+    assert [
+        json.loads(verdict.read_text())["run_id"] for verdict in Path(lake.verdicts).glob("*.json")
+    ] == [run.name] * 2
 
 
 def test_the_closed_loop_serves_the_model_it_trained(spark, large_tables, root):
@@ -155,4 +169,6 @@ def test_the_closed_loop_serves_the_model_it_trained(spark, large_tables, root):
         (6, "drift_check", "drift_detected", None),
         (7, "retraining", "registered", 2),
     ]
-    assert rows(Registry(spark, lake.registry).packages(), "model_version", "approval_status") == [(1, "Approved"), (2, PENDING)]
+    assert rows(Registry(spark, lake.registry).packages(), "model_version", "approval_status") == [
+        (1, "Approved"), (2, PENDING)
+    ]
