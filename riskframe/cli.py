@@ -5,7 +5,7 @@ import importlib
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,13 +60,15 @@ def _parser() -> argparse.ArgumentParser:
     job("baseline", monitoring.generate_baseline, "profile Gold for monitoring; this also fixes the order of requests")
     serve = job("serve", _serve, "answer requests of both routes with the approved model")
     serve.add_argument("--requests", required=True, help="a Parquet table of requests")
+    serve.add_argument("--run-id", help="names the captures; repeating it replaces them instead of logging them twice")
     serve.add_argument("--capture-percent", type=float, default=100)
     job("score-portfolio", _score_portfolio, "score all raw applications with the approved model")
 
     check = job("check-drift", _check_drift, "judge the newest capture file")
     check.add_argument("--as-of", type=_instant, default=datetime.now(UTC), help="an ISO time, by default in UTC")
     check.add_argument("--retrain", action="store_true", help="run the training flow if there is drift")
-    job("monitor-constraints", _monitor_constraints, "write a violation report for each hour of captures")
+    monitor = job("monitor-constraints", _monitor_constraints, "write a violation report for each hour of captures")
+    monitor.add_argument("--hours", type=float, help="how far to look back; by default over the whole log")
 
     query = commands.add_parser("query", help="run one of the queries in riskframe.plans")
     query.set_defaults(command=_query)
@@ -98,11 +100,11 @@ def _decide(spark: SparkSession, root: str, version: int, decision: str) -> None
     Registry(spark, Lake(root).registry).decide(version, decision == "approve")
 
 
-def _serve(spark: SparkSession, root: str, requests: str, capture_percent: float) -> None:
+def _serve(spark: SparkSession, root: str, requests: str, run_id: str | None, capture_percent: float) -> None:
     table = spark.read.parquet(requests)
     model = _in_baseline_order(spark, root, Registry(spark, Lake(root).registry).load())
     serving.serve_api(table, model, root)
-    serving.serve_endpoint(table, model, root, capture_percent)
+    serving.serve_endpoint(table, model, root, capture_percent, delivery=run_id)
 
 
 def _score_portfolio(spark: SparkSession, root: str) -> None:
@@ -120,9 +122,11 @@ def _check_drift(spark: SparkSession, root: str, as_of: datetime, retrain: bool)
     return verdict.to_document() | ({"run_id": verdict.run_id, **asdict(run)} if run else {})
 
 
-def _monitor_constraints(spark: SparkSession, root: str) -> dict:
+def _monitor_constraints(spark: SparkSession, root: str, hours: float | None) -> dict:
+    since = None if hours is None else datetime.now(UTC) - timedelta(hours=hours)
     constraints = read_constraints(spark, Lake(root).constraints)
-    return {"violations": monitoring.monitor_constraints(_capture_lines(spark, root), constraints, root).count()}
+    violations = monitoring.monitor_constraints(_capture_lines(spark, root), constraints, root, since)
+    return {"violations": violations.count()}
 
 
 def _query(spark: SparkSession, query: Callable, data_dir: str, output: str | None) -> None:

@@ -61,7 +61,7 @@ def baseline_statistics(gold: DataFrame, layout: FeatureLayout) -> DataFrame:
         F.bool_or(is_fraction(F.col("value"))).alias("has_fraction"),
         *value_statistics(),
     )
-    numeric = features.filter(~is_indicator).join(numbers, "column_name", "left").fillna({"num_present": 0})
+    numeric = features.filter(~is_indicator).join(numbers, "column_name")
 
     counts = category_counts(gold, sorted({f.column for f in layout.features if f.category is not None}))
     ones = F.try_divide(F.coalesce("application_count", F.lit(0)), F.lit(rows))

@@ -38,9 +38,15 @@ def filter_active(credits: DataFrame) -> DataFrame:
     return credits.filter(is_active())
 
 
+def count_active() -> Column:
+    """Aggregate: the running credits that have an id. As a condition, it needs no second scan and no join."""
+    return F.count(F.when(is_active(), F.col(CREDIT)))
+
+
 def active_exposure(credits: DataFrame, by: Sequence[str]) -> DataFrame:
     """The number of running credits per group, with what was granted, is owed and is overdue on them."""
-    return filter_active(nan_to_null(credits)).groupBy(*by).agg(
+    active = filter_active(nan_to_null(credits))
+    return active.groupBy(*by).agg(
         F.count(CREDIT).alias("active_count"),
         F.count(F.when(F.col("credit_day_overdue") > 0, F.col(CREDIT))).alias("overdue_count"),
         total("amt_credit_sum").alias("credit_total"),
@@ -54,18 +60,20 @@ def rollup_history(credits: DataFrame, key: str = APPLICANT) -> DataFrame:
 
     Repeated rows all count, and a figure without any value is null. ``credits`` may be a stream.
     """
-    measures = (
-        F.count(CREDIT),
-        F.max("credit_day_overdue"),
-        F.avg("credit_day_overdue"),
-        F.sum("amt_credit_sum"),
-        F.sum("amt_credit_sum_debt"),
-        F.sum("amt_credit_sum_overdue"),
-        F.sum("cnt_credit_prolong"),
-        F.count(F.when(is_active(), F.col(CREDIT))),
+    return (
+        nan_to_null(credits)
+        .groupBy(key)
+        .agg(
+            F.count(CREDIT).alias("bureau_credit_count"),
+            F.max("credit_day_overdue").alias("bureau_days_overdue_max"),
+            F.avg("credit_day_overdue").alias("bureau_days_overdue_mean"),
+            F.sum("amt_credit_sum").alias("bureau_credit_sum_total"),
+            F.sum("amt_credit_sum_debt").alias("bureau_credit_sum_debt"),
+            F.sum("amt_credit_sum_overdue").alias("bureau_credit_sum_overdue"),
+            F.sum("cnt_credit_prolong").alias("bureau_credit_prolong_sum"),
+            count_active().alias("bureau_active_count"),
+        )
     )
-    named = (measure.alias(name) for name, measure in zip(HISTORY_MEASURES, measures, strict=True))
-    return nan_to_null(credits).groupBy(key).agg(*named)
 
 
 def join_history(applications: DataFrame, rollup: DataFrame, key: str = APPLICANT) -> DataFrame:

@@ -87,7 +87,11 @@ def champion_challenger(holdout: DataFrame, approved: Ensemble, pending: Ensembl
 
 
 def _variant_metrics(matrix: DataFrame, key: str, variants: Mapping, sums: Mapping) -> DataFrame:
-    """An in-memory table of ``classification_metrics`` with a row for every variant, even without lines."""
+    """An in-memory table of ``classification_metrics`` with a row for every variant, even without lines.
+
+    ``key`` is the name and type of the column for the variants' keys. ``sums`` may use a line's
+    ``margin`` and ``probability`` under the variant, and its ``first_margin`` under the first variant.
+    """
     scored = (
         matrix.select(LABEL, margins(F.col(FEATURES), list(variants.values())).alias("margins"))
         .withColumn("first_margin", F.get("margins", 0))

@@ -65,40 +65,42 @@ class _Search:
 
     def narrow(self, rank: int, size: int, points: Sequence[float]) -> None:
         """Move the bounds inwards, given the sketch of ``size`` values among which the answer has ``rank``."""
+        # A step and a few ranks of slack on each side cover the sketch's error and its rounding.
         first = (rank - 3) * _STEPS // size - 1
         last = (rank + 2) * _STEPS // size + 2
         if first >= 0:
             self.low = points[first]
         if last <= _STEPS:
             self.high = points[last]
+        # Only a handful of values can fail to shrink, and those are listed next.
         shrunk = first >= 0 or last <= _STEPS
         self.between = (last - first + 2) * size / _STEPS if shrunk else 0
 
     def probe(self, listed_values: int) -> Column:
         """The aggregate for the next scan."""
         value = F.when(F.col("series").eqNullSafe(self.series), F.col("value"))
-        above_low = value.isNotNull() if self.low is None else value > self.low
-        below_high = value.isNotNull() if self.high is None else value < self.high
-        inside = F.when(above_low & below_high, value)
+        low, high = F.lit(self.low), F.lit(self.high)
+        inside = F.when((low.isNull() | (value > low)) & (high.isNull() | (value < high)), value)
         listed = self.between <= listed_values
         return F.struct(
-            F.count_if(value.isNotNull() & ~above_low).alias("below"),
+            F.count_if(value < low).alias("under_low"),
+            F.count_if(value <= low).alias("through_low"),
+            F.count_if(value <= high).alias("through_high"),
             F.count(inside).alias("size"),
             F.lit(listed).alias("listed"),
             (F.sort_array(F.collect_list(inside)) if listed else _sketch(inside)).alias("points"),
         ).alias("probe")
 
     def advance(self, probe: Row) -> None:
-        """Take in the result of a scan."""
-        rank = self.rank - probe.below
-        if rank < 1:
+        """Take in the result of a scan. The answer follows from its exact counts; the sketch only aims the next one."""
+        rank_inside = self.rank - probe.through_low
+        if probe.under_low < self.rank <= probe.through_low:
             self.answer = self.low
-        elif rank > probe.size:
+        elif probe.through_low + probe.size < self.rank <= probe.through_high:
             self.answer = self.high
+        elif not 1 <= rank_inside <= probe.size:
+            raise ValueError(f"rank {self.rank} of series {self.series!r} is not where it was; has the data changed?")
         elif probe.listed:
-            self.answer = probe.points[rank - 1]
+            self.answer = probe.points[rank_inside - 1]
         else:
-            self.narrow(rank, probe.size, probe.points)
-            return
-        if self.answer is None:
-            raise ValueError(f"series {self.series!r} has no rank {self.rank}")
+            self.narrow(rank_inside, probe.size, probe.points)

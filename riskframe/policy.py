@@ -7,31 +7,60 @@ CREDIT = "sk_id_bureau"
 LABEL = "target"
 PROBABILITY = "probability_of_default"
 
-# Sparse application columns that say nothing about default: three summaries of each building
-# measure, the enquiry counts per period, and three single columns.
-BUILDING_MEASURES = (
-    "apartments",
-    "basementarea",
-    "years_beginexpluatation",
-    "years_build",
-    "commonarea",
-    "elevators",
-    "entrances",
-    "floorsmax",
-    "floorsmin",
-    "landarea",
-    "livingapartments",
-    "livingarea",
-    "nonlivingapartments",
-    "nonlivingarea",
-)
-ENQUIRY_PERIODS = ("hour", "day", "week", "mon", "qrt", "year")
+# Sparse application columns that say nothing about default, in table order: the car's age, three
+# summaries of each building measure, and the numbers of bureau enquiries per period.
 LOW_SIGNAL_COLUMNS = (
     "own_car_age",
-    *(f"{measure}_{summary}" for summary in ("avg", "mode", "medi") for measure in BUILDING_MEASURES),
+    "apartments_avg",
+    "basementarea_avg",
+    "years_beginexpluatation_avg",
+    "years_build_avg",
+    "commonarea_avg",
+    "elevators_avg",
+    "entrances_avg",
+    "floorsmax_avg",
+    "floorsmin_avg",
+    "landarea_avg",
+    "livingapartments_avg",
+    "livingarea_avg",
+    "nonlivingapartments_avg",
+    "nonlivingarea_avg",
+    "apartments_mode",
+    "basementarea_mode",
+    "years_beginexpluatation_mode",
+    "years_build_mode",
+    "commonarea_mode",
+    "elevators_mode",
+    "entrances_mode",
+    "floorsmax_mode",
+    "floorsmin_mode",
+    "landarea_mode",
+    "livingapartments_mode",
+    "livingarea_mode",
+    "nonlivingapartments_mode",
+    "nonlivingarea_mode",
+    "apartments_medi",
+    "basementarea_medi",
+    "years_beginexpluatation_medi",
+    "years_build_medi",
+    "commonarea_medi",
+    "elevators_medi",
+    "entrances_medi",
+    "floorsmax_medi",
+    "floorsmin_medi",
+    "landarea_medi",
+    "livingapartments_medi",
+    "livingarea_medi",
+    "nonlivingapartments_medi",
+    "nonlivingarea_medi",
     "fondkapremont_mode",
     "totalarea_mode",
-    *(f"amt_req_credit_bureau_{period}" for period in ENQUIRY_PERIODS),
+    "amt_req_credit_bureau_hour",
+    "amt_req_credit_bureau_day",
+    "amt_req_credit_bureau_week",
+    "amt_req_credit_bureau_mon",
+    "amt_req_credit_bureau_qrt",
+    "amt_req_credit_bureau_year",
 )
 
 # Outside scores whose absence is informative: they are flagged, then filled with a median.

@@ -15,6 +15,8 @@ from riskframe.runtime import collect_small
 from riskframe.sources import files
 
 _BUCKET_PREFIX = "bucket_of_"
+_FULL_FILE_BYTES = 16 * 1024 * 1024
+_SPARE_FILES_PER_BUCKET = 3
 
 
 def read_layer(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -35,7 +37,10 @@ def write_layer(df: DataFrame, path: str, bucket_by: str | None = None, buckets:
     if bucket_by is None:
         df.write.mode("overwrite").parquet(path)
     else:
-        _write_buckets(df, path, bucket_by, buckets or spark.sparkContext.defaultParallelism)
+        buckets = buckets or spark.sparkContext.defaultParallelism
+        _write_buckets(_by_bucket(df, bucket_by, buckets), path, buckets)
+        if not files.list_names(spark, path):
+            _write_empty_bucket(df, path, buckets, 0)
     return read_layer(spark, path, df.schema)
 
 
@@ -51,7 +56,7 @@ def append_layer(rows: DataFrame, path: str, key: str) -> None:
         present = join_lookup(_scan(spark, path, rows.schema).select(key), rows.select(key), [key], "left_semi")
         rows = rows.join(present, key, "left_anti").select(*rows.columns)
     if buckets := _bucket_count(contents):
-        _write_buckets(rows, path, key, buckets, "append")
+        _write_buckets(_by_bucket(rows, key, buckets), path, buckets, "append")
     else:
         rows.write.mode("append").parquet(path)
 
@@ -83,9 +88,14 @@ def upsert_layer(rows: DataFrame, path: str, key: Sequence[str], replaced: DataF
     stored = _scan(spark, path, rows.schema)
     if stored_buckets:
         stored = stored.filter(F.col(_bucket_column(buckets)).isin(touched))
-    merged = join_lookup(stored.select(*rows.columns), replaced, key, "left_anti").unionByName(rows)
+    kept = join_lookup(stored.select(*rows.columns), replaced, key, "left_anti")
+    if stored_buckets and not _is_fragmented(stored, path, buckets):
+        # Kept rows already lie in files by bucket, so only the new ones are shuffled.
+        merged = _with_bucket(kept, key[0], buckets).unionByName(_by_bucket(rows, key[0], buckets))
+    else:
+        merged = _by_bucket(kept.unionByName(rows), key[0], buckets)
     with files.staging_folder(spark, f"{path}_updates") as staged:
-        _write_buckets(merged, staged, key[0], buckets)
+        _write_buckets(merged, staged, buckets)
         update = {
             "staged": staged,
             "schema": rows.schema.jsonValue(),
@@ -114,14 +124,32 @@ def _publish(spark: SparkSession, path: str, update: dict) -> None:
     writer = staged.write.mode("overwrite").option("partitionOverwriteMode", update["overwrite"])
     writer.partitionBy(column).parquet(path)
     # A dynamic overwrite skips buckets without new rows, so those that lost their last row need a write of their own.
-    for folder in {f"{column}={bucket}" for bucket in update["touched"]} - filled:
-        staged.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
+    for bucket in update["touched"]:
+        if f"{column}={bucket}" not in filled:
+            _write_empty_bucket(staged.drop(column), path, update["buckets"], bucket)
+
+
+def _write_empty_bucket(like: DataFrame, path: str, buckets: int, bucket: int) -> None:
+    like.limit(0).write.mode("overwrite").parquet(f"{path}/{_bucket_column(buckets)}={bucket}")
+
+
+def _write_buckets(df: DataFrame, path: str, buckets: int, mode: str = "overwrite") -> None:
+    df.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(_bucket_column(buckets)).parquet(path)
+
+
+def _with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
+    return df.withColumn(_bucket_column(buckets), _bucket(key, buckets))
+
+
+def _by_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Gather each bucket's rows. Unlike a repartition, a rebalance splits the bucket of a hot key over tasks."""
+    return _with_bucket(df, key, buckets).hint("rebalance", _bucket_column(buckets))
 
 
-def _write_buckets(df: DataFrame, path: str, key: str, buckets: int, mode: str = "overwrite") -> None:
-    column = _bucket_column(buckets)
-    balanced = df.withColumn(column, _bucket(key, buckets)).hint("rebalance", column)
-    balanced.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(column).parquet(path)
+def _is_fragmented(stored: DataFrame, path: str, buckets: int) -> bool:
+    """Whether updates have left so many small files that it is time to merge them."""
+    full_files = files.size_in_bytes(stored.sparkSession, path) // _FULL_FILE_BYTES
+    return len(stored.inputFiles()) > full_files + _SPARE_FILES_PER_BUCKET * buckets
 
 
 def _scan(spark: SparkSession, path: str, schema: StructType | str | None) -> DataFrame:

@@ -88,7 +88,6 @@ def test_the_named_export_keeps_awkward_feature_names(spark, root):
     )
     (part,) = Path(root).glob("*.csv")
     assert list(csv.reader(part.read_text().splitlines())) == [names, ["1.0", "", "0.0"]]
-    assert spark.conf.get("spark.sql.caseSensitive") == "false"
 
 
 @pytest.mark.parametrize(

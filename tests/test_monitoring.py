@@ -82,14 +82,15 @@ def test_a_rerun_replaces_the_reports_of_its_own_hours_only(spark, root):
     schema = "feature_pos int, feature string, inferred_type string, completeness double, is_non_negative boolean"
     constraints = local_table(spark, [(0, "age", "Integral", 1.0, True)], schema)
 
-    def monitor(*events):
+    def monitor(*events, since=None):
         lines = [("a.jsonl", 1, NOW, capture_line(data, time=f"2026-03-08T{hour}:30:00Z")) for hour, data in events]
-        monitoring.monitor_constraints(table(spark, "capture_lines", lines), constraints, root)
+        monitoring.monitor_constraints(table(spark, "capture_lines", lines), constraints, root, since)
         reports = (json.loads(part.read_text()) for part in Path(Lake(root).violations).rglob("*.json"))
         return sorted((r["hour_start"][11:13], [v["check_name"] for v in r["violations"]]) for r in reports)
 
     assert monitor((10, "-1.5"), (11, "")) == [("10", ["data_type", "non_negative"]), ("11", ["completeness"])]
     assert monitor((10, "30")) == [("10", []), ("11", ["completeness"])]
+    assert monitor((10, "-1"), (11, "30"), since=at("2026-03-08T11:45")) == [("10", []), ("11", [])]
 
 
 def test_distances_are_the_same_when_a_feature_spans_several_slices(spark, many_partitions, awkward_tables):
