@@ -7,7 +7,7 @@ per distinct score, and only six sums per group come back from it.
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.decisions import log_loss, sigmoid
@@ -34,11 +34,13 @@ def calibrate(scored: DataFrame, by: str) -> DataFrame:
     groups = collect_small(_overview(counts), "groups to calibrate")
     fits = {group.name: _Fit.start(group) for group in groups if group.overlap}
 
+    aggregates = _newton_sums()
     for _ in range(_MAX_STEPS):
         running = {name: fit for name, fit in fits.items() if not fit.converged}
         if not running:
             break
-        for sums in collect_small(_newton_sums(counts, running), "groups to calibrate"):
+        trials = counts.join(F.broadcast(_trial_points(scored.sparkSession, running)), "name")
+        for sums in collect_small(trials.groupBy("name").agg(*aggregates), "groups to calibrate"):
             fits[sums.name].update(sums)
     else:
         raise ArithmeticError(f"calibration did not converge in {_MAX_STEPS} steps")
@@ -99,26 +101,23 @@ def _overview(counts: DataFrame) -> DataFrame:
     )
 
 
-def _newton_sums(counts: DataFrame, fits: dict[str, _Fit]) -> DataFrame:
-    trials = local_table(
-        counts.sparkSession,
-        [(name, fit.centre, fit.spread, *fit.trial) for name, fit in fits.items()],
-        "name string, centre double, spread double, level double, tilt double",
-    )
+def _trial_points(spark: SparkSession, fits: dict[str, _Fit]) -> DataFrame:
+    rows = [(name, fit.centre, fit.spread, *fit.trial) for name, fit in fits.items()]
+    return local_table(spark, rows, "name string, centre double, spread double, level double, tilt double")
+
+
+def _newton_sums() -> list[Column]:
+    """Aggregates: the loss, its gradient and its curvature at a trial point."""
     positives, negatives = F.col("positives"), F.col("negatives")
     z = (F.col("x") - F.col("centre")) / F.col("spread")
     margin = F.col("level") + F.col("tilt") * z
     residual = positives * sigmoid(-margin) - negatives * sigmoid(margin)
     weight = (positives + negatives) * sigmoid(margin) * sigmoid(-margin)
-    return (
-        counts.join(F.broadcast(trials), "name")
-        .groupBy("name")
-        .agg(
-            F.sum(positives * log_loss(margin) + negatives * log_loss(-margin)).alias("loss"),
-            F.sum(residual).alias("residual"),
-            F.sum(residual * z).alias("residual_z"),
-            F.sum(weight).alias("weight"),
-            F.sum(weight * z).alias("weight_z"),
-            F.sum(weight * z * z).alias("weight_zz"),
-        )
-    )
+    return [
+        F.sum(positives * log_loss(margin) + negatives * log_loss(-margin)).alias("loss"),
+        F.sum(residual).alias("residual"),
+        F.sum(residual * z).alias("residual_z"),
+        F.sum(weight).alias("weight"),
+        F.sum(weight * z).alias("weight_z"),
+        F.sum(weight * z * z).alias("weight_zz"),
+    ]

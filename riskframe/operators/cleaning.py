@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import quoted
+from riskframe.operators.frames import for_sketching
 from riskframe.operators.order_statistics import values_at_ranks
 from riskframe.policy import CATEGORY_FILLS, FLAGGED_SCORES, LOW_SIGNAL_COLUMNS
 
@@ -41,7 +42,8 @@ def column_medians(df: DataFrame, columns: Sequence[str] = FLAGGED_SCORES, relat
     numbers = nan_to_null(df.select(*(F.col(name).cast("double") for name in columns)))
     if relative_error:
         accuracy = math.ceil(2 / relative_error)
-        return numbers.agg(*(F.percentile_approx(name, 0.5, accuracy).alias(name) for name in columns)).first().asDict()
+        sketched = (F.percentile_approx(name, 0.5, accuracy).alias(name) for name in columns)
+        return for_sketching(numbers).agg(*sketched).first().asDict()
     medians = values_at_ranks(
         numbers.unpivot([], list(columns), "series", "value"),
         lambda sizes: {name: [(size + 1) // 2] for name, size in sizes.items()},

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
+from riskframe.runtime import cluster_width
+
 
 def numeric_columns(df: DataFrame, exclude: Collection[str] = ()) -> list[str]:
     """The names of the numeric and boolean columns, in table order."""
@@ -44,6 +46,15 @@ def head_rows(df: DataFrame, n: int, order_by: str) -> DataFrame:
     return head.select(F.posexplode("rows").alias("row_no", "row")).select("row_no", "row.*")
 
 
+def for_sketching(df: DataFrame) -> DataFrame:
+    """``df`` in no more tasks than the cluster is wide, without a shuffle.
+
+    Every task sends a whole sketch per group to that group's one reducer. With a task per input
+    split, the reducer's work would grow with the data.
+    """
+    return df.coalesce(cluster_width(df.sparkSession))
+
+
 def evaluate_once(df: DataFrame, **expensive: Column) -> DataFrame:
     """Add columns that are computed once per row, however they are used later.
 

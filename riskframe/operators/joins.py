@@ -7,24 +7,33 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.operators.frames import categorical_columns
+from riskframe.operators.frames import categorical_columns, for_sketching
+from riskframe.runtime import cluster_width
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 _FIELD_BYTES = 16
 _HOT_SHARE = 0.001
 
 
+def fits_broadcast(table: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> bool:
+    """Measure a flat table, and say whether it is small enough to send to every executor."""
+    text = (F.coalesce(F.octet_length(name), F.lit(0)) for name in categorical_columns(table))
+    size = table.agg(F.sum(sum(text, F.lit(_FIELD_BYTES * len(table.columns))))).first()[0]
+    return (size or 0) <= limit_bytes
+
+
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, broadcast_bytes: int = BROADCAST_BYTES
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, small: bool | None = None
 ) -> DataFrame:
     """Join ``rows`` to a flat table with about one row per key. Null keys match each other.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The lookup is measured first, so
-    it should be cheap or materialized. A small one is broadcast and ``rows`` is not shuffled at
-    all. A larger one is shuffled, and the frequent keys of ``rows`` are salted.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The lookup is measured first, unless
+    ``small`` already holds the answer of ``fits_broadcast``, so it should be cheap or materialized.
+    A small one is broadcast and ``rows`` is not shuffled at all. A larger one is shuffled, and the
+    frequent keys of ``rows`` are salted.
     """
     theirs = [f"_lookup_{name}" for name in on]
-    small = _size_in_bytes(lookup) <= broadcast_bytes
+    small = fits_broadcast(lookup) if small is None else small
     lookup = lookup.withColumnsRenamed(dict(zip(on, theirs)))
     matches = reduce(operator.and_, (F.col(ours).eqNullSafe(F.col(other)) for ours, other in zip(on, theirs)))
     if small:
@@ -32,8 +41,8 @@ def join_lookup(
 
     # At most 1 / _HOT_SHARE hashes come back. The input partition serves as the salt: unlike a hash
     # of the row it separates identical copies, and unlike a random number it survives a task retry.
-    hot = rows.select(F.xxhash64(*on).alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = for_sketching(rows.select(F.xxhash64(*on).alias("key"))).freqItems(["key"], _HOT_SHARE).first()[0]
+    salts = cluster_width(rows.sparkSession)
     row_salt = F.when(F.xxhash64(*on).isin(hot), F.spark_partition_id() % salts).otherwise(0)
     last_salt = F.when(F.xxhash64(*theirs).isin(hot), salts - 1).otherwise(0)
     salted = lookup.withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), last_salt)))
@@ -42,8 +51,3 @@ def join_lookup(
         .join(salted, matches & (F.col("_salt") == F.col("_lookup_salt")), how)
         .drop("_salt", "_lookup_salt", *theirs)
     )
-
-
-def _size_in_bytes(table: DataFrame) -> int:
-    text = (F.coalesce(F.octet_length(name), F.lit(0)) for name in categorical_columns(table))
-    return table.agg(F.sum(sum(text, F.lit(_FIELD_BYTES * len(table.columns))))).first()[0] or 0

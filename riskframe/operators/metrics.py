@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import share, total
+from riskframe.operators.frames import for_sketching
 from riskframe.operators.joins import join_lookup
 from riskframe.operators.running_totals import SLICE, running_totals, slice_by_range
 from riskframe.policy import APPLICANT, DECISION_THRESHOLD, LABEL, MIN_AUC, PENDING, TARGET_RECALL_PERCENT
@@ -96,7 +97,7 @@ def approximate_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     not depend on how the scores are distributed.
     """
     levels = F.expr(f"array({', '.join(f'{(step + 0.5) / _SKETCH_POINTS}D' for step in range(_SKETCH_POINTS))})")
-    sketches = scored.groupBy(*by, LABEL).agg(
+    sketches = for_sketching(scored).groupBy(*by, LABEL).agg(
         F.count("*").alias("rows"), F.percentile_approx(SCORE, levels, 4 * _SKETCH_POINTS).alias("points")
     )
     points = sketches.select(*by, LABEL, "rows", F.posexplode("points").alias("point_no", SCORE))

@@ -13,6 +13,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from riskframe.operators.frames import for_sketching
 from riskframe.runtime import collect_small
 
 _STEPS = 1_000
@@ -31,7 +32,7 @@ def values_at_ranks(
     the wanted ranks, from 1. Values are doubles without NaN, or integers that stay distinct as
     doubles or are spread as widely as hashes.
     """
-    values = values.filter(F.col("value").isNotNull())
+    values = for_sketching(values.filter(F.col("value").isNotNull()))
     overview = values.groupBy("series").agg(F.count("*").alias("size"), _sketch(F.col("value")).alias("points"))
     sketches = {row.series: row for row in collect_small(overview, "series", _MAX_SERIES)}
     wanted = choose_ranks({series: row.size for series, row in sketches.items()})

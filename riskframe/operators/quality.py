@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskframe.operators.baselines import is_fraction, is_monitored, monitored_features, positions_of, value_statistics
 from riskframe.operators.captures import feature_values
+from riskframe.operators.frames import for_sketching
 
 _QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 _QUANTILE_ACCURACY = 1_000
@@ -30,7 +31,7 @@ def feature_quantiles(captures: DataFrame, baseline: DataFrame, by: Sequence[str
     monitored = monitored_features(baseline)
     sketch = F.percentile_approx("value", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
-        feature_values(captures, positions_of(monitored), by)
+        feature_values(for_sketching(captures), positions_of(monitored), by)
         .groupBy(*by, "feature_pos")
         .agg(F.count("value").alias("value_count"), *(sketch[i].alias(name) for i, name in enumerate(_QUANTILES)))
         .filter(F.col("value_count") > 0)

@@ -63,6 +63,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def cluster_width(spark: SparkSession) -> int:
+    """A number of tasks that keeps the whole cluster busy."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def collect_small(df: DataFrame, what: str, limit: int = SMALL_TABLE_ROWS) -> list[Row]:
     """All rows of ``df``. Fails, rather than truncating or running out of memory, beyond ``limit`` rows."""
     rows = df.limit(limit + 1).collect()

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskframe.operators.joins import join_lookup
+from riskframe.operators.joins import fits_broadcast, join_lookup
 from riskframe.runtime import collect_small
 from riskframe.sources import files
 
@@ -53,7 +53,7 @@ def append_layer(rows: DataFrame, path: str, key: str) -> None:
     finish_upsert(spark, path)
     contents = files.list_names(spark, path)
     if contents:
-        present = join_lookup(_scan(spark, path, rows.schema).select(key), rows.select(key), [key], "left_semi")
+        present = join_lookup(_scan_like(rows, path).select(key), rows.select(key), [key], "left_semi")
         rows = rows.join(present, key, "left_anti").select(*rows.columns)
     if buckets := _bucket_count(contents):
         _write_buckets(_by_bucket(rows, key, buckets), path, buckets, "append")
@@ -85,16 +85,17 @@ def upsert_layer(rows: DataFrame, path: str, key: Sequence[str], replaced: DataF
     if not touched:
         return
 
-    stored = _scan(spark, path, rows.schema)
+    stored = _scan_like(rows, path)
     if stored_buckets:
         stored = stored.filter(F.col(_bucket_column(buckets)).isin(touched))
-    kept = join_lookup(stored.select(*rows.columns), replaced, key, "left_anti")
-    if stored_buckets and not _is_fragmented(stored, path, buckets):
-        # Kept rows already lie in files by bucket, so only the new ones are shuffled.
+    few_changes = fits_broadcast(replaced)
+    kept = join_lookup(stored.drop(_bucket_column(buckets)), replaced, key, "left_anti", few_changes)
+    if few_changes and stored_buckets and not _is_fragmented(stored, path, buckets):
+        # The kept rows still come in files by bucket, so only the new ones are shuffled.
         merged = _with_bucket(kept, key[0], buckets).unionByName(_by_bucket(rows, key[0], buckets))
     else:
         merged = _by_bucket(kept.unionByName(rows), key[0], buckets)
-    with files.staging_folder(spark, f"{path}_updates") as staged:
+    with files.staging_folder(spark, _updates(path)) as staged:
         _write_buckets(merged, staged, buckets)
         update = {
             "staged": staged,
@@ -119,7 +120,7 @@ def _publish(spark: SparkSession, path: str, update: dict) -> None:
     column = _bucket_column(update["buckets"])
     staged = _scan(spark, update["staged"], StructType.fromJson(update["schema"]))
     filled = set(files.list_names(spark, update["staged"]))
-    if column not in staged.columns:
+    if not filled:
         staged = staged.withColumn(column, F.lit(0))
     writer = staged.write.mode("overwrite").option("partitionOverwriteMode", update["overwrite"])
     writer.partitionBy(column).parquet(path)
@@ -157,6 +158,15 @@ def _scan(spark: SparkSession, path: str, schema: StructType | str | None) -> Da
     return reader.parquet(path, pathGlobFilter="*.parquet")
 
 
+def _scan_like(rows: DataFrame, path: str) -> DataFrame:
+    """The table that ``rows`` are to join. Other columns would lose data, and another key type hashes differently."""
+    stored = _scan(rows.sparkSession, path, None)
+    columns = {column for column in stored.dtypes if not column[0].startswith(_BUCKET_PREFIX)}
+    if different := columns ^ set(rows.dtypes):
+        raise ValueError(f"the new rows and {path} differ in the columns {sorted(different)}")
+    return stored
+
+
 def _bucket(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), buckets).cast("int")
 
@@ -172,5 +182,9 @@ def _bucket_count(contents: Sequence[str]) -> int | None:
     return None
 
 
+def _updates(path: str) -> str:
+    return f"{path.rstrip('/')}_updates"
+
+
 def _journal(path: str) -> str:
-    return f"{path}_updates/pending.json"
+    return f"{_updates(path)}/pending.json"
