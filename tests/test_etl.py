@@ -95,6 +95,12 @@ def test_raw_files_may_lack_reorder_and_add_columns(spark, tmp_path):
     assert [kind for _, kind in read_raw_csv(spark, str(path)).dtypes] == ["int", "int", "double", "int", "string"]
 
 
+def test_both_spellings_of_nan_are_missing_values(spark, tmp_path):
+    path = tmp_path / "applications.csv"
+    path.write_text("sk_id_curr,amt_credit\n1,nan\n2,NaN\n")
+    assert rows(cleaning.nan_to_null(read_raw_csv(spark, str(path), APPLICATIONS))) == [(1, None), (2, None)]
+
+
 def test_an_unreadable_raw_value_fails_instead_of_becoming_null(spark, tmp_path):
     path = tmp_path / "applications.csv"
     path.write_text("sk_id_curr,amt_credit\n1,plenty\n")
