@@ -35,9 +35,8 @@ def write_awkward_tables(source: str, target: Path) -> None:
     for name, columns in TABLES.items():
         stored = pq.read_table(f"{source}/{name}.parquet")
         records = [row if isinstance(row, dict) else dict(zip(columns, row)) for row in additions.get(name, [])]
-        pq.write_table(
-            pa.concat_tables([pa.Table.from_pylist(records, stored.schema), stored]), target / f"{name}.parquet"
-        )
+        added = pa.Table.from_pylist(records, stored.schema)
+        pq.write_table(pa.concat_tables([added, stored]), target / f"{name}.parquet")
 
 
 def _applications() -> list[dict]:

@@ -83,9 +83,8 @@ def test_a_matrix_survives_csv_exactly(spark, root):
 
 def test_the_named_export_keeps_awkward_feature_names(spark, root):
     names = ["c_Other", "c_other", 'c_a, "b" `no. 1` ']
-    matrices.write_feature_csv(
-        local_table(spark, [(7, [1.0, None, 0.0])], "id int, features array<double>"), names, root
-    )
+    matrix = local_table(spark, [(7, [1.0, None, 0.0])], "id int, features array<double>")
+    matrices.write_feature_csv(matrix, names, root)
     (part,) = Path(root).glob("*.csv")
     assert list(csv.reader(part.read_text().splitlines())) == [names, ["1.0", "", "0.0"]]
 
@@ -111,10 +110,8 @@ def test_the_split_follows_the_seed_and_not_the_order(spark):
     people = applicants(spark, 4_500, 500)
 
     def test_ids(df, **options):
-        return [
-            key
-            for (key,) in rows(splitting.stratified_split(df, **options).filter("split_name = 'test'"), "sk_id_curr")
-        ]
+        _, test = splitting.train_and_test(splitting.stratified_split(df, **options))
+        return [key for key, _ in rows(test)]
 
     chosen = test_ids(people)
     assert chosen == test_ids(people.orderBy(F.desc("sk_id_curr")).repartition(5)) != test_ids(people, seed=7)

@@ -23,9 +23,8 @@ def assert_near_rank(estimate, values, quantile, error):
     ordered = sorted(values)
     first, last = bisect_left(ordered, estimate) + 1, bisect_right(ordered, estimate)
     assert first <= last, "the estimate is not an observed value"
-    assert first <= math.ceil((quantile + error) * len(ordered)) and last >= math.floor(
-        (quantile - error) * len(ordered)
-    )
+    assert first <= math.ceil((quantile + error) * len(ordered))
+    assert last >= math.floor((quantile - error) * len(ordered))
 
 
 def test_column_medians(spark, tables):

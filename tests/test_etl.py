@@ -25,13 +25,11 @@ def test_scores_are_flagged_and_then_filled_with_the_lower_median(spark):
 
     assert medians == cleaning.column_medians(raw, relative_error=0.01) == {"ext_source_1": 2.0, "ext_source_3": None}
     assert cleaning.applied_medians(clean) == cleaning.applied_medians(clean.filter("sk_id_curr < 4")) == medians
-    assert rows(clean, "sk_id_curr", "ext_source_1", "ext_source_1_missing")[3:] == [
-        (3, 4.0, 0), (4, 2.0, 1), (5, 2.0, 1)
-    ]
+    filled = rows(clean, "sk_id_curr", "ext_source_1", "ext_source_1_missing")
+    assert filled[3:] == [(3, 4.0, 0), (4, 2.0, 1), (5, 2.0, 1)]
     assert set(rows(clean, "ext_source_3", "ext_source_3_missing")) == {(None, 1)}
-    assert set(rows(clean, "occupation_type", "name_type_suite", "income_type")) == {
-        ("Desconocido", "Unaccompanied", None)
-    }
+    categories = rows(clean, "occupation_type", "name_type_suite", "income_type")
+    assert set(categories) == {("Desconocido", "Unaccompanied", None)}
     assert len(LOW_SIGNAL_COLUMNS) == 51 and len(clean.columns) == 48
 
 
@@ -103,6 +101,7 @@ def test_both_spellings_of_nan_are_missing_values(spark, tmp_path):
 
 def test_an_unreadable_raw_value_fails_instead_of_becoming_null(spark, tmp_path):
     path = tmp_path / "applications.csv"
+    # The unreadable amount is made up for the test.
     path.write_text("sk_id_curr,amt_credit\n1,plenty\n")
     with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
         read_raw_csv(spark, str(path), APPLICATIONS).collect()

@@ -51,9 +51,8 @@ def test_the_gate_passes_exactly_seven_tenths(spark):
 def test_sliced_auc_equals_counting_all_pairs(many_partitions, score_sets, scored):
     targets, sets = score_sets
     expected = {name: pairwise_auc(targets, scores) for name, scores in sets.items()}
-    assert dict(rows(metrics.classification_metrics(scored, ["name"]), "name", "auc")) == pytest.approx(
-        expected, abs=1e-12
-    )
+    found = dict(rows(metrics.classification_metrics(scored, ["name"]), "name", "auc"))
+    assert found == pytest.approx(expected, abs=1e-12)
 
 
 def test_approximate_auc_holds_its_bound_for_ties_and_crowding(many_partitions, score_sets, scored):
@@ -66,9 +65,8 @@ def test_approximate_auc_holds_its_bound_for_ties_and_crowding(many_partitions,
 
 def test_approximate_auc_of_the_candidates(spark, any_tables):
     exact = dict(rows(candidates.candidate_metrics(spark, any_tables), "candidate", "auc"))
-    assert dict(rows(candidates.approx_auc(spark, any_tables), "candidate", "approx_auc")) == pytest.approx(
-        exact, abs=0.005
-    )
+    estimated = dict(rows(candidates.approx_auc(spark, any_tables), "candidate", "approx_auc"))
+    assert estimated == pytest.approx(exact, abs=0.005)
 
 
 @pytest.mark.parametrize(
@@ -110,9 +108,8 @@ def test_calibration_needs_overlapping_classes(spark):
         "reversed": [(1, 0.1), (0, 0.9)],
         "touching": [(0, 0.1), (0, 0.5), (1, 0.5), (1, 0.9)],
     }
-    overlapping, *others = rows(
-        calibrate(local_table(spark, [(n, *p) for n in cases for p in cases[n]], SCORES), "name")
-    )
+    scored = local_table(spark, [(name, *pair) for name, pairs in cases.items() for pair in pairs], SCORES)
+    overlapping, *others = rows(calibrate(scored, "name"))
     assert_is_optimum(*np.array(cases["barely_overlapping"]).T, *overlapping[2:])
     assert [fit[2:] for fit in others] == [(None, None, None)] * 3
 

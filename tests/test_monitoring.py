@@ -70,9 +70,8 @@ def test_gold_passes_its_own_baseline(spark, awkward_tables):
     layout = FeatureLayout.from_names(feature_names(baseline), gold)
     traffic = gold.select(vector_to_payload(layout.vector()).alias("input_data"))
 
-    assert set(
-        rows(quality.constraint_checks(traffic, read_constraints(spark, lake.constraints), []), "failed")
-    ) == {(False,)}
+    checks = quality.constraint_checks(traffic, read_constraints(spark, lake.constraints), [])
+    assert set(rows(checks, "failed")) == {(False,)}
     assert max(rows(drift.drift_report(traffic, baseline), "z_score")) < (1e-9,)
     exported = spark.read.csv(lake.baseline_features, header=True, escape='"')
     assert (exported.count(), len(exported.columns)) == (gold.count(), layout.width)

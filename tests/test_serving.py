@@ -19,9 +19,10 @@ from riskframe.runtime import shared_folder
 from riskframe.sources import models
 from riskframe.sources.captures import read_captures
 from riskframe.sources.lake import Lake
+from riskframe.sources.matrices import read_matrix_csv
 from riskframe.sources.registry import Registry
 from riskframe.sources.tables import read_table
-from tests.support import evaluate, rows, sql_rows
+from tests.support import assert_same_rows, evaluate, rows, sql_rows
 
 THREE_WAYS = (Node(0, 1.0, 1, 2, 3), Node(leaf=-1.0), Node(leaf=2.0), Node(leaf=0.5))
 
@@ -41,8 +42,12 @@ def walk(ensemble, vector):
     return margin
 
 
-def json_lines(folder, pattern="*.json"):
-    return [json.loads(line) for part in Path(folder).rglob(pattern) for line in part.read_text().splitlines()]
+def newest_workspace(spark, purpose):
+    return str(max(Path(shared_folder(spark)).glob(f"{purpose}-*"), key=lambda folder: folder.stat().st_mtime))
+
+
+def json_lines(folder):
+    return [json.loads(line) for part in Path(folder).rglob("*.json") for line in part.read_text().splitlines()]
 
 
 def test_a_value_on_the_threshold_goes_right_and_a_missing_one_its_own_way(spark):
@@ -70,14 +75,22 @@ def test_batch_scoring_of_a_model_and_its_variants_equals_walking_the_trees(spar
 
 def test_both_payloads_parse_back_to_the_line(spark, awkward_tables):
     payloads = rows(holdout.build_scoring_payloads(spark, awkward_tables))
-    for (*key, as_csv, as_json), (*line, tokens, vector) in zip(
-        payloads, sql_rows(SOUND_LINES, awkward_tables), strict=True
-    ):
+    lines = sql_rows(SOUND_LINES, awkward_tables)
+    for (*key, as_csv, as_json), (*line, tokens, vector) in zip(payloads, lines, strict=True):
         assert key == line
         assert as_csv.split(",") == ["nan" if value is None else token.strip() for token, value in zip(tokens, vector)]
         assert json.loads(as_json, parse_constant={"NaN": None}.__getitem__) == {"features": vector}
 
 
+def test_the_stressed_matrix_keeps_labels_and_all_other_values(spark, awkward_tables):
+    holdout.stress_features(spark, awkward_tables)
+    expected = [
+        (target, [5 * value if position in (2, 3) and value else value for position, value in enumerate(vector)])
+        for _, target, _, vector in sql_rows(SOUND_LINES, awkward_tables)
+    ]
+    assert_same_rows(rows(read_matrix_csv(spark, newest_workspace(spark, "stressed-matrix"), 190)), expected)
+
+
 def test_responses_and_rejections_are_written_apart(spark, awkward_tables, root):
     requests = read_table(spark, awkward_tables, "scoring_requests")
     answers = rows(serving.serve_api(requests, models.stored_model(spark, awkward_tables), root))
@@ -112,8 +125,7 @@ def test_the_sample_is_fair_nested_and_written_unchanged(spark, small_tables):
         rows(captures.sample_captures(readable, p).filter("is_kept"), "line") for p in (20, 50, 100)
     )
     assert set(fifth) < set(half) and len(everything) == len(decisions)
-    newest = max(Path(shared_folder(spark)).glob("sample-*"), key=lambda folder: folder.stat().st_mtime)
-    assert rows(read_captures(spark, str(newest)), "line") == fifth
+    assert rows(read_captures(spark, newest_workspace(spark, "sample")), "line") == fifth
 
 
 def test_reports_have_the_nested_layout(spark, tiny_tables, root):

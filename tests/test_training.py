@@ -34,19 +34,15 @@ FEW_TREES = Boosting(rounds=3)
 
 
 def test_the_production_settings_are_the_defaults():
-    settings = Boosting()
-    assert (settings.max_depth, settings.learning_rate, settings.rounds, settings.positive_weight) == (
-        5, 0.05, 200, 11.39
-    )
+    assert Boosting() == Boosting(max_depth=5, learning_rate=0.05, rounds=200, positive_weight=11.39)
 
 
 def test_fresh_reloaded_and_exported_models_agree(spark, awkward_tables, tiny_tables, root):
     fresh = fit_model(materialize(unfilled_gold(*raw_tables(spark, tiny_tables))), Boosting(rounds=5, min_leaf_rows=2))
     models.save_model(spark, fresh, root)
     reloaded = models.load_model(spark, root)
-    exported = StoredModel(
-        1, "new", models.export_ensemble(spark, reloaded, root), reloaded.medians, reloaded.layout.names
-    )
+    ensemble = models.export_ensemble(spark, reloaded, root)
+    exported = StoredModel(1, "new", ensemble, reloaded.medians, reloaded.layout.names)
 
     raw, credits = raw_tables(spark, awkward_tables)
     expected = rows(fresh.score_raw(raw, credits), "sk_id_curr", PROBABILITY)
@@ -129,9 +125,8 @@ def test_a_model_below_the_gate_is_not_registered(spark, small_tables):
 
 def test_a_model_above_the_gate_gets_the_next_version(spark, large_tables):
     summary = training.train_evaluate_register(spark, large_tables, experiments.STUDY).first()
-    assert (summary.train_rows, summary.test_rows, summary.approval_status, summary.model_version) == (
-        24_000, 6_000, PENDING, 5
-    )
+    assert (summary.train_rows, summary.test_rows) == (24_000, 6_000)
+    assert (summary.approval_status, summary.model_version) == (PENDING, 5)
     assert summary.auc >= 0.70
 
 
@@ -146,20 +141,18 @@ def test_one_drifted_file_trains_one_model(spark, awkward_tables, monkeypatch):
     first = monitoring.retrain_on_drift(lines, baseline, CHECK_TIME, lake.root, FEW_TREES)
 
     monkeypatch.setattr(training_job, "train_classifier", lambda *_: pytest.fail("trained a second time"))
-    assert monitoring.retrain_on_drift(
-        lines, baseline, CHECK_TIME + timedelta(seconds=1), lake.root, FEW_TREES
-    ) == first
+    later = CHECK_TIME + timedelta(seconds=1)
+    assert monitoring.retrain_on_drift(lines, baseline, later, lake.root, FEW_TREES) == first
     (run,) = Path(lake.training_runs).iterdir()
-    assert [
-        json.loads(verdict.read_text())["run_id"] for verdict in Path(lake.verdicts).glob("*.json")
-    ] == [run.name] * 2
+    verdicts = [json.loads(written.read_text()) for written in Path(lake.verdicts).glob("*.json")]
+    assert [verdict["run_id"] for verdict in verdicts] == [run.name] * 2
 
 
 def test_the_closed_loop_serves_the_model_it_trained(spark, large_tables, root):
     lake = land_raw_files(*raw_tables(spark, large_tables), root)
     requests, lines = (read_table(spark, large_tables, name) for name in ("scoring_requests", "capture_lines"))
     names = feature_names(stored_baseline(spark, large_tables))
-    stages = run_lifecycle(root, "first", requests, lines, names, CHECK_TIME, lambda _: True, experiments.STUDY)
+    stages = run_lifecycle(root, "first", requests, names, lambda _: True, lines, CHECK_TIME, experiments.STUDY)
     assert rows(stages, "step_no", "stage", "outcome", "model_version") == [
         (1, "gold", "written", None),
         (2, "training", "registered", 1),
