@@ -4,22 +4,29 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
-from riskframe.operators.frames import categorical_columns, for_sketching
+from riskframe.functions.columns import quoted, total
 from riskframe.runtime import cluster_width
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 _FIELD_BYTES = 16
-_HOT_SHARE = 0.001
+_SAMPLED_SHARE = 0.01
+_HOT_ROWS = 2_000
+_MOST_HOT_KEYS = 1_000
+
+
+def measure_table(table: DataFrame) -> tuple[int, int]:
+    """The rows of a table and about its bytes in memory. Its columns hold single values or arrays of numbers."""
+    row_bytes = sum(map(_field_bytes, table.schema), F.lit(0).cast("long"))
+    return tuple(table.agg(F.count("*"), total(row_bytes)).first())
 
 
 def fits_broadcast(table: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> bool:
     """Measure a flat table, and say whether it is small enough to send to every executor."""
-    text = (F.coalesce(F.octet_length(name), F.lit(0)) for name in categorical_columns(table))
-    size = table.agg(F.sum(sum(text, F.lit(_FIELD_BYTES * len(table.columns))))).first()[0]
-    return (size or 0) <= limit_bytes
+    return measure_table(table)[1] <= limit_bytes
 
 
 def join_lookup(
@@ -39,9 +46,12 @@ def join_lookup(
     if small:
         return rows.join(F.broadcast(lookup), matches, how).drop(*theirs)
 
-    # At most 1 / _HOT_SHARE hashes come back. The input partition serves as the salt: unlike a hash
-    # of the row it separates identical copies, and unlike a random number it survives a task retry.
-    hot = for_sketching(rows.select(F.xxhash64(*on).alias("key"))).freqItems(["key"], _HOT_SHARE).first()[0]
+    hot = _hot_key_hashes(rows, on)
+    if not hot:
+        return rows.join(lookup, matches, how).drop(*theirs)
+
+    # The input partition serves as the salt: unlike a hash of the row it separates identical copies,
+    # and unlike a random number it survives a task retry.
     salts = cluster_width(rows.sparkSession)
     row_salt = F.when(F.xxhash64(*on).isin(hot), F.spark_partition_id() % salts).otherwise(0)
     last_salt = F.when(F.xxhash64(*theirs).isin(hot), salts - 1).otherwise(0)
@@ -51,3 +61,19 @@ def join_lookup(
         .join(salted, matches & (F.col("_salt") == F.col("_lookup_salt")), how)
         .drop("_salt", "_lookup_salt", *theirs)
     )
+
+
+def _hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
+    """The hashes of the most frequent keys. A sample finds them, since they steer only the plan and not its result."""
+    sampled = rows.select(F.xxhash64(*on).alias("key")).sample(_SAMPLED_SHARE, seed=0)
+    frequent = sampled.groupBy("key").count().filter(F.col("count") >= _HOT_ROWS * _SAMPLED_SHARE)
+    return [row.key for row in frequent.orderBy(F.desc("count"), "key").take(_MOST_HOT_KEYS)]
+
+
+def _field_bytes(field: StructField) -> Column:
+    value = F.col(quoted(field.name))
+    if isinstance(field.dataType, StringType | BinaryType):
+        return F.greatest(F.octet_length(value), F.lit(0)) + _FIELD_BYTES
+    if isinstance(field.dataType, ArrayType):
+        return F.greatest(F.size(value), F.lit(0)) * 8 + _FIELD_BYTES
+    return F.lit(_FIELD_BYTES)
