@@ -54,7 +54,7 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 
 
 def build_graph(
-    vectors: DataFrame, degree: int = 24, rounds: int = 6, shard_rows: int = 16_384, most_results: int = 100
+    vectors: DataFrame, degree: int = 24, rounds: int = 5, shard_rows: int = 16_384, most_results: int = 100
 ) -> NeighbourGraph:
     """Index all ``usable_vectors`` with ``degree`` neighbours each, in at most ``rounds`` rounds of joins.
 
@@ -90,7 +90,7 @@ def build_graph(
     return NeighbourGraph(store(linked).table, shards, dimension, most_results)
 
 
-def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: int = 96) -> DataFrame:
+def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: int = 160) -> DataFrame:
     """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``.
 
     ``queries`` are ``usable_vectors`` too; others get no rows, nor does anyone from an empty graph.
