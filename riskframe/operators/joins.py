@@ -6,27 +6,27 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
 
 from riskframe.functions.columns import quoted, total
-from riskframe.runtime import cluster_width
+from riskframe.runtime import cluster_width, materialize
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 _FIELD_BYTES = 16
 _SAMPLED_SHARE = 0.01
 _HOT_ROWS = 2_000
 _MOST_HOT_KEYS = 1_000
+_LISTED_KEYS = 200
 
 
-def measure_table(table: DataFrame) -> tuple[int, int]:
-    """The rows of a table and about its bytes in memory. Its columns hold single values or arrays of numbers."""
-    row_bytes = sum(map(_field_bytes, table.schema), F.lit(0).cast("long"))
-    return tuple(table.agg(F.count("*"), total(row_bytes)).first())
+def table_bytes(table: DataFrame) -> Column:
+    """Aggregate: about the bytes of a table in memory. Arrays and structs are taken to hold numbers."""
+    return total(F.expr(" + ".join(["0L", *map(_field_bytes, table.schema)])))
 
 
 def fits_broadcast(table: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> bool:
     """Measure a flat table, and say whether it is small enough to send to every executor."""
-    return measure_table(table)[1] <= limit_bytes
+    return table.agg(table_bytes(table)).first()[0] <= limit_bytes
 
 
 def join_lookup(
@@ -63,6 +63,34 @@ def join_lookup(
     )
 
 
+def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``table`` whose key is in the one column of ``keys``, which holds numbers or texts.
+
+    A few keys are pushed into the scan one by one, and more of them as their range, so a table that
+    is sorted by the key is read only in part.
+    """
+    (name,) = keys.columns
+    key = F.col(name)
+    listed = [value for (value,) in keys.take(_LISTED_KEYS + 1)]
+    if len(listed) <= _LISTED_KEYS:
+        return table.filter(key.isin(list(set(listed) - {None})) | key.isNull() & (None in listed))
+    within = key.between(*keys.agg(F.min(key), F.max(key)).first())
+    return join_lookup(table.filter(within | key.isNull()), keys, [name], "left_semi")
+
+
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per key, where rows with equal keys are copies.
+
+    The repeated keys are found on the key column alone, and only their rows are shuffled. If they are
+    too many to broadcast, shuffling all rows once is cheaper.
+    """
+    repeated = materialize(rows.groupBy(key).count().filter(F.col("count") > 1).select(key))
+    if not fits_broadcast(repeated):
+        return rows.distinct()
+    single, copied = (join_lookup(rows, repeated, [key], how, small=True) for how in ("left_anti", "left_semi"))
+    return single.unionByName(copied.distinct())
+
+
 def _hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
     """The hashes of the most frequent keys. A sample finds them, since they steer only the plan and not its result."""
     sampled = rows.select(F.xxhash64(*on).alias("key")).sample(_SAMPLED_SHARE, seed=0)
@@ -70,10 +98,9 @@ def _hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
     return [row.key for row in frequent.orderBy(F.desc("count"), "key").take(_MOST_HOT_KEYS)]
 
 
-def _field_bytes(field: StructField) -> Column:
-    value = F.col(quoted(field.name))
+def _field_bytes(field: StructField) -> str:
     if isinstance(field.dataType, StringType | BinaryType):
-        return F.greatest(F.octet_length(value), F.lit(0)) + _FIELD_BYTES
+        return f"{_FIELD_BYTES} + greatest(octet_length({quoted(field.name)}), 0)"
     if isinstance(field.dataType, ArrayType):
-        return F.greatest(F.size(value), F.lit(0)) * 8 + _FIELD_BYTES
-    return F.lit(_FIELD_BYTES)
+        return f"{_FIELD_BYTES} + 8L * greatest(size({quoted(field.name)}), 0)"
+    return str(_FIELD_BYTES * (len(field.dataType) if isinstance(field.dataType, StructType) else 1))
