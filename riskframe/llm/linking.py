@@ -5,6 +5,9 @@ which settles a group of near copies in linear time. Later sweeps take only the
 several components. They compare members from outside the largest component with the rest, ever more of
 them at a time, and then retire those. So every pair of a bucket ends up connected or compared. The
 comparisons run in tiles of bounded bytes, and a tile reports only links that join two components.
+
+Texts that share a template without being similar can crowd a bucket that no link ever settles. Buckets that
+outlast two sweeps therefore lose the members that have too many shingles of their own to be linked.
 """
 
 from abc import ABC, abstractmethod
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 from riskframe.llm.components import connected_components, find_roots
 from riskframe.llm.ragged import Ragged, distinct
 from riskframe.llm.steps import Stored, store
-from riskframe.llm.tasks import bounded_slices, run_offsets, whole_groups
+from riskframe.llm.tasks import bounded_slices, map_texts, run_offsets, whole_groups
 
 FINGERPRINT = ("tag", "check")
 BLOCK_BYTES = 2 * 1024 * 1024
@@ -46,6 +49,11 @@ class Jaccard(ABC):
     def registers(self, shingles: Ragged) -> np.ndarray:
         """Each text's signature, with 0 for an empty bin."""
 
+    def shingle_sets(self, texts: pa.Array) -> pa.ListArray:
+        """The distinct shingles of each text."""
+        shingles = self.shingles(texts)
+        return pa.array([distinct(shingles.row(row)).view(np.int64) for row in range(len(texts))], pa.list_(pa.int64()))
+
     def chance_matches(self, size: int, other_sizes: np.ndarray, filled: np.ndarray) -> np.ndarray | float:
         """In how many of the ``filled`` bins unrelated sets of these sizes are expected to agree."""
         return 0.0
@@ -92,12 +100,16 @@ def similar_texts(texts: DataFrame, buckets: DataFrame, measure: Jaccard) -> Sto
 
     members = nodes.lookup(buckets.table, ["tag"]).select("bucket", "node", "weight", F.col("node").alias("root"))
     roots = members.select("node", "root").limit(0)
-    reach = 0
-    while (leaders := store(_leaders(members))).rows:
+    node_texts, leaders, reach = numbered.select("node", "text"), store(_leaders(members)), 0
+    while leaders.rows:
         seats, members = _seat(members, leaders, reach)
-        merged = connected_components(_links_in_tiles(seats, numbered.select("node", "text"), measure))
+        merged = connected_components(_links_in_tiles(seats, node_texts, measure))
         roots = find_roots(roots, merged, "root").unionByName(merged.table)
         members = find_roots(members, merged, "root")
+        leaders = store(_leaders(members))
+        if reach and leaders.rows:
+            members = _linkable(leaders.lookup(members, ["bucket"], "left_semi"), node_texts, measure)
+            leaders = store(_leaders(members))
         reach = max(reach * _SWEEP_GROWTH, 1)
 
     linked = roots.select(F.explode(F.array("node", "root")).alias("node"), F.col("root").alias("component"))
@@ -131,6 +143,28 @@ def _leaders(members: DataFrame) -> DataFrame:
     )
 
 
+def _linkable(members: DataFrame, texts: Stored, measure: Jaccard) -> DataFrame:
+    """The members that an exact bound leaves a chance of a link within their bucket.
+
+    A shingle that only one of the members has is in no intersection, but it is in the union. So a text
+    shares at most its other shingles, and any partner adds at least the bucket's fewest private ones.
+    """
+    members = store(members).table
+    sets = map_texts(members.sparkSession, measure.shingle_sets, "array<long>")
+    shingled = texts.lookup(members.select("node").distinct(), ["node"]).select("node", sets("text").alias("shingles"))
+    owners = (
+        shingled.select("node", F.size("shingles").alias("size"), F.explode_outer("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("owners"), F.min("node").alias("node"), F.min("size").cast("long").alias("size"))
+    )
+    private = store(owners.filter("owners = 1").groupBy("node", "size").agg(F.count("*").alias("private")))
+    counted = private.lookup(members, ["node"], "left").fillna({"private": 0})
+    fewest = store(counted.groupBy("bucket").agg(F.min("private").alias("fewest")))
+    size = F.col("size")
+    possible = size.isNull() | (100 * (size - F.col("private")) >= measure.percent * (size + F.col("fewest")))
+    return store(fewest.lookup(counted, ["bucket"]).filter(possible).select(*members.columns)).table
+
+
 def _seat(members: DataFrame, leaders: Stored, reach: int) -> tuple[DataFrame, DataFrame]:
     """The members of every tile of one sweep, and the bucket members that remain after it.
 
