@@ -1,7 +1,7 @@
 """Locality-sensitive banding: which texts agree in a whole band of their signatures.
 
 A text has dozens of bands, and nearly all of them match nothing. They therefore travel as 12 bytes
-each, in one array per target shard, and only the members of shared buckets ever become rows.
+each, in one block per target shard, and only the members of shared buckets ever become rows.
 """
 
 from collections.abc import Callable, Iterator
@@ -11,12 +11,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from riskframe.llm.ragged import Ragged, hash_together
+from riskframe.llm.ragged import Ragged, binary_array, distinct, hash_together, string_bytes
 from riskframe.llm.tasks import run_offsets, ship_package
 from riskframe.runtime import cluster_width
 
 _SHARD_BANDS = 1_000_000
 _KEY_BITS = np.uint64(32)
+_CROWD = 8
+_ROWS_IN_CACHE = 400
 
 Signatures = Callable[[pa.RecordBatch], np.ndarray]
 
@@ -49,14 +51,14 @@ def shared_buckets(rows: DataFrame, count: int, signatures: Signatures, bands: i
     """``bucket`` and ``tag`` for every band value that two or more different tags have.
 
     ``rows`` has ``count`` rows with a ``tag``, equal for copies, and whatever ``signatures`` reads.
-    A bucket that is already shared within one batch sends a single member to its shard and stays
-    together elsewhere, so that no shard receives a hot bucket.
+    A bucket that is crowded within one batch sends only a few members to its shard and stays together
+    elsewhere, so that no shard receives a hot bucket. Small buckets with the same members become one.
     """
     ship_package(rows.sparkSession)
     shards = max(count * bands // _SHARD_BANDS + 1, cluster_width(rows.sparkSession))
     scatter = partial(_scatter, signatures=signatures, bands=bands, band_width=band_width, shards=shards)
     return (
-        rows.mapInArrow(scatter, "route long, shard long, keys array<int>, tags array<long>")
+        rows.mapInArrow(scatter, "route long, shard long, keys binary, tags binary")
         .repartition(shards, "route")
         .groupBy("route")
         .applyInArrow(_shared_members, "bucket long, tag long")
@@ -69,17 +71,23 @@ def _scatter(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         tags, firsts = np.unique(batch["tag"].to_numpy(), return_index=True)
-        by_bin = densify(signatures(batch.take(firsts))).T
-        hashes = hash_together(*by_bin[: bands * band_width].reshape(band_width, bands, len(tags)))
+        registers = signatures(batch.take(firsts))
+        parts = np.split(registers, range(_ROWS_IN_CACHE, len(registers), _ROWS_IN_CACHE))
+        hashes = np.hstack([hash_together(*_by_band(densify(part), bands, band_width)) for part in parts])
         hashes += hash_together(np.arange(bands, dtype=np.uint64))[:, None]
         buckets = (hashes % (np.uint64(shards) << _KEY_BITS)).ravel()
 
         order = np.argsort(buckets)
         buckets, members = buckets[order], np.tile(tags, bands)[order]
-        offsets = run_offsets(buckets)
-        yield _by_shard(buckets[offsets[:-1]], np.minimum.reduceat(members, offsets[:-1]))
-        shared = np.repeat(np.diff(offsets) > 1, np.diff(offsets))
-        yield _by_shard(buckets[shared], members[shared], route=int(np.bitwise_xor.reduce(tags)))
+        sizes = np.diff(run_offsets(buckets))
+        crowded = np.flatnonzero(np.repeat(sizes > _CROWD, sizes))
+        surplus = crowded[_CROWD:][buckets[crowded[_CROWD:]] == buckets[crowded[:-_CROWD]]]
+        yield _by_shard(np.delete(buckets, surplus), np.delete(members, surplus))
+        yield _by_shard(buckets[crowded], members[crowded], route=int(np.bitwise_xor.reduce(tags)))
+
+
+def _by_band(signatures: np.ndarray, bands: int, band_width: int) -> np.ndarray:
+    return signatures.T[: bands * band_width].reshape(band_width, bands, -1)
 
 
 def _by_shard(buckets: np.ndarray, tags: np.ndarray, route: int | None = None) -> pa.RecordBatch:
@@ -91,19 +99,26 @@ def _by_shard(buckets: np.ndarray, tags: np.ndarray, route: int | None = None) -
         {
             "route": shards if route is None else np.full(len(shards), route),
             "shard": shards,
-            "keys": Ragged(buckets.astype(np.int32), offsets).to_lists(),
-            "tags": Ragged(tags, offsets).to_lists(),
+            "keys": binary_array(Ragged(buckets.astype(np.uint32), offsets)),
+            "tags": binary_array(Ragged(tags, offsets)),
         }
     )
 
 
 def _shared_members(group: pa.Table) -> pa.Table:
-    keys, tags = (Ragged.of_lists(group[name].combine_chunks()) for name in ("keys", "tags"))
-    buckets = np.repeat(group["shard"].to_numpy() << int(_KEY_BITS), keys.lengths) | keys.values.view(np.uint32)
+    keys, tags = (string_bytes(group[name].combine_chunks()) for name in ("keys", "tags"))
+    buckets = np.repeat(group["shard"].to_numpy() << int(_KEY_BITS), keys.lengths // 4) | keys.values.view(np.uint32)
     order = np.argsort(buckets)
-    buckets, tags = buckets[order], tags.values[order]
-    bucket_numbers = np.cumsum(np.diff(buckets, prepend=buckets[0]) != 0)
-    shared = np.zeros(len(buckets), bool)
-    shared[bucket_numbers[1:][(buckets[1:] == buckets[:-1]) & (tags[1:] != tags[:-1])]] = True
-    kept = shared[bucket_numbers]
-    return pa.table({"bucket": buckets[kept], "tag": tags[kept]})
+    sizes = np.diff(run_offsets(buckets[order]))
+    order = order[np.repeat(sizes > 1, sizes)]
+    buckets, tags = buckets[order], tags.values.view(np.int64)[order]
+
+    tags = tags[np.lexsort((tags, buckets))]
+    once = distinct(np.concatenate([run_offsets(buckets), run_offsets(tags)]))[:-1]
+    buckets, tags = buckets[once], tags[once]
+    offsets = run_offsets(buckets)
+    sizes = np.diff(offsets)
+    # With fewer members than a crowd sends here, a bucket is complete, and can be named after them.
+    by_members = np.add.reduceat(hash_together(tags.view(np.uint64)), offsets[:-1]).view(np.int64)
+    names = np.where(sizes < _CROWD, by_members, buckets[offsets[:-1]])
+    return pa.table({"bucket": np.repeat(names, sizes), "tag": tags}).filter(np.repeat(sizes > 1, sizes))

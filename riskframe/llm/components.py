@@ -1,29 +1,38 @@
 """Distributed union-find over a table of links."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.steps import Stored, store
+from riskframe.llm.tasks import gathered, ship_package
 from riskframe.runtime import shared_folder
 from riskframe.sources.files import staging_folder
 
+LINKS_PER_TASK = 1_000_000
+
 
 def connected_components(links: DataFrame) -> Stored:
     """``node`` and ``root``, the smallest node that it reaches, for every linked node that is not that root.
 
     ``links`` has two columns of node numbers, in either order; repeats, loops and nulls are ignored.
-    Each pass hangs every node under its smallest neighbour, compresses the paths, and contracts the
-    trees. Two passes at least halve the nodes. No step gathers the neighbours of one node.
+    In each pass, every task first unites its own share of the links. Across tasks, every node is then hung
+    under its smallest neighbour, the paths are compressed, and the trees are contracted. Two passes at
+    least halve the nodes. No step gathers the neighbours of one node.
     """
     spark = links.sparkSession
+    ship_package(spark)
     with staging_folder(spark, shared_folder(spark)) as scratch:
         keep = partial(store, folder=scratch)
         edges = keep(_downhill(links.toDF("node", "root")))
         roots = edges.table.limit(0)
         while edges.rows:
+            shares = edges.table.coalesce(edges.rows // LINKS_PER_TASK + 1)
+            edges = keep(shares.mapInArrow(partial(_unite, links=LINKS_PER_TASK), "node long, root long"))
             forest = _compress_paths(keep(edges.table.groupBy("node").agg(F.min("root").alias("root"))), keep)
             roots = find_roots(roots, forest, "root").unionByName(forest.table)
             if forest.rows == edges.rows:
@@ -43,6 +52,21 @@ def _downhill(edges: DataFrame) -> DataFrame:
     return edges.filter(F.col("node") != F.col("root")).select(*ends).distinct()
 
 
+def _unite(batches: Iterator[pa.RecordBatch], links: int) -> Iterator[pa.RecordBatch]:
+    """Replace about ``links`` links at a time by one from each node to the smallest that these connect it with."""
+    for batch in gathered(batches, links):
+        nodes, ends = np.unique([batch["node"].to_numpy(), batch["root"].to_numpy()], return_inverse=True)
+        parents, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+        while ends.size:
+            np.minimum.at(parents, ends.max(axis=0), ends.min(axis=0))
+            while (parents[parents] != parents).any():
+                parents = parents[parents]
+            ends = parents[ends]
+            ends = ends[:, ends[0] != ends[1]]
+        roots = nodes[parents]
+        yield pa.record_batch({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
+
+
 def _compress_paths(forest: Stored, keep: Callable[[DataFrame], Stored]) -> Stored:
     """Jump to the grandparent, which halves every path, until no parent has a parent."""
     while not forest.lookup(forest.table.select(F.col("root").alias("node")), ["node"], "left_semi").isEmpty():

@@ -14,7 +14,8 @@ from riskframe.llm.steps import DOCUMENT_KEY, store, unwrap, wrap_documents
 from riskframe.llm.tasks import text_slices, valid_text
 from riskframe.operators.frames import evaluate_once
 
-_SLICE_BYTES = 128 * 1024
+_SLICE_BYTES = 64 * 1024
+_FEW_PARTNERS = 3
 
 
 @dataclass(frozen=True)
@@ -38,6 +39,10 @@ class LineMinHash(Jaccard):
         marks = np.maximum(~shingles.values.astype(np.uint16), 1)
         return bin_maxima(shingles, marks, self.bands * self.band_width)
 
+    def worth_verifying(self, registers: np.ndarray, sizes: np.ndarray, row: int, others: np.ndarray) -> np.ndarray:
+        """Verifying a few lines is faster than estimating their similarity first."""
+        return others if len(others) <= _FEW_PARTNERS else super().worth_verifying(registers, sizes, row, others)
+
     def signatures(self, batch: pa.RecordBatch) -> np.ndarray:
         """The registers of a batch's ``text``, computed on slices that fit the processor's cache."""
         texts = batch["text"]
@@ -46,7 +51,7 @@ class LineMinHash(Jaccard):
 
 def has_content(text: Column) -> Column:
     """Whether a text holds anything but ASCII white space."""
-    return F.btrim(text, F.lit(" \t\n\v\f\r")) != ""
+    return F.ltrim(text, F.lit(" \t\n\v\f\r")) != ""
 
 
 def duplicate_lines(docs: DataFrame, measure: LineMinHash = LineMinHash()) -> DataFrame:
@@ -56,8 +61,8 @@ def duplicate_lines(docs: DataFrame, measure: LineMinHash = LineMinHash()) -> Da
     smallest (doc_id, line_no) stays; a null id comes first. Blank lines take no part.
     """
     lines = (
-        wrap_documents(docs)
-        .select(*DOCUMENT_KEY, F.posexplode(F.split("row.text", "\n")).alias("line_no", "text"))
+        evaluate_once(docs.select("doc_id", "text"), text_hash=F.xxhash64("text"))
+        .select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
         .filter(has_content(F.col("text")))
     )
     places = store(lines.select(*DOCUMENT_KEY, "line_no", *fingerprint("text")))

@@ -4,11 +4,11 @@ import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import quoted
-from riskframe.operators.joins import join_lookup, measure_table
+from riskframe.operators.joins import join_lookup, table_bytes
 from riskframe.runtime import materialize
 
 DOCUMENT_KEY = ("doc_id", "text_hash")
@@ -41,6 +41,8 @@ def store(df: DataFrame, folder: str | None = None) -> Stored:
     a checkpoint inherits the plan's size estimate, whose digits double with every self-join.
     """
     spark = df.sparkSession
+    measured = Observation()
+    df = df.observe(measured, F.count("*").alias("rows"), table_bytes(df).alias("size"))
     before = spark.conf.get(_RELEASE_SHUFFLE_FILES)
     spark.conf.set(_RELEASE_SHUFFLE_FILES, "true")
     try:
@@ -52,7 +54,7 @@ def store(df: DataFrame, folder: str | None = None) -> Stored:
             table = spark.read.schema(df.schema).parquet(path)
     finally:
         spark.conf.set(_RELEASE_SHUFFLE_FILES, before)
-    rows, size = measure_table(table)
+    rows, size = measured.get["rows"], measured.get["size"]
     return Stored(table.coalesce(size // _LEAST_TASK_BYTES + 2), rows, size)
 
 

@@ -75,6 +75,18 @@ def run_offsets(keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
+def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches until they have at least ``rows`` rows."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Re-cut batches that are sorted by ``key`` so that no group spans two of them. Groups must be bounded."""
     held = []
