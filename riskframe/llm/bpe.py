@@ -180,6 +180,23 @@ class BytePairCodec:
 
         return F.arrow_udf(decode_slices, "string")(ids)
 
+    def round_trip(self, text: Column | str, packed: bool = False) -> Column:
+        """A struct of a text's ``token_ids``, ``n_tokens`` and ``decoded_text``, from one Python worker and not two.
+
+        ``packed`` ids are the bytes of little-endian unsigned 32-bit integers, as training loaders read them.
+        """
+        definition = self._definition
+
+        def there_and_back(texts: pa.Array) -> pa.StructArray:
+            lists = _encoder(definition.value)(texts)
+            ids = Ragged.of_lists(lists)
+            stored = binary_array(Ragged(ids.values.astype("<u4"), ids.offsets)) if packed else lists
+            fields = [stored, ids.lengths, _decoder(definition.value)(lists)]
+            return pa.StructArray.from_arrays(fields, ["token_ids", "n_tokens", "decoded_text"])
+
+        fields = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long, decoded_text string"
+        return map_texts(self._spark, there_and_back, fields, _SLICE_BYTES)(text)
+
 
 def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Every row with the ``token_ids`` of its ``text`` and their number, ``n_tokens``. A null text counts as empty."""
@@ -192,6 +209,11 @@ def decode_documents(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
     return with_fields(encoded, F.struct(codec.decode("token_ids").alias("text")))
 
 
+def round_trip_documents(docs: DataFrame, codec: BytePairCodec, packed: bool = False) -> DataFrame:
+    """``encode_documents`` with the ``decoded_text`` of the ids, for checking them before they are trained on."""
+    return with_fields(docs, codec.round_trip("text", packed))
+
+
 def _trie(words: Iterable[str]) -> dict[str, list]:
     """A path-compressed trie. A node maps a character to an edge: [first word through it, depth at its end, node]."""
     root: dict[str, list] = {}
