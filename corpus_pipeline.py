@@ -6,7 +6,7 @@ Every stage takes a session, the documents and the data folder. All but the last
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm.bpe import BytePairCodec, encode_documents
+from riskframe.llm.bpe import BytePairCodec, round_trip_documents
 from riskframe.llm.decontamination import drop_contaminated
 from riskframe.llm.line_dedup import drop_duplicate_lines
 from riskframe.llm.near_duplicates import drop_near_duplicates
@@ -38,9 +38,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and ``round_trip``: whether the ids decode to the text. Null counts as empty."""
-    codec = BytePairCodec(spark, TRAINING_TOKENIZER)
-    round_trip = codec.decode("token_ids") == F.coalesce("text", F.lit(""))
-    return encode_documents(docs, codec).withColumn("round_trip", round_trip)
+    encoded = round_trip_documents(docs, BytePairCodec(spark, TRAINING_TOKENIZER))
+    return encoded.withColumn("round_trip", F.col("decoded_text") == F.coalesce("text", F.lit(""))).drop("decoded_text")
 
 
 STAGES = [
