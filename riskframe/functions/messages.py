@@ -14,12 +14,20 @@ def json_object(text: Column, schema: str) -> Column:
     """``text`` as a struct of type ``schema``; null unless it is exactly one complete JSON object.
 
     ``from_json`` alone returns a struct of nulls for cut-off text and ignores whatever follows the
-    first value. As the first of two list elements, the text has to end where the object does.
+    first value. So the text is parsed as the first of two list elements. The second holds the text's
+    hash, which a text that closes the list itself cannot supply.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
-    parsed = F.from_json(wrapped, f"array<{schema}>", {"allowSingleQuotes": "false"})
-    # The lambda binds the list to a variable, so that it is parsed once although it is used twice.
-    return F.transform(F.array(parsed), lambda pair: F.when(F.size(pair) == 2, pair[0]))[0]
+    digest = F.xxhash64(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"_end":'), digest.cast("string"), F.lit("}]"))
+    element = schema.replace("struct<", "struct<_end: string, ", 1)
+    parsed = F.from_json(wrapped, f"array<{element}>", {"allowSingleQuotes": "false"})
+
+    def whole_object(pair: Column) -> Column:
+        closed = (F.size(pair) == 2) & (F.get(pair, 1)["_end"] == digest.cast("string"))
+        return F.when(closed, pair[0].dropFields("_end"))
+
+    # The function binds the list to a variable, so that it is parsed once although it is used thrice.
+    return F.transform(F.array(parsed), whole_object)[0]
 
 
 def extract_json(text: Column, member: str, data_type: str) -> Column:
@@ -37,9 +45,10 @@ def request_vector(body: Column) -> Column:
         extract_json(body, "features", "array<double>"),
         lambda value: F.when(F.abs(value) < math.inf, value).when(~F.isnan(value), BAD),
     )
-    # Read as text, a bare NaN comes back with quotes around it.
+    # Read as text, a bare NaN comes back with quotes around it, so quotes inside strings are masked first.
+    unescaped = F.regexp_replace(body, r'\\(?:[\\"]|u0022)', "?")
     as_tokens = F.transform(
-        extract_json(body, "features", "array<string>"),
+        extract_json(unescaped, "features", "array<string>"),
         lambda token: F.when(token.isNull(), BAD).when(token != '"NaN"', token_number(token, BAD)),
     )
     return F.coalesce(as_numbers, as_tokens)
