@@ -9,6 +9,8 @@ from pyspark.sql.types import BooleanType, NumericType, StringType
 
 from riskframe.runtime import cluster_width
 
+SKETCH_TASK_BYTES = 2**30
+
 
 def numeric_columns(df: DataFrame, exclude: Collection[str] = ()) -> list[str]:
     """The names of the numeric and boolean columns, in table order."""
@@ -46,13 +48,15 @@ def head_rows(df: DataFrame, n: int, order_by: str) -> DataFrame:
     return head.select(F.posexplode("rows").alias("row_no", "row")).select("row_no", "row.*")
 
 
-def for_sketching(df: DataFrame) -> DataFrame:
-    """``df`` in no more tasks than the cluster is wide, without a shuffle.
+def for_sketching(df: DataFrame, task_bytes: int = SKETCH_TASK_BYTES) -> DataFrame:
+    """``df`` in fewer tasks that read up to ``task_bytes`` each, without a shuffle.
 
-    Every task sends a whole sketch per group to that group's one reducer. With a task per input
-    split, the reducer's work would grow with the data.
+    Every task sends a whole sketch per group to that group's one reducer, so tasks should be large.
+    Their size is still bounded, so that a lost one repeats little, and no core is left idle.
     """
-    return df.coalesce(cluster_width(df.sparkSession))
+    sources = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    source_bytes = sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
+    return df.coalesce(min(max(cluster_width(df.sparkSession), source_bytes // task_bytes + 1), 2**31 - 1))
 
 
 def evaluate_once(df: DataFrame, **expensive: Column) -> DataFrame:
