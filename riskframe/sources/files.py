@@ -2,12 +2,15 @@
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_RENAMES_AT_ONCE = 32
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -40,11 +43,16 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file a name that is not taken yet."""
-    system, location = _resolve(spark, source)
-    if not system.rename(location, _resolve(spark, target)[1]):
-        raise OSError(f"could not rename {source} to {target}")
+def rename_all(spark: SparkSession, folder: str, new_names: Mapping[str, str]) -> None:
+    """Give files of a folder names that are not taken yet, many at a time: an object store copies each one."""
+
+    def rename(name: str) -> None:
+        system, location = _resolve(spark, f"{folder}/{name}")
+        if not system.rename(location, _resolve(spark, f"{folder}/{new_names[name]}")[1]):
+            raise OSError(f"could not rename {folder}/{name} to {new_names[name]}")
+
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, new_names))
 
 
 def write_document(spark: SparkSession, path: str, document: Any) -> None:
