@@ -9,17 +9,36 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.jobs import deliveries, etl, evaluation, monitoring, serving
+from riskframe.jobs import deliveries, etl, evaluation, monitoring, retraining, serving, vocabulary
 from riskframe.jobs.training import TrainingRun
 from riskframe.operators.scoring import StoredModel
 from riskframe.operators.training import Boosting
-from riskframe.policy import BOOSTING_ROUNDS, CAPTURE_SUFFIX
+from riskframe.policy import BOOSTING_ROUNDS, CAPTURE_SUFFIX, TRAINING_PARTS
 from riskframe.runtime import build_session, collect_small
+from riskframe.schemas import TABLES
 from riskframe.sources import files
 from riskframe.sources.baseline import feature_names, read_baseline, read_constraints
 from riskframe.sources.lake import Lake
+from riskframe.sources.layers import compact_layer, has_layer
 from riskframe.sources.raw import number_lines, read_lines
 from riskframe.sources.registry import Registry
+from riskframe.streaming.archive import start_capture_archive
+from riskframe.streaming.common import line_stream, table_stream
+from riskframe.streaming.layers import start_applications_to_gold, start_history_rollup
+from riskframe.streaming.monitoring import start_file_verdicts, start_hourly_drift
+from riskframe.streaming.routes import start_pairing
+from riskframe.streaming.scoring import start_scoring
+
+# The table whose rows each stream takes; None for the lines of capture files.
+_STREAM_INPUTS = {
+    "scoring": "scoring_requests",
+    "pairing": "ab_calls",
+    "history": "bureau_credits",
+    "applications": "applications",
+    "hourly-drift": None,
+    "file-verdicts": None,
+    "archive": None,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -40,16 +59,24 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--root", required=True, help="the storage root")
         return options
 
+    def add_boosting(options: argparse.ArgumentParser) -> None:
+        options.add_argument("--trees", type=int, default=BOOSTING_ROUNDS, dest="rounds")
+        options.add_argument("--parts", type=int, default=TRAINING_PARTS, help="the tasks that share the rows of a fit")
+
     job("bronze-to-silver", etl.bronze_to_silver, "clean the raw applications and roll up the raw credit history")
     job("silver-to-gold", etl.silver_to_gold, "join the Silver tables into Gold")
     both = job("raw-to-gold", etl.raw_to_gold, "run both of the above")
     both.add_argument("--run-id", required=True, help="repeat it to resume a stopped run")
-    merge = job("merge-feed", _merge_feed, "carry bureau deliveries into the history, Silver and Gold")
+    merge = job("merge-feed", _merge_feed, "carry bureau deliveries into the history, Silver, Gold and the scores")
     merge.add_argument("--feed", required=True, help="a folder of delivered CSV files")
 
+    job("compact", _compact, "fold the updates of all keyed tables into whole copies, which are faster to read")
+    rare = job("group-rare", vocabulary.group_rare_categories, "encode all but the frequent categories as Other")
+    rare.add_argument("columns", nargs="+", help="text columns of Gold")
+
     train = job("train", _train, "train on Gold, evaluate, and register the model if it passes")
     train.add_argument("--run-id", required=True, help="names the model; repeat it to resume a stopped run")
-    train.add_argument("--trees", type=int, default=BOOSTING_ROUNDS)
+    add_boosting(train)
     outside = job("register-stored", _register_stored, "evaluate models trained elsewhere; register those that pass")
     outside.add_argument("--trees", required=True, help="a Parquet table of their trees")
     outside.add_argument("--matrix", required=True, help="headerless CSV files of test rows, label first")
@@ -57,7 +84,7 @@ def _parser() -> argparse.ArgumentParser:
     decide.add_argument("--version", type=int, required=True)
     decide.add_argument("decision", choices=["approve", "reject"])
 
-    job("baseline", monitoring.generate_baseline, "profile Gold for monitoring; this also fixes the order of requests")
+    job("baseline", monitoring.generate_baseline, "profile Gold for monitoring; the first run fixes the request format")
     serve = job("serve", _serve, "answer requests of both routes with the approved model")
     serve.add_argument("--requests", required=True, help="a Parquet table of requests")
     serve.add_argument("--run-id", help="names the captures; repeating it replaces them instead of logging them twice")
@@ -67,9 +94,18 @@ def _parser() -> argparse.ArgumentParser:
     check = job("check-drift", _check_drift, "judge the newest capture file")
     check.add_argument("--as-of", type=_instant, default=datetime.now(UTC), help="an ISO time, by default in UTC")
     check.add_argument("--retrain", action="store_true", help="run the training flow if there is drift")
+    add_boosting(check)
+    settle = job("settle-requests", _settle_requests, "retrain for the fresh requests of the file-verdicts stream")
+    settle.add_argument("--as-of", type=_instant, default=datetime.now(UTC), help="an ISO time, by default in UTC")
+    add_boosting(settle)
     monitor = job("monitor-constraints", _monitor_constraints, "write a violation report for each hour of captures")
     monitor.add_argument("--hours", type=float, help="how far to look back; by default over the whole log")
 
+    stream = job("stream", _stream, "work off the files that have arrived for a streaming job")
+    stream.add_argument("name", choices=_STREAM_INPUTS)
+    stream.add_argument("--source", help="the folder in which files arrive; for captures, by default the root's log")
+    stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+
     query = commands.add_parser("query", help="run one of the queries in riskframe.plans")
     query.set_defaults(command=_query)
     query.add_argument("query", type=_find_query, help="module and function, such as drift.drift_episodes")
@@ -79,16 +115,24 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _merge_feed(spark: SparkSession, root: str, feed: str) -> dict:
-    if not deliveries.has_credits(spark, root):
+    if not has_layer(spark, Lake(root).credits):
         deliveries.store_credits(etl.read_bronze(spark, root)[1], root)
     lines = number_lines(read_lines(spark, feed, ".csv")).withColumnRenamed("modified_at", "delivered_at")
     accepted, quarantined = deliveries.ingest_feed(lines, root)
-    refreshed = deliveries.refresh_history(accepted, root)
-    return {"accepted": accepted.count(), "quarantined": quarantined.count(), "applicants": refreshed.count()}
+    with deliveries.merging(accepted, root) as merge:
+        merge.refresh_layers()
+        if has_layer(spark, Lake(root).scores):
+            merge.rescore(etl.read_bronze(spark, root)[0], _portfolio_model(spark, root))
+    return {"accepted": accepted.count(), "quarantined": quarantined.count(), "applicants": merge.touched.count()}
+
 
+def _compact(spark: SparkSession, root: str) -> None:
+    for path in Lake(root).updated_tables:
+        compact_layer(spark, path)
 
-def _train(spark: SparkSession, root: str, run_id: str, trees: int) -> dict:
-    return asdict(TrainingRun(spark, root, run_id).run(Boosting(rounds=trees)))
+
+def _train(spark: SparkSession, root: str, run_id: str, **boosting: int) -> dict:
+    return asdict(TrainingRun(spark, root, run_id).run(Boosting(**boosting)))
 
 
 def _register_stored(spark: SparkSession, root: str, trees: str, matrix: str) -> dict:
@@ -108,20 +152,45 @@ def _serve(spark: SparkSession, root: str, requests: str, run_id: str | None, ca
 
 
 def _score_portfolio(spark: SparkSession, root: str) -> None:
-    model = Registry(spark, Lake(root).registry).load()
-    if model.features is None:
-        model = _in_baseline_order(spark, root, model)
-    serving.score_portfolio(*etl.read_bronze(spark, root), model, root)
+    serving.score_portfolio(*etl.read_bronze(spark, root), _portfolio_model(spark, root), root)
 
 
-def _check_drift(spark: SparkSession, root: str, as_of: datetime, retrain: bool) -> dict:
+def _check_drift(spark: SparkSession, root: str, as_of: datetime, retrain: bool, **boosting: int) -> dict:
     inputs = _capture_lines(spark, root), read_baseline(spark, Lake(root).statistics), as_of, root
     if not retrain:
         return monitoring.check_drift(*inputs).to_document()
-    verdict, run = monitoring.retrain_on_drift(*inputs)
+    verdict, run = monitoring.retrain_on_drift(*inputs, Boosting(**boosting))
     return verdict.to_document() | ({"run_id": verdict.run_id, **asdict(run)} if run else {})
 
 
+def _settle_requests(spark: SparkSession, root: str, as_of: datetime, **boosting: int) -> dict:
+    outcomes = retraining.settle_requests(spark, root, as_of, Boosting(**boosting))
+    return dict(collect_small(outcomes.groupBy("outcome").count(), "outcomes"))
+
+
+def _stream(spark: SparkSession, root: str, name: str, source: str | None, every: str | None) -> None:
+    lake, table = Lake(root), _STREAM_INPUTS[name]
+    if table is None:
+        files.make_folder(spark, lake.captures)
+        rows = line_stream(spark, source or lake.captures, CAPTURE_SUFFIX)
+    elif source:
+        rows = table_stream(spark, source, TABLES[table])
+    else:
+        raise SystemExit(f"the {name} stream needs --source, a folder of Parquet files of {table}")
+
+    approved = Registry(spark, lake.registry).load
+    starts = {
+        "scoring": lambda: start_scoring(rows, _in_baseline_order(spark, root, approved()), root, every=every),
+        "pairing": lambda: start_pairing(rows, rows, root, every=every),
+        "history": lambda: start_history_rollup(rows, root, every),
+        "applications": lambda: start_applications_to_gold(rows, approved().required_fills(), root, every),
+        "hourly-drift": lambda: start_hourly_drift(rows, read_baseline(spark, lake.statistics), root, every=every),
+        "file-verdicts": lambda: start_file_verdicts(rows, read_baseline(spark, lake.statistics), root, every),
+        "archive": lambda: start_capture_archive(rows, root, every),
+    }
+    starts[name]().awaitTermination()
+
+
 def _monitor_constraints(spark: SparkSession, root: str, hours: float | None) -> dict:
     since = None if hours is None else datetime.now(UTC) - timedelta(hours=hours)
     constraints = read_constraints(spark, Lake(root).constraints)
@@ -137,6 +206,11 @@ def _query(spark: SparkSession, query: Callable, data_dir: str, output: str | No
         result.show()
 
 
+def _portfolio_model(spark: SparkSession, root: str) -> StoredModel:
+    model = Registry(spark, Lake(root).registry).load()
+    return _in_baseline_order(spark, root, model) if model.features is None else model
+
+
 def _in_baseline_order(spark: SparkSession, root: str, model: StoredModel) -> StoredModel:
     return model.reading(feature_names(read_baseline(spark, Lake(root).statistics)))
 

@@ -24,6 +24,11 @@ def utc_midnight(date: Column) -> Column:
     return F.timestamp_seconds(F.unix_date(date).cast("bigint") * DAY_SECONDS)
 
 
+def next_midnight(instant: Column) -> Column:
+    """The first midnight at or after ``instant``."""
+    return utc_midnight(F.date_add(utc_date(shifted(instant, -timedelta(microseconds=1))), 1))
+
+
 def shifted(instant: Column, by: timedelta) -> Column:
     """``instant`` moved by a fixed duration."""
     return F.timestamp_micros(F.unix_micros(instant) + by // timedelta(microseconds=1))

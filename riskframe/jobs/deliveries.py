@@ -1,18 +1,69 @@
-"""Later bureau deliveries: take them in, merge them into the credit history, and carry them on to Gold."""
+"""Later bureau deliveries: take them in, merge them into the credit history, and carry them on to Gold and scores."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators import feed
 from riskframe.operators.cleaning import nan_to_null
-from riskframe.operators.history import HISTORY_FEATURES, build_gold, rollup_history
-from riskframe.operators.joins import join_lookup
-from riskframe.policy import APPLICANT, CREDIT
+from riskframe.operators.history import HISTORY_FEATURES, build_gold, mergeable_history, plain_measures
+from riskframe.operators.joins import rows_with_keys
+from riskframe.operators.scoring import StoredModel, compare_scores, score_applications
+from riskframe.policy import APPLICANT, CREDIT, PROBABILITY
 from riskframe.runtime import materialize, run_together
-from riskframe.schemas import BUREAU_CREDITS, ddl
-from riskframe.sources import files
 from riskframe.sources.lake import Lake
-from riskframe.sources.layers import finish_upsert, read_layer, upsert_layer, write_layer
+from riskframe.sources.layers import read_layer, upsert_layer, write_layer
+
+
+@dataclass
+class Merge:
+    """Corrections on their way into the stored ``credits``, and the rows that they have ``replaced``."""
+
+    lake: Lake
+    credits: DataFrame
+    corrections: DataFrame
+    replaced: DataFrame
+
+    @cached_property
+    def touched(self) -> DataFrame:
+        """The applicants who gain, lose or keep a corrected credit."""
+        return materialize(self.corrections.select(APPLICANT).union(self.replaced.select(APPLICANT)).distinct())
+
+    @cached_property
+    def their_credits(self) -> DataFrame:
+        """The whole history of the touched applicants after the merge."""
+        return feed.apply_corrections(rows_with_keys(self.credits, self.touched), self.corrections)
+
+    def refresh_layers(self) -> None:
+        """Recompute the touched applicants' rows of Silver and Gold."""
+        spark, lake, touched = self.credits.sparkSession, self.lake, self.touched
+        measures = materialize(mergeable_history(self.their_credits))
+
+        def refresh_gold() -> None:
+            their_rows = rows_with_keys(read_layer(spark, lake.gold), touched).drop(*HISTORY_FEATURES)
+            upsert_layer(build_gold(their_rows, plain_measures(measures)), lake.gold, [APPLICANT])
+
+        run_together(spark, lambda: upsert_layer(measures, lake.silver_history, [APPLICANT], touched), refresh_gold)
+
+    def rescore(self, raw: DataFrame, model: StoredModel) -> None:
+        """Update the touched applicants' stored scores, and record the changes of risk level.
+
+        The changes come first and carry a ``merge_id`` that follows from the delivered lines, so a
+        repeated run neither loses one nor reports it twice.
+        """
+        spark, lake = raw.sparkSession, self.lake
+        scored = score_applications(rows_with_keys(raw, self.touched), self.their_credits, model)
+        after = materialize(scored.select(APPLICANT, PROBABILITY, "risk_level"))
+        before = rows_with_keys(read_layer(spark, lake.scores), self.touched)
+        (merge_id,) = self.corrections.agg(F.bit_xor(F.xxhash64(feed.DELIVERY))).first()
+        changes = compare_scores(before, after).filter(F.col("level_change") != "none")
+        changes = changes.withColumn("merge_id", F.lit(merge_id).cast("bigint"))
+        upsert_layer(changes, lake.level_changes, [APPLICANT, "merge_id"])
+        upsert_layer(after, lake.scores, [APPLICANT])
 
 
 def ingest_feed(lines: DataFrame, root: str) -> list[DataFrame]:
@@ -29,54 +80,49 @@ def ingest_feed(lines: DataFrame, root: str) -> list[DataFrame]:
 
 def store_credits(credits: DataFrame, root: str) -> DataFrame:
     """Start the history table that deliveries are merged into. Its rows have the ``origin`` ``kept``."""
-    return write_layer(nan_to_null(credits).withColumn("origin", F.lit("kept")), Lake(root).credits, bucket_by=CREDIT)
+    undelivered = {"origin": F.lit("kept"), feed.DELIVERY: F.lit(None).cast(feed.DELIVERY_TYPE)}
+    return write_layer(nan_to_null(credits).withColumns(undelivered), Lake(root).credits, sort_by=CREDIT)
 
 
-def has_credits(spark: SparkSession, root: str) -> bool:
-    """Whether ``store_credits`` has run to its end under this root."""
-    return files.exists(spark, f"{Lake(root).credits}/_SUCCESS")
+def read_credits(spark: SparkSession, root: str) -> DataFrame:
+    """The history table."""
+    return read_layer(spark, Lake(root).credits)
 
 
-def read_credits(spark: SparkSession, root: str) -> DataFrame:
-    """The history table, after completing a merge that was stopped while it was being copied in."""
-    path = Lake(root).credits
-    finish_upsert(spark, path)
-    return read_layer(spark, path, ddl(BUREAU_CREDITS | {"origin": "string"}))
+@contextmanager
+def merging(accepted: DataFrame, root: str) -> Iterator[Merge]:
+    """Merge accepted rows into the history once the block has updated whatever follows from them.
+
+    A row counts only if it was delivered after the stored version of its credit, so files may be merged
+    in any order and any number of times. The history changes last. Until then it still tells who owned
+    a corrected credit, so a run that stops earlier can be repeated without losing track of them.
+    """
+    lake = Lake(root)
+    credits = read_layer(accepted.sparkSession, lake.credits, bookkeeping=True)
+    latest = materialize(feed.latest_corrections(accepted))
+    stored = feed.replaced_credits(credits, latest).select(CREDIT, APPLICANT, "origin", feed.DELIVERY)
+    stored = materialize(stored.distinct())
+    corrections = materialize(feed.newer_corrections(latest, stored))
+    yield Merge(lake, credits, corrections, stored.join(corrections, CREDIT, "left_semi"))
+    upsert_layer(corrections, lake.credits, [CREDIT])
 
 
 def merge_feed(accepted: DataFrame, root: str) -> DataFrame:
-    """Correct known credits and insert new ones from accepted rows, and return the history. Safe to repeat."""
-    corrections, _ = _corrections(accepted, read_credits(accepted.sparkSession, root))
-    upsert_layer(corrections, Lake(root).credits, [CREDIT])
+    """Correct known credits and insert new ones from accepted rows, and return the history."""
+    with merging(accepted, root):
+        pass
     return read_credits(accepted.sparkSession, root)
 
 
 def refresh_history(accepted: DataFrame, root: str) -> DataFrame:
-    """Merge accepted rows, and recompute Silver and Gold for the applicants they touch. Returns those applicants.
-
-    The history table changes last. Until then it still tells who owned a corrected credit, so a
-    run that stops earlier can be repeated without losing track of them.
-    """
-    spark, lake = accepted.sparkSession, Lake(root)
-    credits = read_credits(spark, root)
-    corrections, replaced = _corrections(accepted, credits)
-    touched = materialize(corrections.select(APPLICANT).union(replaced.select(APPLICANT)).distinct())
-
-    their_credits = join_lookup(credits, touched, [APPLICANT], "left_semi")
-    measures = materialize(rollup_history(feed.apply_corrections(their_credits, corrections)))
-
-    def refresh_gold() -> None:
-        finish_upsert(spark, lake.gold)
-        their_rows = join_lookup(read_layer(spark, lake.gold), touched, [APPLICANT], "left_semi")
-        upsert_layer(materialize(build_gold(their_rows.drop(*HISTORY_FEATURES), measures)), lake.gold, [APPLICANT])
-
-    run_together(spark, lambda: upsert_layer(measures, lake.silver_history, [APPLICANT], touched), refresh_gold)
-    upsert_layer(corrections, lake.credits, [CREDIT])
-    return touched
+    """Merge accepted rows, and recompute Silver and Gold for the applicants they touch. Returns those applicants."""
+    with merging(accepted, root) as merge:
+        merge.refresh_layers()
+    return merge.touched
 
 
-def _corrections(accepted: DataFrame, credits: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The winning delivered rows, and the ids and origins of the stored rows that they replace."""
-    latest = materialize(feed.latest_corrections(accepted))
-    replaced = materialize(feed.replaced_credits(credits, latest).select(CREDIT, APPLICANT, "origin").distinct())
-    return materialize(feed.with_origin(latest, replaced)), replaced
+def refresh_scores(accepted: DataFrame, raw: DataFrame, model: StoredModel, root: str) -> DataFrame:
+    """Merge accepted rows, and score the applications of the applicants they touch again. Returns those applicants."""
+    with merging(accepted, root) as merge:
+        merge.rescore(raw, model)
+    return merge.touched

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import deviation
-from riskframe.operators.encoding import FeatureLayout, category_counts
+from riskframe.operators.encoding import FeatureLayout, category_counts, max_features
 from riskframe.operators.profiling import numeric_summary
 from riskframe.runtime import collect_small, local_table, localize
 
@@ -38,7 +38,8 @@ def monitored_features(baseline: DataFrame) -> DataFrame:
 
 def positions_of(features: DataFrame) -> list[int]:
     """The positions of some baseline features. This also proves that they are few enough to broadcast."""
-    return sorted(row.feature_pos for row in collect_small(features.select("feature_pos"), "baseline features"))
+    listed = collect_small(features.select("feature_pos"), "baseline features", max_features(features.sparkSession))
+    return sorted(row.feature_pos for row in listed)
 
 
 def baseline_statistics(gold: DataFrame, layout: FeatureLayout) -> DataFrame:
@@ -63,7 +64,8 @@ def baseline_statistics(gold: DataFrame, layout: FeatureLayout) -> DataFrame:
     )
     numeric = features.filter(~is_indicator).join(numbers, "column_name")
 
-    counts = category_counts(gold, sorted({f.column for f in layout.features if f.category is not None}))
+    texts = sorted({feature.column for feature in layout.features if feature.category is not None})
+    counts = category_counts(gold.withColumns({column: layout.category(column) for column in texts}), texts)
     ones = F.try_divide(F.coalesce("application_count", F.lit(0)), F.lit(rows))
     indicators = (
         features.filter(is_indicator)
@@ -91,7 +93,7 @@ def baseline_statistics(gold: DataFrame, layout: FeatureLayout) -> DataFrame:
         "min_value",
         "max_value",
     )
-    return localize(statistics, "baseline features")
+    return localize(statistics, "baseline features", layout.width)
 
 
 def baseline_constraints(statistics: DataFrame) -> DataFrame:
@@ -107,7 +109,7 @@ def baseline_constraints(statistics: DataFrame) -> DataFrame:
 
 def compare_categories(clean: DataFrame, indicators: DataFrame, columns: list[str]) -> DataFrame:
     """Today's categories against the stored ``indicators``: ``matched``, ``unused`` or ``no_indicator``."""
-    stored = collect_small(indicators, "baseline features")
+    stored = collect_small(indicators, "baseline features", max_features(clean.sparkSession))
     layout = FeatureLayout.from_names([row.feature for row in stored], clean.select(*columns))
     known = local_table(
         clean.sparkSession,

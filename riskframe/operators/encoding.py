@@ -5,13 +5,13 @@ text column. Categories compare exactly and sort by code point.
 """
 
 import math
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from fractions import Fraction
 from itertools import groupby
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import column_array, constant, quoted, text_array
@@ -24,7 +24,11 @@ from riskframe.runtime import TooLargeError, collect_small
 
 FEATURES = "features"
 NOT_FEATURES = (APPLICANT, LABEL)
-MAX_CATEGORIES = 10_000
+MAX_FEATURES_SETTING = "spark.riskframe.maxFeatures"
+_MAX_FEATURES = 1_000_000
+_CATEGORIES_IN_PLAN = 10_000
+
+KeptCategories = Mapping[str, Sequence[str]]
 
 
 class Feature(NamedTuple):
@@ -40,20 +44,29 @@ class Feature(NamedTuple):
 
 @dataclass(frozen=True)
 class FeatureLayout:
-    """The ordered features of a model. It is fitted once and saved, so that every later job encodes alike."""
+    """The ordered features of a model. It is fitted once and saved, so that every later job encodes alike.
+
+    In a column that has ``kept_categories``, every other value, rare or unseen, counts as ``Other``.
+    """
 
     features: tuple[Feature, ...]
+    kept_categories: KeptCategories = field(default_factory=dict)
 
     @classmethod
-    def fit(cls, gold: DataFrame, max_categories: int = MAX_CATEGORIES) -> Self:
-        """The layout of all columns but key and label. Raises ``TooLargeError`` if vectors would get too wide."""
-        counts = category_counts(gold, categorical_columns(gold, NOT_FEATURES))
-        return cls.from_vocabulary(counts, gold, max_categories)
+    def fit(
+        cls, gold: DataFrame, max_categories: int | None = None, kept_categories: KeptCategories | None = None
+    ) -> Self:
+        """The layout of all columns but key and label. By default no categories are merged."""
+        kept_categories = kept_categories or {}
+        grouped = gold.withColumns({column: _grouped(column, kept) for column, kept in kept_categories.items()})
+        counts = category_counts(grouped, categorical_columns(gold, NOT_FEATURES))
+        return replace(cls.from_vocabulary(counts, gold, max_categories), kept_categories=kept_categories)
 
     @classmethod
-    def from_vocabulary(cls, vocabulary: DataFrame, gold: DataFrame, max_categories: int = MAX_CATEGORIES) -> Self:
+    def from_vocabulary(cls, vocabulary: DataFrame, gold: DataFrame, max_categories: int | None = None) -> Self:
         """The layout for the columns of ``gold`` and the categories of a saved ``category_vocabulary``."""
-        seen = collect_small(vocabulary, "categories; collapse the rare ones", max_categories)
+        limit = max_categories or max_features(gold.sparkSession)
+        seen = collect_small(vocabulary, f"categories; raise {MAX_FEATURES_SETTING} or group the rare ones", limit)
         features = [Feature(name) for name in numeric_columns(gold, NOT_FEATURES)]
         for column in categorical_columns(gold, NOT_FEATURES):
             categories = sorted(row.category for row in seen if row.column_name == column)
@@ -77,13 +90,15 @@ class FeatureLayout:
         return cls(tuple(map(resolve, names)))
 
     @classmethod
-    def from_document(cls, entries: Sequence[dict]) -> Self:
-        """The inverse of ``to_document``."""
-        return cls(tuple(Feature(entry["column"], entry["category"]) for entry in entries))
+    def from_document(cls, document: Mapping) -> Self:
+        """The inverse of ``to_document``. Other entries of the document are ignored."""
+        features = tuple(Feature(entry["column"], entry["category"]) for entry in document["features"])
+        return cls(features, document.get("kept_categories", {}))
 
-    def to_document(self) -> list[dict]:
+    def to_document(self) -> dict:
         """The layout in a form that can be saved as JSON."""
-        return [{"name": feature.name, **feature._asdict()} for feature in self.features]
+        features = [{"name": feature.name, **feature._asdict()} for feature in self.features]
+        return {"features": features, "kept_categories": dict(self.kept_categories)}
 
     @property
     def names(self) -> list[str]:
@@ -95,15 +110,25 @@ class FeatureLayout:
 
     def without(self, columns: Collection[str]) -> "FeatureLayout":
         """The layout of the features that come from other columns than these."""
-        return FeatureLayout(tuple(feature for feature in self.features if feature.column not in columns))
+        return replace(self, features=tuple(feature for feature in self.features if feature.column not in columns))
+
+    def category(self, column: str) -> Column:
+        """The category under which a text column's value is encoded."""
+        kept = self.kept_categories.get(column)
+        return F.col(quoted(column)) if kept is None else _grouped(column, kept)
 
     def vector(self) -> Column:
         """A row's features as an array of doubles. Numeric nulls stay; null and unseen categories give zeros."""
         runs = groupby(self.features, lambda feature: feature.category is None)
-        blocks = [_numbers(list(run)) if is_numeric else _indicators(list(run)) for is_numeric, run in runs]
+        blocks = [_numbers(list(run)) if numeric else _indicators(list(run), self.category) for numeric, run in runs]
         return F.concat(*blocks) if blocks else _numbers([])
 
 
+def max_features(spark: SparkSession) -> int:
+    """The memory guard on lists with an entry per feature, which are held on one machine. A session can raise it."""
+    return int(spark.conf.get(MAX_FEATURES_SETTING, str(_MAX_FEATURES)))
+
+
 def category_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row of ``column_no``, ``column_name`` and ``category`` per row and text column."""
     numbered = df.select(*keep, F.posexplode(column_array(columns, "string")).alias("column_no", "category"))
@@ -147,7 +172,7 @@ def one_hot(gold: DataFrame, layout: FeatureLayout, keep: Sequence[str] = NOT_FE
     return name_features(feature_matrix(gold, layout, keep), layout.names)
 
 
-def feature_entries(gold: DataFrame, max_categories: int = MAX_CATEGORIES) -> DataFrame:
+def feature_entries(gold: DataFrame, max_categories: int = _CATEGORIES_IN_PLAN) -> DataFrame:
     """The matrix in sparse form: a row per application and feature whose value is null or not 0.
 
     A vocabulary of ordinary size travels with the plan. A larger one stays a table and is joined.
@@ -159,16 +184,17 @@ def feature_entries(gold: DataFrame, max_categories: int = MAX_CATEGORIES) -> Da
         return _vector_entries(gold, numeric).unionByName(_joined_indicator_entries(gold, numeric.width))
 
 
-def collapse_rare(df: DataFrame, column: str, into: str, min_share: float = RARE_SHARE) -> DataFrame:
-    """Add ``into``, a copy of ``column`` with ``Other`` for values below ``min_share`` of the rows, and ``was_rare``.
-
-    At most ``1 / min_share`` values are frequent, so they can be listed whatever the number of rare ones.
-    """
+def frequent_categories(df: DataFrame, column: str, min_share: float = RARE_SHARE) -> list[str]:
+    """The sorted values that hold at least ``min_share`` of the rows: at most ``1 / min_share`` of them."""
     enough = math.ceil(Fraction(str(min_share)) * df.count())
     frequent = df.select(column).dropna().groupBy(column).count().filter(F.col("count") >= enough)
-    values = [row[column] for row in collect_small(frequent, "frequent values", math.ceil(1 / min_share))]
-    rare = F.col(column).isNotNull() & ~F.col(column).isin(values)
-    return df.withColumns({into: F.when(rare, RARE_CATEGORY).otherwise(F.col(column)), "was_rare": rare})
+    return sorted(row[column] for row in collect_small(frequent, "frequent values", math.ceil(1 / min_share)))
+
+
+def collapse_rare(df: DataFrame, column: str, into: str, min_share: float = RARE_SHARE) -> DataFrame:
+    """Add ``into``, a copy of ``column`` with ``Other`` for all but its ``frequent_categories``, and ``was_rare``."""
+    kept = frequent_categories(df, column, min_share)
+    return df.withColumns({into: _grouped(column, kept), "was_rare": _is_rare(column, kept)})
 
 
 def stress_vector(
@@ -185,11 +211,19 @@ def stress_vector(
     return F.concat(*pieces, F.slice(vector, copied + 1, len(names) - copied))
 
 
+def _is_rare(column: str, kept: Sequence[str]) -> Column:
+    return F.col(column).isNotNull() & ~F.col(column).isin(list(kept))
+
+
+def _grouped(column: str, kept: Sequence[str]) -> Column:
+    return F.when(_is_rare(column, kept), RARE_CATEGORY).otherwise(F.col(column))
+
+
 def _numbers(features: Sequence[Feature]) -> Column:
     return column_array([feature.column for feature in features], "double")
 
 
-def _indicators(features: Sequence[Feature]) -> Column:
+def _indicators(features: Sequence[Feature], category_of: Callable[[str], Column]) -> Column:
     """Each column's block is a window into zeros with a single one, placed so that the one falls on its category.
 
     One loop over the columns keeps the generated code small. Written out per feature, it would
@@ -204,7 +238,8 @@ def _indicators(features: Sequence[Feature]) -> Column:
         place = F.coalesce(F.array_position(categories, value).cast("int"), F.lit(0))
         return F.slice(ruler, widest + 1 - place, F.size(categories))
 
-    return F.flatten(F.zip_with(column_array(columns, "string"), constant(vocabularies, "array<array<string>>"), block))
+    values = F.array(*map(category_of, columns))
+    return F.flatten(F.zip_with(values, constant(vocabularies, "array<array<string>>"), block))
 
 
 def _vector_entries(gold: DataFrame, layout: FeatureLayout) -> DataFrame:

@@ -5,7 +5,7 @@ instead applied to whole Arrow batches with NumPy: one vector comparison per nod
 """
 
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import zip_longest
 from typing import NamedTuple
@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
@@ -89,6 +89,39 @@ def probability(vector: Column, ensemble: Ensemble) -> Column:
     return sigmoid(margins(vector, [ensemble])[0])
 
 
+def leaf_counts(vectors: DataFrame, ensemble: Ensemble) -> DataFrame:
+    """How many ``rows`` of a one-column table of vectors end in each ``node`` of each ``tree_no``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((len(ensemble.trees), max(map(len, ensemble.trees))), np.int64)
+        for batch in batches:
+            columns = _by_feature(batch[0])
+            for tree_counts, tree in zip(counts, ensemble.trees):
+                tree_counts += np.bincount(_leaves(tree, columns), minlength=len(tree_counts))
+        tree_no, node = np.nonzero(counts)
+        yield pa.record_batch({"tree_no": tree_no, "node": node, "rows": counts[tree_no, node]})
+
+    by_task = vectors.mapInArrow(count, "tree_no long, node long, rows long")
+    return by_task.groupBy("tree_no", "node").agg(F.sum("rows").alias("rows"))
+
+
+def sum_by_leaf(vector: Column, ensemble: Ensemble, tables: Sequence[tuple[list[int], np.ndarray]]) -> Column:
+    """Per feature, the sum over the trees of a figure of the leaf that the vector reaches.
+
+    Each tree's table lists some feature positions, and holds a row of figures for them per node.
+    """
+
+    def leaf_sums(vectors: pa.Array) -> pa.Array:
+        columns = _by_feature(vectors)
+        sums = np.zeros(columns.shape)
+        for tree, (positions, figures) in zip(ensemble.trees, tables):
+            sums[positions] += figures.T.take(_leaves(tree, columns), axis=1)
+        offsets = np.arange(len(vectors) + 1, dtype=np.int32) * len(columns)
+        return pa.ListArray.from_arrays(offsets, sums.T.ravel())
+
+    return F.arrow_udf(leaf_sums, ArrayType(DoubleType()))(vector)
+
+
 def _score_batch(forests: Sequence[Sequence[Tree]], vectors: pa.Array) -> pa.Array:
     present = vectors.drop_null()
     totals = np.zeros((len(forests), len(present)))
@@ -114,6 +147,11 @@ def _by_feature(vectors: pa.Array) -> np.ndarray:
 
 
 def _leaf_values(tree: Tree, columns: np.ndarray) -> np.ndarray:
+    return np.array([node.leaf or 0.0 for node in tree]).take(_leaves(tree, columns))
+
+
+def _leaves(tree: Tree, columns: np.ndarray) -> np.ndarray:
+    """The node in which each vector ends."""
     node_id = np.min_scalar_type(len(tree)).type
 
     def reached(index: int) -> np.ndarray:
@@ -131,7 +169,7 @@ def _leaf_values(tree: Tree, columns: np.ndarray) -> np.ndarray:
             return ends
         return _choose(np.isnan(values), reached(node.missing_node), ends)
 
-    return np.array([node.leaf or 0.0 for node in tree]).take(reached(0))
+    return np.broadcast_to(reached(0), columns.shape[1])
 
 
 def _choose(condition: np.ndarray, then: np.ndarray, otherwise: np.ndarray) -> np.ndarray:

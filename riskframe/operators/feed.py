@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.tokens import is_missing, token_integer, token_number
 from riskframe.operators.frames import evaluate_once
-from riskframe.operators.joins import join_lookup
+from riskframe.operators.joins import join_lookup, rows_with_keys
 from riskframe.policy import APPLICANT, CREDIT
 from riskframe.runtime import materialize
 from riskframe.schemas import BUREAU_CREDITS
 
+# Where a stored credit came from, in the order in which deliveries overrule each other; null for the base history.
+DELIVERY = "_delivery"
+DELIVERY_TYPE = "struct<delivered_at: timestamp, file_path: string, line_no: bigint>"
 _TYPES_BY_WIDTH = ["int", "bigint", "double", "string"]
 
 
@@ -93,13 +96,14 @@ def infer_feed_schema(lines: DataFrame) -> DataFrame:
 
 def latest_corrections(accepted: DataFrame) -> DataFrame:
     """The last delivered version of each credit. As an aggregate, it thins out much-corrected credits early."""
-    latest = F.max_by(F.struct(*BUREAU_CREDITS), F.struct("delivered_at", "file_path", "line_no"))
+    delivery = F.struct("delivered_at", "file_path", "line_no").cast(DELIVERY_TYPE)
+    latest = F.max_by(F.struct(*BUREAU_CREDITS, delivery.alias(DELIVERY)), delivery)
     return accepted.groupBy(CREDIT).agg(latest.alias("credit")).select("credit.*")
 
 
 def replaced_credits(credits: DataFrame, corrections: DataFrame) -> DataFrame:
     """The rows of ``credits`` that a correction takes the place of."""
-    return join_lookup(credits, corrections.select(CREDIT), [CREDIT], "left_semi")
+    return rows_with_keys(credits, corrections.select(CREDIT))
 
 
 def apply_corrections(credits: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -107,11 +111,19 @@ def apply_corrections(credits: DataFrame, corrections: DataFrame) -> DataFrame:
     return join_lookup(credits, corrections.select(CREDIT), [CREDIT], "left_anti").unionByName(corrections)
 
 
-def with_origin(corrections: DataFrame, replaced: DataFrame) -> DataFrame:
-    """Mark corrections as ``updated`` or ``inserted``. A credit that a delivery brought stays ``inserted``."""
-    known = replaced.filter(F.col("origin") != "inserted").select(CREDIT, F.lit("updated").alias("origin"))
-    marked = corrections.join(known.distinct(), CREDIT, "left").fillna({"origin": "inserted"})
-    return marked.select(*corrections.columns, "origin")
+def newer_corrections(corrections: DataFrame, stored: DataFrame) -> DataFrame:
+    """The corrections that were delivered after the ``stored`` rows of their credit, with their ``origin``.
+
+    That is ``updated`` or ``inserted``. A credit that a delivery brought stays ``inserted``.
+    """
+    known = stored.groupBy(CREDIT).agg(
+        F.max(DELIVERY).alias("stored_delivery"), F.bool_or(F.col("origin") != "inserted").alias("in_base")
+    )
+    return (
+        corrections.join(known, CREDIT, "left")
+        .filter(F.isnull("stored_delivery") | (F.col(DELIVERY) > F.col("stored_delivery")))
+        .select(*corrections.columns, F.when(F.col("in_base"), "updated").otherwise("inserted").alias("origin"))
+    )
 
 
 def _typed(token: Column, data_type: str) -> Column:

@@ -26,6 +26,7 @@ HISTORY_MEASURES = (
 NO_HISTORY = "bureau_history_missing"
 HISTORY_FEATURES = (*HISTORY_MEASURES, NO_HISTORY)
 MISSING_FLAGS = (*(f"{score}_missing" for score in FLAGGED_SCORES), NO_HISTORY)
+_OVERDUE_SUM, _OVERDUE_COUNT = "_overdue_sum", "_overdue_count"
 
 
 def is_active() -> Column:
@@ -58,8 +59,13 @@ def active_exposure(credits: DataFrame, by: Sequence[str]) -> DataFrame:
 def rollup_history(credits: DataFrame, key: str = APPLICANT) -> DataFrame:
     """The Silver history: one row of measures per applicant, from one scan and one shuffle.
 
-    Repeated rows all count, and a figure without any value is null. ``credits`` may be a stream.
+    Repeated rows all count, and a figure without any value is null.
     """
+    return plain_measures(mergeable_history(credits, key))
+
+
+def mergeable_history(credits: DataFrame, key: str = APPLICANT) -> DataFrame:
+    """``rollup_history`` with the sum and the count behind its mean, so that later credits can be added to it."""
     return (
         nan_to_null(credits)
         .groupBy(key)
@@ -72,10 +78,25 @@ def rollup_history(credits: DataFrame, key: str = APPLICANT) -> DataFrame:
             F.sum("amt_credit_sum_overdue").alias("bureau_credit_sum_overdue"),
             F.sum("cnt_credit_prolong").alias("bureau_credit_prolong_sum"),
             count_active().alias("bureau_active_count"),
+            F.sum("credit_day_overdue").alias(_OVERDUE_SUM),
+            F.count("credit_day_overdue").alias(_OVERDUE_COUNT),
         )
     )
 
 
+def merge_histories(one: DataFrame, other: DataFrame, key: str = APPLICANT) -> DataFrame:
+    """The ``mergeable_history`` of all the credits behind two of them."""
+    merged = {name: F.sum(name) for name in one.columns if name != key}
+    merged["bureau_days_overdue_max"] = F.max("bureau_days_overdue_max")
+    merged["bureau_days_overdue_mean"] = F.try_divide(merged[_OVERDUE_SUM], merged[_OVERDUE_COUNT])
+    return one.unionByName(other).groupBy(key).agg(*(measure.alias(name) for name, measure in merged.items()))
+
+
+def plain_measures(history: DataFrame) -> DataFrame:
+    """A ``mergeable_history`` without what only merging needs."""
+    return history.drop(_OVERDUE_SUM, _OVERDUE_COUNT)
+
+
 def join_history(applications: DataFrame, rollup: DataFrame, key: str = APPLICANT) -> DataFrame:
     """Every application with its measures, if any. Both sides grow with the data, so neither is hinted."""
     return applications.join(rollup, key, "left")

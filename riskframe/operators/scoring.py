@@ -1,7 +1,7 @@
 """Registered models, and the scoring of whole portfolios with them."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from riskframe.functions.columns import total
 from riskframe.functions.decisions import risk_level
 from riskframe.operators import ensembles
 from riskframe.operators.cleaning import Fills
-from riskframe.operators.encoding import FEATURES, FeatureLayout, stress_vector
+from riskframe.operators.encoding import FEATURES, FeatureLayout, KeptCategories, stress_vector
 from riskframe.operators.history import build_gold, build_silver
 from riskframe.policy import APPLICANT, LABEL, PROBABILITY, REQUEST_WIDTH
 
@@ -24,14 +24,24 @@ class StoredModel:
     ensemble: ensembles.Ensemble
     fills: Fills
     features: Sequence[str] | None = None
+    kept_categories: KeptCategories = field(default_factory=dict)
 
     @property
     def width(self) -> int:
         """The number of features in a valid request."""
         return REQUEST_WIDTH if self.features is None else len(self.features)
 
+    def required_fills(self) -> Fills:
+        """The fills for cleaning raw applications. A model that came from elsewhere without any cannot score those."""
+        if all(fill is None for fill in self.fills.values()):
+            raise ValueError(f"model {self.name!r} was registered without fills, so it cannot take raw applications")
+        return self.fills
+
     def reading(self, names: Sequence[str]) -> "StoredModel":
-        """The same model for vectors in the order of ``names``. A feature that they lack is always missing."""
+        """The same model for vectors in the order of ``names``. A feature that they lack is always missing.
+
+        For an indicator that is the same as 0: trees fitted here send both the same way.
+        """
         if self.features is None:
             return replace(self, features=names)
         places = {name: position for position, name in enumerate(names)}
@@ -47,14 +57,25 @@ def score_applications(raw: DataFrame, credits: DataFrame, model: StoredModel) -
     """Gold with ``features``, probability and risk level. Fills and feature order are the model's."""
     if model.features is None:
         raise ValueError(f"model {model.name!r} has no feature list; give it the baseline's with reading()")
-    gold = build_gold(*build_silver(raw, credits, model.fills))
+    gold = build_gold(*build_silver(raw, credits, model.required_fills()))
+    layout = replace(FeatureLayout.from_names(model.features, gold), kept_categories=model.kept_categories)
     return (
-        gold.withColumn(FEATURES, FeatureLayout.from_names(model.features, gold).vector())
+        gold.withColumn(FEATURES, layout.vector())
         .withColumn(PROBABILITY, model.probability(F.col(FEATURES)))
         .withColumn("risk_level", risk_level(F.col(PROBABILITY)))
     )
 
 
+def compare_scores(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Both probabilities of each application, and its ``level_change``: ``to_high``, ``to_low`` or ``none``."""
+    old, new = risk_level(F.col("probability_before")), risk_level(F.col("probability_after"))
+    return (
+        before.select(APPLICANT, F.col(PROBABILITY).alias("probability_before"))
+        .join(after.select(APPLICANT, F.col(PROBABILITY).alias("probability_after")), APPLICANT)
+        .withColumn("level_change", F.when(old == new, "none").otherwise(F.concat(F.lit("to_"), new)))
+    )
+
+
 def portfolio_risk(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Predicted risk, observed default and credit at risk per group of scored applications."""
     high = F.col("risk_level") == "high"

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.jobs import deliveries, etl
+from riskframe.jobs import deliveries, etl, serving
 from riskframe.operators import feed
 from riskframe.operators.cleaning import column_medians, nan_to_null
 from riskframe.operators.frames import union_parts
 from riskframe.operators.history import HISTORY_FEATURES
+from riskframe.operators.scoring import compare_scores
 from riskframe.plans.layers import raw_tables
+from riskframe.plans.portfolio import approved_model
 from riskframe.policy import APPLICANT
 from riskframe.runtime import run_together, workspace
 from riskframe.schemas import BUREAU_CREDITS
@@ -52,12 +54,26 @@ def refresh_gold_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     run_together(spark, build_layers, lambda: deliveries.store_credits(credits, root))
     touched = deliveries.refresh_history(_accepted(spark, data_dir), root)
-    return (
-        read_layer(spark, Lake(root).gold)
-        .select(APPLICANT, *HISTORY_FEATURES)
-        .join(touched.withColumn("is_refreshed", F.lit(True)), APPLICANT, "left")
-        .fillna({"is_refreshed": False})
+    return _flag_refreshed(read_layer(spark, Lake(root).gold).select(APPLICANT, *HISTORY_FEATURES), touched)
+
+
+def rescore_after_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every application's stored score before and after the deliveries, and whether its risk level has changed."""
+    raw, credits = raw_tables(spark, data_dir, spread=True)
+    root, model = workspace(spark, "rescore"), approved_model(spark, data_dir)
+    before, _ = run_together(
+        spark,
+        lambda: serving.score_portfolio(raw, credits, model, root),
+        lambda: deliveries.store_credits(credits, root),
     )
+    touched = deliveries.refresh_scores(_accepted(spark, data_dir), raw, model, root)
+    compared = _flag_refreshed(compare_scores(before, read_layer(spark, Lake(root).scores)), touched)
+    return compared.select(APPLICANT, "is_refreshed", "probability_before", "probability_after", "level_change")
+
+
+def _flag_refreshed(applications: DataFrame, touched: DataFrame) -> DataFrame:
+    flagged = applications.join(touched.withColumn("is_refreshed", F.lit(True)), APPLICANT, "left")
+    return flagged.fillna({"is_refreshed": False})
 
 
 def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from riskframe.plans.common_sql import integer, missing, number
 from riskframe.plans.layers_sql import HISTORY_COLUMNS, RAW_CREDITS, rollup
+from riskframe.plans.portfolio_sql import scored_gold
 from riskframe.schemas import BUREAU_CREDITS
 
 _COLUMNS = ", ".join(BUREAU_CREDITS)
@@ -72,3 +73,10 @@ touched AS (SELECT sk_id_curr FROM corrections
 SELECT a.sk_id_curr, {HISTORY_COLUMNS}, t.sk_id_curr IS NOT NULL AS is_refreshed
 FROM applications a LEFT JOIN ({rollup(MERGED_HISTORY)}) h ON h.sk_id_curr = a.sk_id_curr
      LEFT JOIN touched t ON t.sk_id_curr = a.sk_id_curr"""
+
+RESCORED_APPLICATIONS = f"""
+SELECT sk_id_curr, is_refreshed, b.probability_of_default AS probability_before,
+       a.probability_of_default AS probability_after,
+       CASE WHEN a.risk_level = b.risk_level THEN 'none' ELSE 'to_' || a.risk_level END AS level_change
+FROM ({REFRESHED_GOLD_HISTORY}) JOIN ({scored_gold()}) b USING (sk_id_curr)
+     JOIN ({scored_gold(credits=MERGED_HISTORY)}) a USING (sk_id_curr)"""

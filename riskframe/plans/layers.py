@@ -31,8 +31,7 @@ def lake_with_gold(spark: SparkSession, data_dir: str, purpose: str) -> Lake:
 
 def silver_history_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored Silver history: eight measures of each applicant's earlier credits."""
-    rollup = history.rollup_history(read_table(spark, data_dir, "bureau_credits"))
-    return write_layer(rollup, Lake(workspace(spark, "silver")).silver_history)
+    return etl.write_history(read_table(spark, data_dir, "bureau_credits"), workspace(spark, "silver"))
 
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:

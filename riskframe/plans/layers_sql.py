@@ -45,7 +45,7 @@ def rollup(credits: str) -> str:
     return f"SELECT sk_id_curr, {measures} FROM ({credits}) GROUP BY sk_id_curr"
 
 
-def _gold(score_fill: str) -> str:
+def _gold(score_fill: str, credits: str = RAW_CREDITS) -> str:
     fills = {name: f"'{value}'" for name, value in CATEGORY_FILLS.items()}
     fills |= {score: score_fill.format(score=score) for score in FLAGGED_SCORES}
     kept = (f"coalesce(a.{name}, {fills[name]}) AS {name}" if name in fills else f"a.{name}" for name in _KEPT)
@@ -53,12 +53,17 @@ def _gold(score_fill: str) -> str:
     return f"""
     WITH raw AS ({RAW_APPLICATIONS})
     SELECT {", ".join(kept)}, {", ".join(flags)}, {HISTORY_COLUMNS}
-    FROM raw a LEFT JOIN ({rollup(RAW_CREDITS)}) h ON a.sk_id_curr = h.sk_id_curr"""
+    FROM raw a LEFT JOIN ({rollup(credits)}) h ON a.sk_id_curr = h.sk_id_curr"""
+
+
+def gold_with_model_fills(credits: str) -> str:
+    """Gold from some credits, filled as the approved model expects."""
+    return _gold(f"(SELECT {{score}}_fill FROM {package('Approved')})", credits)
 
 
 HISTORY_ROLLUP = rollup(RAW_CREDITS)
 GOLD = _gold("(SELECT quantile_disc({score}, 0.5) FROM raw)")
-GOLD_WITH_MODEL_FILLS = _gold(f"(SELECT {{score}}_fill FROM {package('Approved')})")
+GOLD_WITH_MODEL_FILLS = gold_with_model_fills(RAW_CREDITS)
 
 HISTORY_COVERAGE = f"""
 WITH histories AS (SELECT sk_id_curr, count(*) AS n, sum(amt_credit_sum) AS amount FROM ({RAW_CREDITS}) GROUP BY 1),

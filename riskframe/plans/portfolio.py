@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.jobs.serving import score_portfolio
-from riskframe.operators import scoring
+from riskframe.operators import explanations, scoring
 from riskframe.operators.encoding import collapse_rare
 from riskframe.operators.history import NO_HISTORY
 from riskframe.plans.layers import raw_tables
@@ -16,29 +16,37 @@ from riskframe.sources.models import stored_model
 def score_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored probability and risk level of every application, encoded just as the model was trained."""
     raw, credits = raw_tables(spark, data_dir, spread=True)
-    return score_portfolio(raw, credits, _approved(spark, data_dir), workspace(spark, "scores"))
+    return score_portfolio(raw, credits, approved_model(spark, data_dir), workspace(spark, "scores"))
 
 
 def portfolio_risk_by_organization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted risk, observed default and credit at risk per employer group, with rare employer types merged."""
     raw, credits = raw_tables(spark, data_dir, spread=True)
     grouped = collapse_rare(raw, "organization_type", into="organization_group")
-    scored = scoring.score_applications(grouped, credits, _approved(spark, data_dir))
+    scored = scoring.score_applications(grouped, credits, approved_model(spark, data_dir))
     return scoring.portfolio_risk(scored, ["organization_group"])
 
 
 def manual_review_queue(spark: SparkSession, data_dir: str, length: int = 20) -> DataFrame:
     """The riskiest high-risk applications of each branch region, for its staff to look at."""
-    scored = scoring.score_applications(*raw_tables(spark, data_dir, spread=True), _approved(spark, data_dir))
+    scored = scoring.score_applications(*raw_tables(spark, data_dir, spread=True), approved_model(spark, data_dir))
     queue = scoring.review_queue(scored, ["branch_region"], length)
     return queue.select(APPLICANT, "branch_region", "queue_no", PROBABILITY, "amt_credit", NO_HISTORY)
 
 
 def stress_risk_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many applications change their risk level when income and credit amount are multiplied by 5."""
-    model = _approved(spark, data_dir)
+    model = approved_model(spark, data_dir)
     return scoring.stress_migration(scoring.score_applications(*raw_tables(spark, data_dir, spread=True), model), model)
 
 
-def _approved(spark: SparkSession, data_dir: str) -> scoring.StoredModel:
+def explain_high_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every high-risk application, the four features that raised its score most, for whoever checks it by hand."""
+    model = approved_model(spark, data_dir)
+    scored = scoring.score_applications(*raw_tables(spark, data_dir, spread=True), model)
+    return explanations.explain_high_risk(scored, model)
+
+
+def approved_model(spark: SparkSession, data_dir: str) -> scoring.StoredModel:
+    """The approved stored model, with the baseline's feature list."""
     return stored_model(spark, data_dir).reading(feature_names(stored_baseline(spark, data_dir)))

@@ -86,6 +86,7 @@ MAX_DEPTH = 5
 LEARNING_RATE = 0.05
 BOOSTING_ROUNDS = 200
 POSITIVE_WEIGHT = 11.39
+TRAINING_PARTS = 4
 
 # A model is registered from this AUC on, and serves only after a person has approved it.
 MIN_AUC = 0.70

@@ -6,6 +6,7 @@ Both are read into small in-memory tables with one row per feature, which are sa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.operators.encoding import max_features
 from riskframe.runtime import collect_small, localize
 from riskframe.sources import files
 from riskframe.sources.tables import read_table
@@ -106,15 +107,16 @@ def _parse_statistics(document: DataFrame) -> DataFrame:
         F.col("numerical_statistics.max").alias("max_value"),
         F.try_divide(ones, ones + zeros).alias("true_share"),
     )
-    return localize(features, "baseline features")
+    return localize(features, "baseline features", max_features(document.sparkSession))
 
 
 def _parse_constraints(document: DataFrame) -> DataFrame:
     features = _entries(document, _CONSTRAINTS_ENTRY).select(
         "feature_pos", "feature", "inferred_type", "completeness", "num_constraints.is_non_negative"
     )
-    return localize(features, "baseline features")
+    return localize(features, "baseline features", max_features(document.sparkSession))
 
 
 def _in_position_order(features: DataFrame) -> list[Row]:
-    return sorted(collect_small(features, "baseline features"), key=lambda row: row.feature_pos)
+    rows = collect_small(features, "baseline features", max_features(features.sparkSession))
+    return sorted(rows, key=lambda row: row.feature_pos)

@@ -17,6 +17,10 @@ class Lake:
         self.silver_history = f"{root}/silver/history"
         self.gold = f"{root}/gold/applications"
         self.scores = f"{root}/gold/scores"
+        self.level_changes = f"{root}/gold/level_changes"
+
+        self.kept_categories = f"{root}/vocabulary/kept_categories.json"
+        self.request_layout = f"{root}/vocabulary/request_layout.json"
 
         self.training_runs = f"{root}/models/runs"
         self.evaluations = f"{root}/models/evaluations"
@@ -38,6 +42,13 @@ class Lake:
         self.hourly_drift = f"{root}/streams/hourly_drift"
         self.file_verdicts = f"{root}/streams/file_verdicts"
         self.retraining_requests = f"{root}/streams/retraining_requests"
+        self.retraining_outcomes = f"{root}/streams/retraining_outcomes"
         self.capture_archive = f"{root}/streams/capture_archive"
+        self.archived_ids = f"{root}/streams/archived_ids"
         self.quarantined_captures = f"{root}/streams/quarantined_captures"
         self.route_pairs = f"{root}/streams/route_pairs"
+
+    @property
+    def updated_tables(self) -> list[str]:
+        """The tables that take updates by key, and so gain from being compacted now and then."""
+        return [self.credits, self.silver_history, self.gold, self.scores, self.level_changes, self.hourly_drift]

@@ -1,190 +1,111 @@
-"""Silver and Gold tables: plain Parquet folders that can be replaced whole, added to or updated by key.
+"""Silver and Gold tables: Parquet folders that can be replaced whole or updated by key.
 
-A table that takes updates is kept in folders ``bucket_of_<n>=<k>`` by a hash of its key, so that an
-update rewrites only the buckets it touches. One job at a time may write to a table.
+An update writes only its own rows, into a new folder below ``_changes``, and readers take the latest
+rows of each key. No stored file is rewritten, so a stopped update harms nothing and readers never wait.
+Columns that start with an underscore are bookkeeping. One job at a time may write to a table.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskframe.operators.frames import union_parts
 from riskframe.operators.joins import fits_broadcast, join_lookup
-from riskframe.runtime import collect_small
 from riskframe.sources import files
 
-_BUCKET_PREFIX = "bucket_of_"
-_FULL_FILE_BYTES = 16 * 1024 * 1024
-_SPARE_FILES_PER_BUCKET = 3
+_NUMBER, _REMOVED = "_change", "_removed"
 
 
-def read_layer(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """All Parquet files of a folder as one table. Other files in it are ignored."""
-    if files.read_document(spark, _journal(path)):
-        raise RuntimeError(f"{path} is halfway through an update; if its writer was stopped, run that again")
-    table = _scan(spark, path, schema)
-    return table.drop(*(name for name in table.columns if name.startswith(_BUCKET_PREFIX)))
+def read_layer(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, bookkeeping: bool = False
+) -> DataFrame:
+    """The Parquet files of a folder, with all completed updates. Other files in it are ignored."""
+    base, changes, key = _contents(spark, path)
+    table = _scan(spark, [base], schema)
+    if changes:
+        changed = _scan(spark, changes, StructType([*table.schema]).add(_NUMBER, "integer").add(_REMOVED, "boolean"))
+        latest = changed.groupBy(*key).agg(F.max(_NUMBER).alias(_NUMBER))
+        few = fits_broadcast(changed.select(*key, _NUMBER))
+        current = join_lookup(changed.filter(~F.col(_REMOVED)), latest, [*key, _NUMBER], "left_semi", few)
+        table = join_lookup(table, latest, key, "left_anti", few).unionByName(current.drop(_NUMBER, _REMOVED))
+    return table if bookkeeping else table.drop(*(name for name in table.columns if name.startswith("_")))
 
 
-def write_layer(df: DataFrame, path: str, bucket_by: str | None = None, buckets: int | None = None) -> DataFrame:
-    """Replace the table at ``path`` and return it as stored.
+def write_layer(df: DataFrame, path: str, sort_by: str | None = None) -> DataFrame:
+    """Replace the table at ``path``, updates included, and return it as stored.
 
-    ``bucket_by`` lays it out for updates by that key, by default in one bucket per core of the cluster.
+    ``sort_by`` orders each file by a key, so that a search for a few keys skips most of it.
     """
-    spark = df.sparkSession
-    finish_upsert(spark, path)
-    if bucket_by is None:
-        df.write.mode("overwrite").parquet(path)
-    else:
-        buckets = buckets or spark.sparkContext.defaultParallelism
-        _write_buckets(_by_bucket(df, bucket_by, buckets), path, buckets)
-        if not files.list_names(spark, path):
-            _write_empty_bucket(df, path, buckets, 0)
-    return read_layer(spark, path, df.schema)
-
-
-def append_layer(rows: DataFrame, path: str, key: str) -> None:
-    """Add those of ``rows`` whose unique key the table lacks, so that repeating the call adds nothing.
-
-    No stored file is rewritten, and only the key column of the table is read.
-    """
-    spark = rows.sparkSession
-    finish_upsert(spark, path)
-    contents = files.list_names(spark, path)
-    if contents:
-        present = join_lookup(_scan_like(rows, path).select(key), rows.select(key), [key], "left_semi")
-        rows = rows.join(present, key, "left_anti").select(*rows.columns)
-    if buckets := _bucket_count(contents):
-        _write_buckets(_by_bucket(rows, key, buckets), path, buckets, "append")
-    else:
-        rows.write.mode("append").parquet(path)
-
-
-def upsert_layer(rows: DataFrame, path: str, key: Sequence[str], replaced: DataFrame | None = None) -> None:
-    """Replace the stored rows that share a key with ``rows`` and insert the rest. Null keys are equal.
+    (df.sortWithinPartitions(sort_by) if sort_by else df).write.mode("overwrite").parquet(path)
+    files.write_document(df.sparkSession, f"{path}/_columns.json", dict(df.dtypes))
+    return read_layer(df.sparkSession, path, df.schema)
+
+
+def has_layer(spark: SparkSession, path: str) -> bool:
+    """Whether a table has been written to ``path`` in full."""
+    return files.exists(spark, f"{path}/_SUCCESS")
+
 
-    ``replaced`` lists the keys to remove, where those are more than the keys of ``rows``. Both are
-    read several times and should be materialized. A table without buckets gets them here, once.
+def upsert_layer(
+    rows: DataFrame, path: str, key: Sequence[str], replaced: DataFrame | None = None, name: str = "update"
+) -> None:
+    """Replace the stored rows that share a key with ``rows`` and insert the rest. Null keys are equal.
 
-    The new buckets are written next to the table first and then copied in. If a run stops during
-    the copy, the next one completes it before it goes on, so repeating an update is always safe.
+    ``replaced`` lists keys to remove besides those of ``rows``. No stored row is read, and repeating an
+    update is safe. A caller whose rows depend on the stored ones gives a ``name`` and asks ``has_update``.
     """
     spark = rows.sparkSession
-    finish_upsert(spark, path)
-    contents = files.list_names(spark, path)
-    if not contents:
-        write_layer(rows, path, bucket_by=key[0])
-        return
-
-    replaced = (rows if replaced is None else replaced).select(*key)
-    stored_buckets = _bucket_count(contents)
-    buckets = stored_buckets or spark.sparkContext.defaultParallelism
-    hit = replaced.select(_bucket(key[0], buckets)).distinct()
-    touched = [bucket for (bucket,) in collect_small(hit, "buckets", buckets)]
-    if not touched:
-        return
-
-    stored = _scan_like(rows, path)
-    if stored_buckets:
-        stored = stored.filter(F.col(_bucket_column(buckets)).isin(touched))
-    few_changes = fits_broadcast(replaced)
-    kept = join_lookup(stored.drop(_bucket_column(buckets)), replaced, key, "left_anti", few_changes)
-    if few_changes and stored_buckets and not _is_fragmented(stored, path, buckets):
-        # The kept rows still come in files by bucket, so only the new ones are shuffled.
-        merged = _with_bucket(kept, key[0], buckets).unionByName(_by_bucket(rows, key[0], buckets))
-    else:
-        merged = _by_bucket(kept.unionByName(rows), key[0], buckets)
-    with files.staging_folder(spark, _updates(path)) as staged:
-        _write_buckets(merged, staged, buckets)
-        update = {
-            "staged": staged,
-            "schema": rows.schema.jsonValue(),
-            "buckets": buckets,
-            "touched": touched,
-            "overwrite": "dynamic" if stored_buckets else "static",
-        }
-        files.write_document(spark, _journal(path), update)
-        finish_upsert(spark, path)
-
-
-def finish_upsert(spark: SparkSession, path: str) -> None:
-    """Copy a fully staged update into the table, if one is waiting."""
-    update = files.read_document(spark, _journal(path))
-    if update:
-        _publish(spark, path, update)
-        files.write_document(spark, _journal(path), {})
-
-
-def _publish(spark: SparkSession, path: str, update: dict) -> None:
-    column = _bucket_column(update["buckets"])
-    staged = _scan(spark, update["staged"], StructType.fromJson(update["schema"]))
-    filled = set(files.list_names(spark, update["staged"]))
-    if not filled:
-        staged = staged.withColumn(column, F.lit(0))
-    writer = staged.write.mode("overwrite").option("partitionOverwriteMode", update["overwrite"])
-    writer.partitionBy(column).parquet(path)
-    # A dynamic overwrite skips buckets without new rows, so those that lost their last row need a write of their own.
-    for bucket in update["touched"]:
-        if f"{column}={bucket}" not in filled:
-            _write_empty_bucket(staged.drop(column), path, update["buckets"], bucket)
-
-
-def _write_empty_bucket(like: DataFrame, path: str, buckets: int, bucket: int) -> None:
-    like.limit(0).write.mode("overwrite").parquet(f"{path}/{_bucket_column(buckets)}={bucket}")
-
-
-def _write_buckets(df: DataFrame, path: str, buckets: int, mode: str = "overwrite") -> None:
-    df.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(_bucket_column(buckets)).parquet(path)
-
-
-def _with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    return df.withColumn(_bucket_column(buckets), _bucket(key, buckets))
-
-
-def _by_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    """Gather each bucket's rows. Unlike a repartition, a rebalance splits the bucket of a hot key over tasks."""
-    return _with_bucket(df, key, buckets).hint("rebalance", _bucket_column(buckets))
-
-
-def _is_fragmented(stored: DataFrame, path: str, buckets: int) -> bool:
-    """Whether updates have left so many small files that it is time to merge them."""
-    full_files = files.size_in_bytes(stored.sparkSession, path) // _FULL_FILE_BYTES
-    return len(stored.inputFiles()) > full_files + _SPARE_FILES_PER_BUCKET * buckets
-
-
-def _scan(spark: SparkSession, path: str, schema: StructType | str | None) -> DataFrame:
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path, pathGlobFilter="*.parquet")
+    if not files.list_names(spark, path):
+        write_layer(rows.limit(0), path)
+    columns = files.read_document(spark, f"{path}/_columns.json") or dict(_scan(spark, [path], None).dtypes)
+    if different := columns.items() ^ set(rows.dtypes):
+        raise ValueError(f"the new rows and {path} differ in the columns {sorted(different)}")
 
+    removals = [] if replaced is None else [replaced.select(*key, F.lit(True).alias(_REMOVED))]
+    _add_change(union_parts(rows.withColumn(_REMOVED, F.lit(False)), *removals), path, name, key)
 
-def _scan_like(rows: DataFrame, path: str) -> DataFrame:
-    """The table that ``rows`` are to join. Other columns would lose data, and another key type hashes differently."""
-    stored = _scan(rows.sparkSession, path, None)
-    columns = {column for column in stored.dtypes if not column[0].startswith(_BUCKET_PREFIX)}
-    if different := columns ^ set(rows.dtypes):
-        raise ValueError(f"the new rows and {path} differ in the columns {sorted(different)}")
-    return stored
+
+def has_update(spark: SparkSession, path: str, name: str) -> bool:
+    """Whether an update of this name has been completed."""
+    named = (folder for folder in _change_folders(spark, path) if folder.endswith(f"-{name}"))
+    return any(files.read_document(spark, f"{folder}/_change.json") for folder in named)
 
 
-def _bucket(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), buckets).cast("int")
+def compact_layer(spark: SparkSession, path: str) -> None:
+    """Fold all updates into one copy of the table, sorted by key, which readers use from then on."""
+    _, changes, key = _contents(spark, path)
+    if changes:
+        _add_change(read_layer(spark, path, bookkeeping=True).repartitionByRange(*key), path, "whole", key, whole=True)
 
 
-def _bucket_column(buckets: int) -> str:
-    return f"{_BUCKET_PREFIX}{buckets}"
+def _add_change(rows: DataFrame, path: str, name: str, key: Sequence[str], whole: bool = False) -> None:
+    """The document is written last, and marks the folder as complete."""
+    earlier = files.list_names(rows.sparkSession, f"{path}/_changes")
+    number = int(earlier[-1].partition("-")[0]) + 1 if earlier else 0
+    folder = f"{path}/_changes/{number:09d}-{name}"
+    (rows if whole else rows.withColumn(_NUMBER, F.lit(number))).sortWithinPartitions(*key).write.parquet(folder)
+    files.write_document(rows.sparkSession, f"{folder}/_change.json", {"key": list(key), "whole": whole})
 
 
-def _bucket_count(contents: Sequence[str]) -> int | None:
-    for name in contents:
-        if name.startswith(_BUCKET_PREFIX):
-            return int(name.removeprefix(_BUCKET_PREFIX).partition("=")[0])
-    return None
+def _contents(spark: SparkSession, path: str) -> tuple[str, list[str], list[str]]:
+    """The folder of the latest whole copy, those of the complete updates since, and their key."""
+    changes, key = [], []
+    for folder in reversed(_change_folders(spark, path)):
+        if change := files.read_document(spark, f"{folder}/_change.json"):
+            if change["whole"]:
+                return folder, changes, key
+            if changes and change["key"] != key:
+                raise ValueError(f"{path} was updated by both {change['key']} and {key}")
+            changes, key = [*changes, folder], change["key"]
+    return path, changes, key
 
 
-def _updates(path: str) -> str:
-    return f"{path.rstrip('/')}_updates"
+def _change_folders(spark: SparkSession, path: str) -> list[str]:
+    return [f"{path}/_changes/{name}" for name in files.list_names(spark, f"{path}/_changes")]
 
 
-def _journal(path: str) -> str:
-    return f"{_updates(path)}/pending.json"
+def _scan(spark: SparkSession, folders: Sequence[str], schema: StructType | str | None) -> DataFrame:
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*folders, pathGlobFilter="*.parquet")

@@ -28,9 +28,9 @@ class NoModelError(LookupError):
 
 
 def save_model(spark: SparkSession, model: FittedModel, path: str) -> None:
-    """Save the trees, then the medians and the feature order. The last file marks the folder as complete."""
+    """Save the trees, then the medians and the feature layout. The last file marks the folder as complete."""
     model.classifier.write().overwrite().save(f"{path}/classifier")
-    state = {"medians": dict(model.medians), "features": model.layout.to_document()}
+    state = {"medians": dict(model.medians), **model.layout.to_document()}
     files.write_document(spark, f"{path}/fitted.json", state)
 
 
@@ -45,7 +45,7 @@ def load_model(spark: SparkSession, path: str) -> FittedModel:
     if state is None:
         raise NoModelError(f"{path} holds no complete model")
     classifier = GBTClassificationModel.load(f"{path}/classifier")
-    return FittedModel(classifier, FeatureLayout.from_document(state["features"]), state["medians"])
+    return FittedModel(classifier, FeatureLayout.from_document(state), state["medians"])
 
 
 def export_ensemble(spark: SparkSession, model: FittedModel, path: str) -> Ensemble:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators.cleaning import Fills
+from riskframe.operators.encoding import KeptCategories
 from riskframe.operators.ensembles import Ensemble
 from riskframe.operators.scoring import StoredModel
 from riskframe.policy import APPROVED, FLAGGED_SCORES, PENDING, REJECTED
@@ -19,7 +20,7 @@ from riskframe.sources.models import NoModelError, select_model, trees_table
 _TABLES = {
     "packages": ddl(MODEL_PACKAGES),
     "trees": ddl(MODEL_TREES),
-    "features": "model_name string, features array<string>",
+    "features": "model_name string, features array<string>, kept_categories map<string, array<string>>",
     "decisions": "model_version bigint, decision string, decided_at timestamp",
 }
 
@@ -52,10 +53,11 @@ class Registry:
         """Keep the models of a ``model_trees`` table, ready for registering them."""
         self._replace_models(trees, "trees")
 
-    def store(self, name: str, ensemble: Ensemble, features: Sequence[str]) -> None:
-        """Keep a model that has its own feature order, ready for registering it."""
+    def store(self, name: str, ensemble: Ensemble, features: Sequence[str], kept: KeptCategories | None = None) -> None:
+        """Keep a model that has its own feature order and grouping of rare categories, ready for registering it."""
         self.store_trees(trees_table(self.spark, {name: ensemble}).coalesce(1))
-        self._replace_models(local_table(self.spark, [(name, list(features))], _TABLES["features"]), "features")
+        layout = name, list(features), dict(kept or {})
+        self._replace_models(local_table(self.spark, [layout], _TABLES["features"]), "features")
 
     def register(self, models: Mapping[str, Fills]) -> None:
         """Give the next versions, in name order, to those of the models that have none. They await approval."""
@@ -84,7 +86,7 @@ class Registry:
         """The model with the highest version among those of a status. Fails if there is none."""
         model = select_model(self.packages(), self.trees(), status)
         own = self._read("features").filter(F.col("model_name") == model.name).first()
-        return replace(model, features=own.features) if own else model
+        return replace(model, features=own.features, kept_categories=own.kept_categories or {}) if own else model
 
     def _read(self, table: str) -> DataFrame:
         path = f"{self.root}/{table}"

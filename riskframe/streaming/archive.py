@@ -1,7 +1,8 @@
 """A typed archive of the capture log, in folders by date, with the first delivery of every event.
 
-An event may be delivered again after any time, so no watermark could ever free its id. The
-archive's own id column serves as the memory, instead of a state store that would grow forever.
+An event may be delivered again after any time, so no watermark could ever free its id. Instead of a
+state store that would grow forever, the memory is an index of ids in sorted runs. Runs are merged like the
+digits of a binary counter, so after n batches a lookup opens at most log2(n) + 1 of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from riskframe.functions.clock import utc_date
 from riskframe.functions.tokens import payload_to_vector, token_count
 from riskframe.operators.captures import parse_captures
-from riskframe.operators.joins import join_lookup
-from riskframe.runtime import run_together
+from riskframe.operators.joins import join_lookup, rows_with_keys
+from riskframe.runtime import local_table, run_together
+from riskframe.schemas import ddl
 from riskframe.sources.lake import Lake
 from riskframe.sources.raw import number_lines
 from riskframe.streaming.common import BATCH, cached, read_batches, start, write_batch
@@ -32,6 +34,7 @@ EVENTS = {
 # another one, its row names the file whose row it supersedes, and no written folder has to change.
 _STORED = EVENTS | {"supersedes": "string"}
 _DELIVERY_ORDER = ("modified_at", "file_path", "line_no")
+_INDEXED = {name: EVENTS[name] for name in ("event_id", *_DELIVERY_ORDER)}
 
 
 def start_capture_archive(lines: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
@@ -44,13 +47,14 @@ def start_capture_archive(lines: DataFrame, root: str, every: str | None = None)
         readable = F.col("status") == "ok"
         with cached(parse_captures(numbered).withColumn("line", F.when(~readable, F.col("line")))) as records:
             unreadable = records.filter(~readable).select(*_DELIVERY_ORDER, "status", "line")
-            archived = read_batches(spark, lake.capture_archive, _STORED).filter(F.col(BATCH) < batch_id)
+            archived = _read_index(spark, lake, _runs_covering(batch_id))
             events = _typed(_first_deliveries(records.filter(readable), archived))
             run_together(
                 spark,
                 lambda: write_batch(unreadable, lake.quarantined_captures, batch_id),
                 lambda: write_batch(events, lake.capture_archive, batch_id, "capture_date"),
             )
+        _index_batch(spark, lake, batch_id)
 
     return start(lines.writeStream.foreachBatch(archive), root, "capture_archive", every)
 
@@ -62,6 +66,24 @@ def read_capture_archive(spark: SparkSession, root: str) -> DataFrame:
     return join_lookup(stored.select(*EVENTS), superseded, ["event_id", "file_path"], "left_anti")
 
 
+def _runs_covering(batches: int) -> set[int]:
+    """The runs that hold the ids of the first ``batches`` batches. A run is named by the count at which it ends."""
+    return {batches >> bit << bit for bit in range(batches.bit_length())}
+
+
+def _read_index(spark: SparkSession, lake: Lake, runs: set[int]) -> DataFrame:
+    folders = [f"{lake.archived_ids}/run-{run}" for run in sorted(runs)]
+    return spark.read.schema(ddl(_INDEXED)).parquet(*folders) if folders else local_table(spark, [], ddl(_INDEXED))
+
+
+def _index_batch(spark: SparkSession, lake: Lake, batch_id: int) -> None:
+    """Write the run that ends with this batch: its ids, and those of the smaller runs that it takes over."""
+    added = spark.read.schema(ddl(_INDEXED)).parquet(f"{lake.capture_archive}/{BATCH}={batch_id}").select(*_INDEXED)
+    taken_over = _read_index(spark, lake, _runs_covering(batch_id) - _runs_covering(batch_id + 1))
+    run = added.dropna(subset="event_id").unionByName(taken_over).orderBy("event_id")
+    run.write.mode("overwrite").parquet(f"{lake.archived_ids}/run-{batch_id + 1}")
+
+
 def _first_deliveries(records: DataFrame, archived: DataFrame) -> DataFrame:
     """Records without an id, and the earliest record of each id unless the archive has an earlier one."""
     delivery = F.struct(*_DELIVERY_ORDER)
@@ -69,7 +91,7 @@ def _first_deliveries(records: DataFrame, archived: DataFrame) -> DataFrame:
     has_id = F.col("event_id").isNotNull()
     firsts = records.filter(has_id).groupBy("event_id").agg(F.min(record).alias("record"))
     # The batch's ids go to the archive and not the other way, so a small batch never shuffles the archive.
-    seen = join_lookup(archived, firsts.select("event_id"), ["event_id"], "left_semi")
+    seen = rows_with_keys(archived, firsts.select("event_id"))
     known = seen.groupBy("event_id").agg(F.min(delivery).alias("known"))
     anonymous = records.filter(~has_id).select("event_id", record.alias("record"))
     return (

@@ -4,37 +4,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from riskframe.operators.cleaning import Fills, clean_applications, drop_low_signal
-from riskframe.operators.history import build_gold, rollup_history
-from riskframe.operators.joins import join_lookup
+from riskframe.operators.history import build_gold, merge_histories, mergeable_history
+from riskframe.operators.joins import rows_with_keys
 from riskframe.policy import APPLICANT
+from riskframe.runtime import materialize
 from riskframe.sources.lake import Lake
-from riskframe.sources.layers import append_layer, read_layer
-from riskframe.streaming.common import cached, start, upsert_batches
+from riskframe.sources.layers import has_layer, read_layer
+from riskframe.streaming.common import start_keyed_updates
 
 
 def start_history_rollup(credits: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
-    """Keep the Silver history equal to the rollup of all credits in the stream so far.
+    """Add arriving credits to the Silver history, on top of whatever it holds.
 
-    No credit is ever too late, so the state holds one small row per applicant. On a cluster, use
-    the RocksDB state store for it.
+    The stored measures are the only state, so no credit is ever too late.
     """
-    writer = upsert_batches(rollup_history(credits), Lake(root).silver_history, [APPLICANT])
-    return start(writer, root, "history_rollup", every)
+    path = Lake(root).silver_history
+
+    def add_credits(batch: DataFrame) -> DataFrame:
+        spark = batch.sparkSession
+        if not has_layer(spark, path):
+            return mergeable_history(batch)
+        added = materialize(mergeable_history(batch))
+        stored = rows_with_keys(read_layer(spark, path, bookkeeping=True), added.select(APPLICANT))
+        return merge_histories(added, stored)
+
+    return start_keyed_updates(credits, add_credits, path, root, "history_rollup", every)
 
 
 def start_applications_to_gold(raw: DataFrame, fills: Fills, root: str, every: str | None = None) -> StreamingQuery:
     """Clean arriving applications with fixed fills, add their stored history measures and append them to Gold.
 
-    A stream-static join would shuffle the whole Silver history for every batch. Here the batch's
-    keys pick their rows out of it first, and each batch sees the history as it is then.
+    A stream-static join would shuffle the whole Silver history for every batch. Here the batch's keys
+    pick their rows out of it, as it is then. Gold is not read; an application sent again replaces its row.
     """
     lake = Lake(root)
 
-    def append(batch: DataFrame, _batch_id: int) -> None:
-        with cached(clean_applications(batch, fills)) as clean:
-            history = read_layer(batch.sparkSession, lake.silver_history)
-            measures = join_lookup(history, clean.select(APPLICANT), [APPLICANT], "left_semi")
-            with cached(build_gold(clean, measures)) as gold:
-                append_layer(gold, lake.gold, APPLICANT)
+    def with_history(batch: DataFrame) -> DataFrame:
+        clean = materialize(clean_applications(batch, fills))
+        history = read_layer(batch.sparkSession, lake.silver_history)
+        return build_gold(clean, rows_with_keys(history, clean.select(APPLICANT)))
 
-    return start(drop_low_signal(raw).writeStream.foreachBatch(append), root, "applications_to_gold", every)
+    return start_keyed_updates(drop_low_signal(raw), with_history, lake.gold, root, "applications_to_gold", every)

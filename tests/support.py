@@ -95,6 +95,22 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def unreadable(folder: str) -> Iterator[None]:
+    """Blank the Parquet files that are now below a folder for one block, so that reading any of them fails."""
+    contents = {path: path.read_bytes() for path in Path(folder).rglob("*.parquet")}
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
+def stored_files(folder: str) -> set[tuple[Path, int]]:
+    """The Parquet files below a folder, each with the time it was written."""
+    return {(path, path.stat().st_mtime_ns) for path in Path(folder).rglob("*.parquet")}
+
+
 def _columns(result: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in result.schema]
 

@@ -10,7 +10,7 @@ from riskframe.functions.tokens import vector_to_payload
 from riskframe.operators.encoding import FeatureLayout, stress_vector
 from riskframe.plans.holdout_sql import STORED_MODEL_METRICS
 from riskframe.plans.layers import raw_tables
-from riskframe.sources.layers import read_layer
+from riskframe.sources.layers import read_layer, upsert_layer
 from riskframe.sources.models import NoModelError
 from tests.support import land_raw_files, rows, sql_rows
 
@@ -50,6 +50,16 @@ def test_from_raw_files_to_a_drift_verdict(spark, tiny_tables, tmp_path, root, c
     assert run("check-drift", "--as-of", "2020-01-01")["status"] == "no_data"
     assert run("monitor-constraints") == {"violations": 0}
 
+    run("stream", "file-verdicts")
+    assert sum(run("settle-requests", "--as-of", "2999-01-01", "--trees", 2).values()) > 0
+
+    upsert_layer(gold.limit(1).withColumn("contract_type", F.lit("A new kind")), lake.gold, ["sk_id_curr"])
+    run("compact")
+    run("baseline")
+    run("serve", "--requests", tmp_path / "requests", "--run-id", "later")
+    assert FeatureLayout.fit(read_layer(spark, lake.gold)).width == layout.width + 1
+    assert spark.read.text(f"{lake.captures}/later").count() == raw.count()
+
 
 def test_outside_models_are_gated_on_a_csv_matrix(spark, small_tables, tmp_path, root, capsys):
     matrix = str(tmp_path / "matrix")

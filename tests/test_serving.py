@@ -14,6 +14,7 @@ from riskframe.operators.ensembles import Ensemble, Node, margins
 from riskframe.plans import holdout
 from riskframe.plans.captures import sample_capture_log
 from riskframe.plans.holdout_sql import SOUND_LINES
+from riskframe.plans.layers import raw_tables
 from riskframe.policy import PENDING
 from riskframe.runtime import shared_folder
 from riskframe.sources import models
@@ -174,3 +175,11 @@ def test_a_model_serves_only_while_it_is_approved(spark, root):
     registry.decide(1, approve=False)
     with pytest.raises(models.NoModelError):
         registry.load()
+
+
+def test_a_model_without_fills_refuses_raw_applications(spark, tiny_tables, root):
+    registry = Registry(spark, Lake(root).registry)
+    registry.store("outside", Ensemble((THREE_WAYS,)), ["ext_source_1"])
+    registry.register({"outside": {}})
+    with pytest.raises(ValueError, match="without fills"):
+        serving.score_portfolio(*raw_tables(spark, tiny_tables), registry.load(PENDING), root)

@@ -9,30 +9,62 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from riskframe.functions.tokens import vector_to_payload
 from riskframe.jobs import monitoring
 from riskframe.jobs import training as training_job
 from riskframe.jobs.lifecycle import run_lifecycle
+from riskframe.jobs.retraining import settle_requests
 from riskframe.jobs.training import TrainingRun
+from riskframe.jobs.vocabulary import group_rare_categories
 from riskframe.operators import experiments
+from riskframe.operators.cleaning import column_medians
+from riskframe.operators.encoding import FeatureLayout, feature_matrix, stress_vector
 from riskframe.operators.scoring import StoredModel, score_applications
-from riskframe.operators.splitting import stratified_folds
-from riskframe.operators.training import Boosting, fit_model, unfilled_gold
+from riskframe.operators.splitting import stratified_folds, stratified_split, train_and_test
+from riskframe.operators.training import Boosting, fit_model, predict, train_classifier, unfilled_gold
 from riskframe.plans import training
 from riskframe.plans.captures import CHECK_TIME
-from riskframe.plans.layers import lake_with_gold, raw_tables
+from riskframe.plans.features_sql import ORGANIZATION_GROUPS
+from riskframe.plans.layers import gold_table, lake_with_gold, raw_tables
 from riskframe.policy import PENDING, PROBABILITY
 from riskframe.runtime import materialize
+from riskframe.schemas import TABLES
 from riskframe.sources import models
-from riskframe.sources.baseline import feature_names, stored_baseline
+from riskframe.sources.baseline import read_baseline, read_constraints, stored_baseline
+from riskframe.sources.lake import Lake
+from riskframe.sources.layers import write_layer
 from riskframe.sources.registry import Registry
 from riskframe.sources.reports import read_evaluation_reports
 from riskframe.sources.tables import read_table
-from tests.support import assert_same_rows, land_raw_files, rows
+from riskframe.streaming.common import table_stream
+from riskframe.streaming.monitoring import start_file_verdicts
+from tests.support import assert_same_rows, at, capture_line, land_raw_files, rows, settings, sql_rows, table
 
 # Enough trees for tests of plumbing. Tests of model quality use the settings of the studies.
 FEW_TREES = Boosting(rounds=3)
 
 
+def with_easy_target(applications):
+    """A label that even a few trees learn well enough to pass the gate."""
+    return applications.withColumn("target", F.when(F.col("ext_source_2") < 0.4, 1).otherwise(0))
+
+
+def auc_by_ranks(scored):
+    frame = scored.select("target", PROBABILITY).toPandas()
+    defaults = frame.target.sum()
+    wins = frame[PROBABILITY].rank()[frame.target == 1].sum() - defaults * (defaults + 1) / 2
+    return wins / (defaults * (len(frame) - defaults))
+
+
+@pytest.fixture
+def saved_paths(monkeypatch):
+    """The folders into which models are saved."""
+    paths, save = [], models.save_model
+    for module in (models, training):
+        monkeypatch.setattr(module, "save_model", lambda *arguments: paths.append(arguments[-1]) or save(*arguments))
+    return paths
+
+
 def test_the_production_settings_are_the_defaults():
     assert Boosting() == Boosting(max_depth=5, learning_rate=0.05, rounds=200, positive_weight=11.39)
 
@@ -65,10 +97,13 @@ def test_every_application_is_scored_whatever_it_lacks(spark, awkward_tables):
     assert all(0 <= probability <= 1 and flag == (probability >= 0.5) for *_, probability, flag in scored)
 
 
-def test_the_saved_folder_alone_gives_the_same_scores(spark, awkward_tables):
+def test_the_saved_folder_alone_gives_the_same_scores(spark, awkward_tables, saved_paths):
     scored = training.save_reload_score(spark, awkward_tables, FEW_TREES).toPandas()
     assert len(scored) == 310 and (scored.probability_before == scored.probability_after).all()
     assert scored.groupby("target").probability_after.mean().is_monotonic_increasing
+    saved = models.load_model(spark, *saved_paths)
+    assert saved.medians == column_medians(raw_tables(spark, awkward_tables)[0])
+    assert saved.layout == FeatureLayout.fit(gold_table(spark, awkward_tables))
 
 
 def test_a_fold_is_scored_without_anything_fitted_on_it(spark, tiny_tables):
@@ -130,7 +165,8 @@ def test_a_model_above_the_gate_gets_the_next_version(spark, large_tables):
     assert summary.auc >= 0.70
 
 
-def test_stale_captures_start_no_training(spark, awkward_tables):
+def test_stale_captures_start_no_training(spark, awkward_tables, monkeypatch):
+    monkeypatch.setattr(training, "gold_table", lambda *_: pytest.fail("built Gold without any drift"))
     outcome = training.retrain_on_drift(spark, awkward_tables, CHECK_TIME + timedelta(days=4))
     assert rows(outcome) == [("no_data", 0, False, *[None] * 5)]
 
@@ -148,20 +184,111 @@ def test_one_drifted_file_trains_one_model(spark, awkward_tables, monkeypatch):
     assert [verdict["run_id"] for verdict in verdicts] == [run.name] * 2
 
 
-def test_the_closed_loop_serves_the_model_it_trained(spark, large_tables, root):
-    lake = land_raw_files(*raw_tables(spark, large_tables), root)
-    requests, lines = (read_table(spark, large_tables, name) for name in ("scoring_requests", "capture_lines"))
-    names = feature_names(stored_baseline(spark, large_tables))
-    stages = run_lifecycle(root, "first", requests, names, lambda _: True, lines, CHECK_TIME, experiments.STUDY)
-    assert rows(stages, "step_no", "stage", "outcome", "model_version") == [
-        (1, "gold", "written", None),
-        (2, "training", "registered", 1),
-        (3, "approval", "Approved", 1),
-        (4, "scoring", "captured", 1),
-        (5, "baseline", "written", None),
-        (6, "drift_check", "drift_detected", None),
-        (7, "retraining", "registered", 2),
-    ]
-    assert rows(Registry(spark, lake.registry).packages(), "model_version", "approval_status") == [
-        (1, "Approved"), (2, PENDING)
+@pytest.mark.parametrize(("factor", "status", "retrained"), [(1, "ok", None), (5, "drift_detected", 2)])
+def test_the_closed_loop_judges_what_its_own_model_served(spark, tiny_tables, root, factor, status, retrained):
+    raw, credits = raw_tables(spark, tiny_tables)
+    lake, gold = land_raw_files(with_easy_target(raw), credits, root), gold_table(spark, tiny_tables)
+    layout = FeatureLayout.fit(gold)
+    body = vector_to_payload(stress_vector(layout.vector(), layout.names, factor=factor))
+    requests = gold.withColumn("body", body).selectExpr(
+        "sk_id_curr AS request_id", "now() AS received_at", "'endpoint' AS route", "body"
+    )
+    report = run_lifecycle(root, "first", materialize(requests), layout.names, lambda _: True, settings=FEW_TREES)
+    found = rows(report, "traffic", "serving_version", "capture_count", "status", "retrain_version")
+    assert found == [("own", 1, 300, status, retrained)]
+    packages = rows(Registry(spark, lake.registry).packages(), "model_version", "approval_status")
+    assert packages == [(1, "Approved"), (2, PENDING)][: retrained or 1]
+
+
+def test_each_daily_check_trains_once_for_its_fresh_requests(
+    spark, tiny_tables, small_baseline, tmp_path, root, monkeypatch
+):
+    arrivals = {"stale": "05T21:59:59.999999", "edge": "05T22:00", "midnight": "06T00:00"}
+    arrivals |= {"after": "06T00:00:00.000001", "next": "06T23:00"}
+    times = {f"{name}.jsonl": at(f"2026-03-{time}") for name, time in arrivals.items()}
+    lines = [(path, 1, time, capture_line("0,0,99", time=f"{time:%FT%TZ}")) for path, time in times.items()]
+    table(spark, "capture_lines", lines).write.parquet(inbox := str(tmp_path / "inbox"))
+    start_file_verdicts(table_stream(spark, inbox, TABLES["capture_lines"]), small_baseline, root).awaitTermination()
+    write_layer(with_easy_target(gold_table(spark, tiny_tables)), Lake(root).gold)
+
+    def settle(as_of=None):
+        return rows(settle_requests(spark, root, as_of, FEW_TREES).drop("violation_count", "auc"))
+
+    expected = [
+        ("after.jsonl", at("2026-03-07"), "expired", None, None),
+        ("edge.jsonl", at("2026-03-06"), "retrained", 1, 1),
+        ("midnight.jsonl", at("2026-03-06"), "retrained", 1, 1),
+        ("next.jsonl", at("2026-03-07"), "retrained", 2, 2),
+        ("stale.jsonl", at("2026-03-06"), "expired", None, None),
     ]
+    assert settle(at("2026-03-06")) == [row for row in expected if row[1] == at("2026-03-06")]
+    assert settle() == expected
+    monkeypatch.setattr(training_job, "train_classifier", lambda *_: pytest.fail("trained a second time"))
+    assert settle() == expected
+    assert rows(Registry(spark, Lake(root).registry).packages(), "approval_status") == [(PENDING,)] * 2
+
+
+def test_neither_the_input_layout_nor_the_cluster_width_changes_the_model(spark):
+    features = "transform(sequence(1, 5), n -> if(hash(id, -n) % 7 = 0, NULL, hash(id, n) / 2e9D)) AS features"
+    matrix = spark.range(30_000).selectExpr("int(hash(id, 1) / 2 + hash(id, 0) / 2 > 7e8) AS target", features)
+    probabilities = []
+    for layout, width in ((matrix.coalesce(1), "2"), (matrix.repartition(13), "31")):
+        with settings(spark, {"spark.sql.shuffle.partitions": width}):
+            probabilities.append(rows(predict(matrix, train_classifier(layout, FEW_TREES)), PROBABILITY))
+    assert probabilities[0] == probabilities[1]
+
+
+def test_twelve_thousand_categories_are_all_profiled_and_trained_on(spark, root):
+    scores = [f"id / 7 AS ext_source_{n}" for n in (1, 3)] + [f"0 AS ext_source_{n}_missing" for n in (1, 3)]
+    gold = spark.range(3_000).selectExpr(
+        "id AS sk_id_curr", "int(id < 300) AS target", *scores, *(f"string(id) AS text_{n}" for n in range(4))
+    )
+    write_layer(gold, Lake(root).gold)
+    width = monitoring.generate_baseline(spark, root).width
+    assert width == 4 + 12_000 - 4 == read_constraints(spark, Lake(root).constraints).count()
+    assert read_baseline(spark, Lake(root).statistics).filter(F.col("mean") == 1 / 3_000).count() == 12_000 - 4
+    summary = TrainingRun(spark, root, "wide").run(Boosting(rounds=1, max_depth=2))
+    assert summary.feature_count == width and summary.auc > 0.9
+
+
+def test_a_saved_grouping_reaches_baseline_model_and_registry(spark, tiny_tables, root):
+    lake, (raw, credits) = Lake(root), raw_tables(spark, tiny_tables)
+    rare = F.col("sk_id_curr") % 4 == 0
+    changes = {"organization_type": F.when(rare, F.hex("sk_id_curr")).otherwise("Bank"), "target": rare.cast("int")}
+    write_layer(gold_table(spark, tiny_tables).withColumns(changes), lake.gold)
+    assert group_rare_categories(spark, root, ["organization_type"]) == {"organization_type": ["Bank"]}
+    run = TrainingRun(spark, root, "grouped")
+    run.run(FEW_TREES)
+    reloaded, registered = models.load_model(spark, run.model_path), Registry(spark, lake.registry).load(PENDING)
+    assert reloaded.layout == monitoring.generate_baseline(spark, root)
+
+    kinds = F.explode(F.array(F.lit("Bank"), F.lit("never seen"), F.lit(None)))
+    probes = materialize(raw.limit(1).withColumn("organization_type", kinds))
+    for scored in (reloaded.score_raw(probes, credits), score_applications(probes, credits, registered)):
+        levels = rows(scored.select("organization_type", F.col(PROBABILITY) > 0.5))
+        assert levels == [("Bank", False), ("never seen", True), (None, False)]
+
+
+def test_grouped_scoring_reports_each_group_with_its_baseline_share(spark, awkward_tables):
+    scored = training.rare_grouping_train_score(spark, awkward_tables, FEW_TREES).toPandas().sort_values("sk_id_curr")
+    groups = sql_rows(f"SELECT sk_id_curr, organization_group FROM ({ORGANIZATION_GROUPS})", awkward_tables)
+    assert list(zip(scored.sk_id_curr, scored.organization_group)) == groups and scored[PROBABILITY].between(0, 1).all()
+    by_group = scored.groupby("organization_group").agg({"organization_pos": "max", "baseline_share": ["max", "size"]})
+    positions, shares, sizes = by_group.to_numpy().T
+    assert math.isnan(positions[0]) and list(positions[2:] - positions[1:-1]) == [1] * (len(positions) - 2)
+    assert list(shares[1:]) == pytest.approx(sizes[1:] / len(scored))
+
+
+def test_out_of_fold_scores_reach_the_gate(spark, large_tables):
+    assert auc_by_ranks(training.cross_validate_model(spark, large_tables)) >= 0.70
+
+
+def test_both_feature_sets_reach_the_gate(spark, large_tables):
+    assert min(rows(training.history_feature_gain(spark, large_tables), "auc")) >= (0.70,)
+
+
+def test_the_tuned_model_reloads_with_the_reported_test_auc(spark, large_tables, saved_paths):
+    best = training.tune_model(spark, large_tables).filter("is_best").first()
+    _, test = train_and_test(stratified_split(gold_table(spark, large_tables)))
+    assert auc_by_ranks(models.load_model(spark, *saved_paths).score(test)) == pytest.approx(best.test_auc)
+    assert best.test_auc >= 0.70
