@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from riskframe.llm.steps import DOCUMENT_KEY, store, unwrap, wrap_documents
 
 _WORD = r"[\p{L}\p{N}\p{M}]+"
+_SIEVE_CELLS = 2**22
 
 
 @dataclass(frozen=True)
@@ -82,7 +83,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, search: SpacedSeed
     item_key = ["item_id", "item_hash"]
     items = store(benchmark.select("item_id", F.xxhash64("text").alias("item_hash"), "text").distinct())
     texts = wrap_documents(docs).select(*DOCUMENT_KEY, "row.text")
-    hits = store(search.seeds(items.table, "item_word")).lookup(search.seeds(texts, "doc_word"), ["seed"])
+    item_seeds, doc_seeds = store(search.seeds(items.table, "item_word")), search.seeds(texts, "doc_word")
+    hits = item_seeds.lookup(doc_seeds if item_seeds.is_small else _sifted(doc_seeds, item_seeds.table), ["seed"])
     alignments = hits.groupBy(*DOCUMENT_KEY, *item_key, (F.col("doc_word") - F.col("item_word")).alias("shift")).agg(
         F.min("item_word").alias("first_hit"), F.max("item_word").alias("last_hit")
     )
@@ -130,6 +132,19 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: SpacedSeeds
     return unwrap(leaks.lookup(wrap_documents(docs), DOCUMENT_KEY, "left_anti"))
 
 
+def _sifted(seeds: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose seed may be a ``wanted`` one, so that a large benchmark does not shuffle every word of the corpus.
+
+    The sieve is a Bloom filter of at most ``_SIEVE_CELLS`` rows, with three bits of one cell per seed. It lets
+    every wanted seed pass, and about one in a hundred others for a benchmark of ten million words.
+    """
+    cell = F.col("seed").bitwiseAND(_SIEVE_CELLS - 1)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in (40, 46, 52)))
+    sieve = wanted.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
+    passes = (cell == F.col("cell")) & (F.col("bits").bitwiseAND(bits) == bits)
+    return seeds.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def _verified(aligned: DataFrame, search: SpacedSeeds) -> DataFrame:
     """Keep the alignments in which some window of the document's ``words`` is close enough to the ``expected`` ones."""
     expected, window, differs, starts = F.split("expected", " "), F.col("window"), F.col("differs"), F.col("starts")

@@ -25,9 +25,14 @@ class Stored:
     rows: int
     size: int
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be sent to every executor."""
+        return self.size <= BROADCAST_BYTES
+
     def lookup(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``rows`` to this table: by broadcast if it is small, else by a shuffle with salted hot keys."""
-        return join_lookup(rows, self.table, on, how, small=self.size <= BROADCAST_BYTES)
+        return join_lookup(rows, self.table, on, how, self.is_small)
 
     def select(self, *columns: Column | str) -> "Stored":
         """Some of the columns, perhaps renamed. The measured size remains an upper bound."""
