@@ -78,7 +78,7 @@ def fit_chain(
     folds: int = 3,
     max_rows: int = 25_000,
     max_terms: int = 1_000,
-    ridge: float = 0.1,
+    ridge: float = 0.02,
 ) -> ClassifierChain:
     """Train a chain over ``categories``, which are 0/1 columns of ``labels``, in that order.
 
