@@ -113,8 +113,10 @@ def tune(
 
 
 def _run_trials(train: DataFrame, test: DataFrame, setups: Sequence[tuple[FeatureLayout, Boosting]]) -> list[Trial]:
+    rows = train.count()
+
     def run(layout: FeatureLayout, settings: Boosting) -> Trial:
-        classifier = train_classifier(feature_matrix(train, layout), settings)
+        classifier = train_classifier(feature_matrix(train, layout), settings.sized_for(rows))
         return Trial(classifier, evaluate_classifier(feature_matrix(test, layout), classifier))
 
     return run_together(train.sparkSession, *(partial(run, *setup) for setup in setups))

@@ -67,6 +67,7 @@ def saved_paths(monkeypatch):
 
 def test_the_production_settings_are_the_defaults():
     assert Boosting() == Boosting(max_depth=5, learning_rate=0.05, rounds=200, positive_weight=11.39)
+    assert [Boosting().sized_for(rows).parts for rows in (0, 4_000_000, 10**9 + 1)] == [4, 4, 1_001]
 
 
 def test_fresh_reloaded_and_exported_models_agree(spark, awkward_tables, tiny_tables, root):
