@@ -16,6 +16,7 @@ from riskframe.llm.tasks import run_offsets, ship_package
 from riskframe.runtime import cluster_width
 
 _SHARD_BANDS = 1_000_000
+_MOST_TASKS = 100_000
 _KEY_BITS = np.uint64(32)
 _CROWD = 8
 _ROWS_IN_CACHE = 400
@@ -59,7 +60,7 @@ def shared_buckets(rows: DataFrame, count: int, signatures: Signatures, bands: i
     scatter = partial(_scatter, signatures=signatures, bands=bands, band_width=band_width, shards=shards)
     return (
         rows.mapInArrow(scatter, "route long, shard long, keys binary, tags binary")
-        .repartition(shards, "route")
+        .repartition(min(shards, _MOST_TASKS), "route")
         .groupBy("route")
         .applyInArrow(_shared_members, "bucket long, tag long")
         .distinct()
