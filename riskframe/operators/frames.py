@@ -54,9 +54,14 @@ def for_sketching(df: DataFrame, task_bytes: int = SKETCH_TASK_BYTES) -> DataFra
     Every task sends a whole sketch per group to that group's one reducer, so tasks should be large.
     Their size is still bounded, so that a lost one repeats little, and no core is left idle.
     """
+    return df.coalesce(max(cluster_width(df.sparkSession), tasks_to_read(df, task_bytes)))
+
+
+def tasks_to_read(df: DataFrame, task_bytes: int) -> int:
+    """How many tasks it takes to read the sources of ``df`` with at most ``task_bytes`` each."""
     sources = df._jdf.queryExecution().optimizedPlan().collectLeaves()
     source_bytes = sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
-    return df.coalesce(min(max(cluster_width(df.sparkSession), source_bytes // task_bytes + 1), 2**31 - 1))
+    return min(source_bytes // task_bytes + 1, 2**31 - 1)
 
 
 def evaluate_once(df: DataFrame, **expensive: Column) -> DataFrame:
