@@ -45,7 +45,7 @@ def write_layer(df: DataFrame, path: str, sort_by: str | None = None) -> DataFra
 
 def has_layer(spark: SparkSession, path: str) -> bool:
     """Whether a table has been written to ``path`` in full."""
-    return files.exists(spark, f"{path}/_SUCCESS")
+    return any(files.exists(spark, f"{path}/{mark}") for mark in ("_columns.json", "_SUCCESS"))
 
 
 def upsert_layer(

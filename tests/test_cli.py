@@ -50,6 +50,9 @@ def test_from_raw_files_to_a_drift_verdict(spark, tiny_tables, tmp_path, root, c
     assert run("check-drift", "--as-of", "2020-01-01")["status"] == "no_data"
     assert run("monitor-constraints") == {"violations": 0}
 
+    (tmp_path / "inbox").mkdir()
+    for name in ("scoring", "pairing", "history", "applications", "hourly-drift", "archive"):
+        run("stream", name, "--source", tmp_path / "inbox")
     run("stream", "file-verdicts")
     assert sum(run("settle-requests", "--as-of", "2999-01-01", "--trees", 2).values()) > 0
 
