@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riskframe.llm.ragged import Ragged, binary_array, distinct, hash_together, string_bytes
-from riskframe.llm.tasks import run_offsets, ship_package
+from riskframe.llm.tasks import prepare_workers, release_memory, run_offsets
 from riskframe.runtime import cluster_width
 
 _SHARD_BANDS = 1_000_000
@@ -55,7 +55,7 @@ def shared_buckets(rows: DataFrame, count: int, signatures: Signatures, bands: i
     A bucket that is crowded within one batch sends only a few members to its shard and stays together
     elsewhere, so that no shard receives a hot bucket. Small buckets with the same members become one.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     shards = max(count * bands // _SHARD_BANDS + 1, cluster_width(rows.sparkSession))
     scatter = partial(_scatter, signatures=signatures, bands=bands, band_width=band_width, shards=shards)
     return (
@@ -85,6 +85,7 @@ def _scatter(
         surplus = crowded[_CROWD:][buckets[crowded[_CROWD:]] == buckets[crowded[:-_CROWD]]]
         yield _by_shard(np.delete(buckets, surplus), np.delete(members, surplus))
         yield _by_shard(buckets[crowded], members[crowded], route=int(np.bitwise_xor.reduce(tags)))
+    release_memory()
 
 
 def _by_band(signatures: np.ndarray, bands: int, band_width: int) -> np.ndarray:

@@ -20,13 +20,12 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.ragged import Ragged, binary_array, string_bytes
 from riskframe.llm.steps import with_fields
-from riskframe.llm.tasks import bounded_slices, map_texts, ship_package
+from riskframe.llm.tasks import bounded_slices, map_texts, prepare_workers
 from riskframe.llm.tokenizer_files import PieceMemo, load_tokenizer, read_definition, split_pieces, works_piecewise
 
-_SLICE_BYTES = 4 * 1024 * 1024
 _SLICE_TOKENS = 1_000_000
-_PIECES_PER_TRIE = 10_000
-_REMEMBERED_PAIRS = 2**17
+_PIECES_PER_TRIE = 4_000
+_REMEMBERED_PAIRS = 2**15
 # The bytes that a byte-level vocabulary writes as themselves. The others get the characters from U+0100 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
@@ -109,7 +108,8 @@ class Encoder:
     def __init__(self, definition: str) -> None:
         settings = json.loads(definition)
         self._merges = Merges(settings["model"]["vocab"], settings["model"]["merges"])
-        self._split_words = load_tokenizer(definition).pre_tokenizer.pre_tokenize_str
+        without_model = settings | {"model": settings["model"] | {"vocab": {}, "merges": []}}
+        self._split_words = load_tokenizer(json.dumps(without_model)).pre_tokenizer.pre_tokenize_str
         self._specials = {token["content"]: token["id"] for token in settings["added_tokens"]}
         longest_first = sorted(self._specials, key=len, reverse=True)
         self._split_specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
@@ -161,13 +161,13 @@ class BytePairCodec:
     def __init__(self, spark: SparkSession, tokenizer: str) -> None:
         definition = read_definition(spark, tokenizer)
         _check_supported(json.loads(definition))
-        ship_package(spark)
+        prepare_workers(spark)
         self._spark, self._definition = spark, spark.sparkContext.broadcast(definition)
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a text; none for a null or empty one."""
         definition = self._definition
-        return map_texts(self._spark, lambda texts: _encoder(definition.value)(texts), "array<int>", _SLICE_BYTES)(text)
+        return map_texts(self._spark, lambda texts: _encoder(definition.value)(texts), "array<int>")(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of ids; empty for a null or empty list."""
@@ -195,7 +195,7 @@ class BytePairCodec:
             return pa.StructArray.from_arrays(fields, ["token_ids", "n_tokens", "decoded_text"])
 
         fields = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long, decoded_text string"
-        return map_texts(self._spark, there_and_back, fields, _SLICE_BYTES)(text)
+        return map_texts(self._spark, there_and_back, fields)(text)
 
 
 def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.steps import Stored, store
-from riskframe.llm.tasks import gathered, ship_package
+from riskframe.llm.tasks import gathered, prepare_workers
 from riskframe.runtime import shared_folder
 from riskframe.sources.files import staging_folder
 
@@ -25,7 +25,7 @@ def connected_components(links: DataFrame) -> Stored:
     least halve the nodes. No step gathers the neighbours of one node.
     """
     spark = links.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     with staging_folder(spark, shared_folder(spark)) as scratch:
         keep = partial(store, folder=scratch)
         edges = keep(_downhill(links.toDF("node", "root")))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.ragged import Ragged, binary_array, code_points, shingle_hashes, string_bytes
 from riskframe.llm.steps import with_fields
-from riskframe.llm.tasks import map_texts, run_offsets, ship_package, text_slices, valid_text
+from riskframe.llm.tasks import map_texts, prepare_workers, run_offsets, text_slices, valid_text
 from riskframe.runtime import TooLargeError, small_arrow_table
 
 UNDETERMINED = "und"
@@ -152,7 +152,7 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel:
     Tasks count first, so a frequent language is no hot key. More than ``MOST_LANGUAGES`` is an error.
     Without a single labelled letter, the model's only language is ``und``.
     """
-    ship_package(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     examples = labelled.filter(F.isnotnull("lang")).select("lang", valid_text().alias("text"))
     totals = (
         examples.mapInArrow(_count_grams, "lang string, bin int, count long")

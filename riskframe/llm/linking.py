@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from riskframe.llm.components import connected_components, find_roots
 from riskframe.llm.ragged import Ragged, distinct
 from riskframe.llm.steps import Stored, store
-from riskframe.llm.tasks import bounded_slices, map_texts, run_offsets, whole_groups
+from riskframe.llm.tasks import bounded_slices, map_texts, release_memory, run_offsets, whole_groups
 
 FINGERPRINT = ("tag", "check")
 BLOCK_BYTES = 2 * 1024 * 1024
@@ -211,6 +211,7 @@ def _compare_batches(batches: Iterator[pa.RecordBatch], measure: Jaccard) -> Ite
             tiles = batch[offsets[part.start] : offsets[part.stop]]
             one, other = np.array(list(_compare_tiles(tiles, measure)), np.int64).reshape(-1, 2).T
             yield pa.record_batch({"one": one, "other": other})
+        release_memory()
 
 
 def _compare_tiles(tiles: pa.RecordBatch, measure: Jaccard) -> Iterator[tuple[int, int]]:

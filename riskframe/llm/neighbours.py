@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.ragged import Ragged, binary_array, distinct, hash_together, string_bytes
 from riskframe.llm.steps import Stored, store
-from riskframe.llm.tasks import run_offsets, ship_package, whole_groups
+from riskframe.llm.tasks import prepare_workers, run_offsets, whole_groups
 from riskframe.runtime import cluster_width
 
 # A node is its shard followed by its slot in the shard. A link is a score followed by a slot, so that
@@ -62,7 +62,7 @@ def build_graph(
     node needs only the ids that a search for up to ``most_results`` can return. A vector shorter than
     the longest one counts as padded with zeros.
     """
-    ship_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     place = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     firsts = usable_vectors(vectors).withColumn("place", place).filter(F.col("place") <= most_results + 1)
     points = store(firsts.groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")))

@@ -18,10 +18,22 @@ from riskframe.runtime import workspace
 
 SLICE_BYTES = 2 * 1024 * 1024
 _ROW_BYTES = 128
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 7_000_000
 
 
 @cache
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Get a session ready for Python tasks. Unless it has a bound of its own, Arrow batches are kept small.
+
+    A batch is held outside the JVM's heap and again in Python, and Spark's default lets one reach 64 MB of text.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, by way of the shared folder."""
     package = Path(__file__).parents[1]
     if not package.is_dir():
@@ -51,12 +63,19 @@ def map_texts(
         for texts in batches:
             for part in text_slices(texts, slice_bytes):
                 yield function(texts[part])
+                release_memory()
 
-    ship_package(spark)
+    prepare_workers(spark)
     on_column = F.arrow_udf(on_slices, result_type)
     return lambda text: on_column(valid_text(text))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker serves many operators, and would keep the peak of each."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices that cover all rows. Each holds about ``limit``, plus at most one larger row."""
     starts = np.cumsum(sizes, dtype=np.int64) - sizes
