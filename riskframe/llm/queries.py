@@ -1,20 +1,15 @@
 """The corpus operators with their production settings, each applied to a whole table of a data folder."""
 
-import hashlib
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm.bpe import BytePairCodec, encode_documents
+from riskframe.llm.bpe import BytePairCodec, round_trip_documents
 from riskframe.llm.decontamination import flag_contaminated
 from riskframe.llm.language import fit_language_model, identify_languages
 from riskframe.llm.line_dedup import dedup_lines
 from riskframe.llm.near_duplicates import near_duplicate_components
 from riskframe.llm.neighbours import build_graph, search_graph
 from riskframe.llm.quality import co_train, score_quality
-from riskframe.llm.ragged import Ragged
 from riskframe.llm.tables import read_corpus_table
 from riskframe.llm.token_counts import count_tokens
 from riskframe.llm.toxicity import ClassifierChain, fit_chain, score_toxicity
@@ -98,21 +93,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
     codec = BytePairCodec(spark, TRAINING_TOKENIZER)
-    return encode_documents(_texts(spark, data_dir), codec).select(
-        "doc_id",
-        "n_tokens",
-        F.arrow_udf(_digests_of_ids, "string")("token_ids").alias("ids_sha256"),
-        F.sha2(codec.decode("token_ids"), 256).alias("decoded_sha256"),
-    )
+    digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded_text", 256).alias("decoded_sha256")
+    return round_trip_documents(_texts(spark, data_dir), codec, packed=True).select("doc_id", "n_tokens", *digests)
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-
-
-def _digests_of_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """SHA-256 of each list of ids as little-endian unsigned 32-bit integers."""
-    for lists in batches:
-        ids = Ragged.of_lists(lists)
-        digests = [hashlib.sha256(ids.row(row).astype("<u4")).hexdigest() for row in range(len(lists))]
-        yield pa.array(digests, pa.string())
