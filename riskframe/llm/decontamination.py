@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from riskframe.llm.steps import DOCUMENT_KEY, store, unwrap, wrap_documents
 
 _WORD = r"[\p{L}\p{N}\p{M}]+"
-_SIEVE_CELLS = 2**22
 
 
 @dataclass(frozen=True)
@@ -83,8 +82,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, search: SpacedSeed
     item_key = ["item_id", "item_hash"]
     items = store(benchmark.select("item_id", F.xxhash64("text").alias("item_hash"), "text").distinct())
     texts = wrap_documents(docs).select(*DOCUMENT_KEY, "row.text")
-    item_seeds, doc_seeds = store(search.seeds(items.table, "item_word")), search.seeds(texts, "doc_word")
-    hits = item_seeds.lookup(doc_seeds if item_seeds.is_small else _sifted(doc_seeds, item_seeds.table), ["seed"])
+    hits = store(search.seeds(items.table, "item_word")).sifted_lookup(search.seeds(texts, "doc_word"), ["seed"])
     alignments = hits.groupBy(*DOCUMENT_KEY, *item_key, (F.col("doc_word") - F.col("item_word")).alias("shift")).agg(
         F.min("item_word").alias("first_hit"), F.max("item_word").alias("last_hit")
     )
@@ -102,7 +100,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, search: SpacedSeed
             F.array_join(around_hits, " ").alias("expected"),
         )
     )
-    suspects = store(expected.table.select(*DOCUMENT_KEY).distinct()).lookup(texts, DOCUMENT_KEY, "left_semi")
+    suspects = store(expected.table.select(*DOCUMENT_KEY).distinct()).sifted_lookup(texts, DOCUMENT_KEY, "left_semi")
     worded = suspects.select(*DOCUMENT_KEY, F.explode(F.array(words_of("text"))).alias("words"))
     return _verified(expected.lookup(worded, DOCUMENT_KEY), search)
 
@@ -119,7 +117,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: SpacedSeeds
         F.max(F.col("end_word") - F.col("start_word")).alias("overlap_words"),
     )
     return unwrap(
-        store(verdicts).lookup(wrap_documents(docs), DOCUMENT_KEY, "left"),
+        store(verdicts).sifted_lookup(wrap_documents(docs), DOCUMENT_KEY, "left"),
         contaminated=F.isnotnull("overlap_words"),
         item_ids=F.coalesce("item_ids", F.array().cast("array<long>")),
         overlap_words=F.coalesce("overlap_words", F.lit(0)),
@@ -129,20 +127,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: SpacedSeeds
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """The rows that ``flag_contaminated`` finds clean, unchanged."""
     leaks = store(benchmark_overlaps(docs, benchmark, search).select(*DOCUMENT_KEY).distinct())
-    return unwrap(leaks.lookup(wrap_documents(docs), DOCUMENT_KEY, "left_anti"))
-
-
-def _sifted(seeds: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose seed may be a ``wanted`` one, so that a large benchmark does not shuffle every word of the corpus.
-
-    The sieve is a Bloom filter of at most ``_SIEVE_CELLS`` rows, with three bits of one cell per seed. It lets
-    every wanted seed pass, and about one in a hundred others for a benchmark of ten million words.
-    """
-    cell = F.col("seed").bitwiseAND(_SIEVE_CELLS - 1)
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in (40, 46, 52)))
-    sieve = wanted.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
-    passes = (cell == F.col("cell")) & (F.col("bits").bitwiseAND(bits) == bits)
-    return seeds.join(F.broadcast(sieve), passes, "left_semi")
+    return unwrap(leaks.sifted_lookup(wrap_documents(docs), DOCUMENT_KEY, "left_anti"))
 
 
 def _verified(aligned: DataFrame, search: SpacedSeeds) -> DataFrame:

@@ -93,8 +93,8 @@ def similar_texts(texts: DataFrame, buckets: DataFrame, measure: Jaccard) -> Sto
     """
     buckets = store(buckets)
     candidates = store(buckets.table.select("tag").distinct())
-    candidate_texts = candidates.lookup(texts.select(*fingerprint("text"), "text"), ["tag"], "left_semi").distinct()
-    numbered = store(candidate_texts.withColumn("node", F.monotonically_increasing_id()))
+    candidate_texts = candidates.sifted_lookup(texts.select(*fingerprint("text"), "text"), ["tag"], "left_semi")
+    numbered = store(candidate_texts.distinct().withColumn("node", F.monotonically_increasing_id()))
     weight = F.octet_length("text") + _SIGNATURE_BYTES
     nodes = store(numbered.table.select(*FINGERPRINT, "node", weight.alias("weight")))
 

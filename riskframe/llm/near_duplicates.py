@@ -98,12 +98,12 @@ def drop_near_duplicates(docs: DataFrame, measure: HyperMinHash = HyperMinHash()
     verdicts = near_duplicate_components(docs, measure).groupBy(*DOCUMENT_KEY, "kept").count()
     exceptions = store(verdicts.filter(~F.col("kept") | (F.col("count") > 1)).drop("count"))
     wrapped = wrap_documents(docs)
-    kept = exceptions.lookup(wrapped, DOCUMENT_KEY, "left_anti")
+    kept = exceptions.sifted_lookup(wrapped, DOCUMENT_KEY, "left_anti")
 
     repeated = store(exceptions.table.filter("kept"))
     if repeated.rows:
         copy_number = F.row_number().over(Window.partitionBy(*DOCUMENT_KEY).orderBy(F.to_json("row")))
-        copies = repeated.lookup(wrapped, DOCUMENT_KEY, "left_semi").withColumn("copy", copy_number)
+        copies = repeated.sifted_lookup(wrapped, DOCUMENT_KEY, "left_semi").withColumn("copy", copy_number)
         kept = kept.unionByName(copies.filter("copy = 1").drop("copy"))
     return unwrap(kept)
 

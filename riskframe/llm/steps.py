@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import quoted
+from riskframe.llm.sieve import USEFUL_KEYS, build_sieve
 from riskframe.operators.joins import join_lookup, table_bytes
 from riskframe.runtime import materialize
 
@@ -34,6 +35,14 @@ class Stored:
         """Join ``rows`` to this table: by broadcast if it is small, else by a shuffle with salted hot keys."""
         return join_lookup(rows, self.table, on, how, self.is_small)
 
+    def sifted_lookup(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """``lookup`` for a whole corpus in which few rows match: only those that pass a sieve are shuffled."""
+        if self.is_small or self.rows > USEFUL_KEYS:
+            return self.lookup(rows, on, how)
+        possible, absent = build_sieve(self.table, on, self.rows).split(rows)
+        joined = self.lookup(materialize(possible), on, how)
+        return joined if how in ("inner", "left_semi") else joined.unionByName(absent, allowMissingColumns=True)
+
     def select(self, *columns: Column | str) -> "Stored":
         """Some of the columns, perhaps renamed. The measured size remains an upper bound."""
         return Stored(self.table.select(*columns), self.rows, self.size)
