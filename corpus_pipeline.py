@@ -3,6 +3,8 @@
 Every stage takes a session, the documents and the data folder. All but the last return the columns of the documents.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from riskframe.llm.queries import REJECTED_CATEGORIES, TRAINING_TOKENIZER, toxic
 from riskframe.llm.tables import read_corpus_table
 from riskframe.llm.toxicity import drop_toxic
 from riskframe.runtime import workspace
+from riskframe.sources import files
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,11 +54,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read back."""
-    folder = workspace(spark, "corpus")
-    docs = read_corpus_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply the stages to the documents of ``sf_dir``. Each result is written below ``folder`` and read back.
+
+    By default that is a new part of the shared folder. Given the ``folder`` of a stopped run, this continues
+    after its last finished stage and leaves half-written output aside. Inputs are recognised by their
+    path alone, so data that has changed in place needs a new ``folder``.
+    """
+    folder = folder or workspace(spark, "corpus")
+    docs, source = read_corpus_table(spark, sf_dir, "documents"), sf_dir
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        path = f"{folder}/{name}"
+        finished = files.read_document(spark, f"{path}.json")
+        if finished is None or finished["input"] != source:
+            output = f"{path}-{uuid.uuid4().hex}" if files.exists(spark, path) else path
+            stage(spark, docs, sf_dir).write.parquet(output)
+            finished = {"input": source, "output": output}
+            files.write_document(spark, f"{path}.json", finished)
+        source = finished["output"]
+        docs = spark.read.parquet(source)
     return docs
