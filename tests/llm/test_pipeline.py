@@ -3,6 +3,8 @@
 import random
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from riskframe.llm.queries import TRAINING_TOKENIZER
@@ -65,5 +67,28 @@ def test_each_stage_removes_its_own_cases(spark, data_dir, library_tokenizer, mo
     assert_clashes_survive(encoded)
 
 
+def test_a_stopped_run_continues_after_its_last_finished_stage(spark, tiny_tables, small_tables, monkeypatch, root):
+    calls = []
+
+    def drop_odd(spark, docs, data_dir):
+        calls.append("drop_odd")
+        return docs.filter("doc_id % 2 = 0")
+
+    def fail_once(spark, docs, data_dir):
+        calls.append("fail_once")
+        return docs if calls.count("fail_once") > 1 else docs.withColumn("text", F.raise_error("stop").cast("string"))
+
+    def even_ids(folder):
+        return rows(spark.read.parquet(f"{folder}/documents.parquet").filter("doc_id % 2 = 0"), "doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("drop_odd", drop_odd), ("fail_once", fail_once)])
+    with pytest.raises(PySparkException):
+        corpus_pipeline.run(spark, tiny_tables, root)
+    for _ in range(2):
+        assert rows(corpus_pipeline.run(spark, tiny_tables, root), "doc_id") == even_ids(tiny_tables)
+        assert calls == ["drop_odd", "fail_once", "fail_once"]
+    assert rows(corpus_pipeline.run(spark, small_tables, root), "doc_id") == even_ids(small_tables)
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, data_dir):
     assert rows(corpus_pipeline.run(spark, data_dir([], [])), "doc_id", "token_ids") == []
