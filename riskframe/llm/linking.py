@@ -6,8 +6,9 @@ several components. They compare members from outside the largest component with
 them at a time, and then retire those. So every pair of a bucket ends up connected or compared. The
 comparisons run in tiles of bounded bytes, and a tile reports only links that join two components.
 
-Texts that share a template without being similar can crowd a bucket that no link ever settles. Buckets that
-outlast two sweeps therefore lose the members that have too many shingles of their own to be linked.
+Texts that share a template without being similar can crowd a bucket that no link ever settles. The members
+of such buckets are regrouped by their rarest shingles, which keeps every linked pair together (Xiao, Wang,
+Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008).
 """
 
 from abc import ABC, abstractmethod
@@ -19,7 +20,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.llm.components import connected_components, find_roots
@@ -29,6 +30,7 @@ from riskframe.llm.tasks import bounded_slices, map_texts, release_memory, run_o
 
 FINGERPRINT = ("tag", "check")
 BLOCK_BYTES = 2 * 1024 * 1024
+CROWDED_OUTSIDERS = 256
 _SIGNATURE_BYTES = 1024
 _SLICE_BYTES = 256 * 1024
 _SWEEP_GROWTH = 8
@@ -107,8 +109,9 @@ def similar_texts(texts: DataFrame, buckets: DataFrame, measure: Jaccard) -> Sto
         roots = find_roots(roots, merged, "root").unionByName(merged.table)
         members = find_roots(members, merged, "root")
         leaders = store(_leaders(members))
-        if reach and leaders.rows:
-            members = _linkable(leaders.lookup(members, ["bucket"], "left_semi"), node_texts, measure)
+        crowds = leaders.table.filter(F.col("outsiders") > (0 if reach else CROWDED_OUTSIDERS))
+        if leaders.rows and not crowds.isEmpty():
+            members = _disperse(members, store(crowds), node_texts, measure)
             leaders = store(_leaders(members))
         reach = max(reach * _SWEEP_GROWTH, 1)
 
@@ -130,39 +133,64 @@ def with_first_place(places: DataFrame, similar: Stored, place: Column) -> DataF
 
 
 def _leaders(members: DataFrame) -> DataFrame:
-    """For each bucket that spans several components: the largest as ``leader``, and its shortest text as ``anchor``."""
+    """For each bucket that spans several components: the largest as ``leader``, and its shortest text as ``anchor``.
+
+    Of the bucket's ``members``, the ``outsiders`` are not in that component.
+    """
     parts = members.groupBy("bucket", "root").agg(
         F.count("*").alias("size"), F.min(F.struct("weight", "node")).alias("shortest")
     )
     best = F.min(F.struct(-F.col("size"), "shortest", "root"))
     return (
         parts.groupBy("bucket")
-        .agg(F.count("*").alias("components"), best.alias("best"))
-        .filter("components > 1")
-        .select("bucket", F.col("best.root").alias("leader"), F.col("best.shortest.node").alias("anchor"))
+        .agg(F.sum("size").alias("members"), (F.sum("size") - F.max("size")).alias("outsiders"), best.alias("best"))
+        .filter("outsiders > 0")
+        .withColumns({"leader": F.col("best.root"), "anchor": F.col("best.shortest.node")})
+        .drop("best")
     )
 
 
-def _linkable(members: DataFrame, texts: Stored, measure: Jaccard) -> DataFrame:
-    """The members that an exact bound leaves a chance of a link within their bucket.
+def _disperse(members: DataFrame, crowds: Stored, texts: Stored, measure: Jaccard) -> DataFrame:
+    """All members, with those of the ``crowds`` in buckets by rare shingles if that takes fewer comparisons.
 
-    A shingle that only one of the members has is in no intersection, but it is in the union. So a text
-    shares at most its other shingles, and any partner adds at least the bucket's fewest private ones.
+    Otherwise these stay where they are, without the ones that can have no link.
     """
-    members = store(members).table
-    sets = map_texts(members.sparkSession, measure.shingle_sets, "array<long>")
-    shingled = texts.lookup(members.select("node").distinct(), ["node"]).select("node", sets("text").alias("shingles"))
-    owners = (
-        shingled.select("node", F.size("shingles").alias("size"), F.explode_outer("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.count("*").alias("owners"), F.min("node").alias("node"), F.min("size").cast("long").alias("size"))
+
+    def comparisons(leaders: DataFrame) -> float:
+        return leaders.agg(F.sum(F.col("outsiders").cast("double") * F.col("members"))).first()[0] or 0.0
+
+    inside, others = (crowds.select("bucket").lookup(members, ["bucket"], how) for how in ("left_semi", "left_anti"))
+    regrouped = _by_rare_shingles(inside.drop("bucket").distinct(), texts, measure)
+    if comparisons(_leaders(regrouped)) >= comparisons(crowds.table):
+        regrouped = store(regrouped.select("node").distinct()).lookup(inside, ["node"], "left_semi")
+    return store(others.unionByName(regrouped)).table
+
+
+def _by_rare_shingles(nodes: DataFrame, texts: Stored, measure: Jaccard) -> DataFrame:
+    """Buckets in which linked nodes of different components meet under the rarest shingle that they share.
+
+    From that shingle on, a text has its ``rest`` left for the intersection. The partner's rarer shingles
+    only add to the union, and it has at least the bucket's ``fewest`` of them. Shingles that occur in
+    just one component count as the rarest, and get no bucket.
+    """
+    sets = map_texts(nodes.sparkSession, measure.shingle_sets, "array<long>")
+    shingled = store(texts.lookup(nodes, ["node"]).select(*nodes.columns, sets("text").alias("shingles"))).table
+    shingles = shingled.select(
+        *nodes.columns, F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("bucket")
     )
-    private = store(owners.filter("owners = 1").groupBy("node", "size").agg(F.count("*").alias("private")))
-    counted = private.lookup(members, ["node"], "left").fillna({"private": 0})
-    fewest = store(counted.groupBy("bucket").agg(F.min("private").alias("fewest")))
-    size = F.col("size")
-    possible = size.isNull() | (100 * (size - F.col("private")) >= measure.percent * (size + F.col("fewest")))
-    return store(fewest.lookup(counted, ["bucket"]).filter(possible).select(*members.columns)).table
+
+    def in_mixed_buckets(rows: DataFrame, figure: Column) -> DataFrame:
+        figures = rows.groupBy("bucket").agg(figure, (F.min("root") < F.max("root")).alias("mixed"))
+        return store(figures.filter("mixed").drop("mixed")).lookup(rows, ["bucket"])
+
+    size, rest = F.col("size"), F.col("rest")
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("owners"), "bucket")
+    counted = in_mixed_buckets(shingles, F.count("*").alias("owners"))
+    ranked = counted.withColumn("rest", F.row_number().over(commonest_first).cast("long"))
+    prefixes = store(ranked.filter(100 * rest >= measure.percent * size).drop("owners")).table
+    bounded = in_mixed_buckets(prefixes, F.min(size - rest).alias("fewest"))
+    possible = 100 * rest >= measure.percent * (size + F.col("fewest"))
+    return store(bounded.filter(possible).select("bucket", *nodes.columns)).table
 
 
 def _seat(members: DataFrame, leaders: Stored, reach: int) -> tuple[DataFrame, DataFrame]:

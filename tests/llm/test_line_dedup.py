@@ -2,6 +2,7 @@
 
 import random
 
+from riskframe.llm import linking
 from riskframe.llm.line_dedup import dedup_lines, drop_duplicate_lines, duplicate_lines
 from riskframe.runtime import local_table
 from tests.llm.corpora import (
@@ -41,6 +42,24 @@ def test_one_line_of_each_component_stays(spark, no_broadcasts):
     assert 100 < sum(removed for *_, removed in expected)
 
 
+def test_templated_lines_are_regrouped_into_small_buckets_and_lose_no_link(spark, monkeypatch):
+    def measured(*arguments):
+        members = disperse(*arguments)
+        largest.append(members.groupBy("bucket").count().agg({"count": "max"}).first()[0] or 0)
+        return members
+
+    largest, disperse, draw = [], linking._disperse, random.Random(2)
+    monkeypatch.setattr(linking, "CROWDED_OUTSIDERS", 0)
+    monkeypatch.setattr(linking, "_disperse", measured)
+    fields = [(draw.randrange(10**7, 10**8), draw.randrange(10**7, 10**8)) for _ in range(600)]
+    fields += [(order, customer // 10**digits) for digits, (order, customer) in zip([1, 3, 5] * 20, fields)]
+    template = "Order {} was shipped from our main warehouse to the customer with number {} as agreed."
+    texts = [template.format(*pair) for pair in fields]
+    expected = list(by_all_pairs(texts))
+    assert rows(dedup_lines(documents(spark, texts))) == expected
+    assert sum(removed for *_, removed in expected) >= 60 and max(largest) < 20
+
+
 def test_the_threshold_is_inclusive_and_links_chain(spark):
     # Each line has one more shingle than the last: 3, 4, 5 and 6.
     texts = ["abcdefg\nabcdefghij", "abcdefgh", "abcdefghi"]
