@@ -3,16 +3,22 @@
 A seed hashes the words under the 1s of a mask and ignores those under the 0s, so it still hits where
 words were substituted (Ma, Tromp and Li, "PatternHunter", 2002). A hit fixes how a document and a
 benchmark item are aligned, and the words around it are then compared one by one.
+
+Items often share a template, whose seeds would pair every document that has it with every such item.
+Around a crowded seed, masks as long as the whole window are joined instead. They hit only true overlaps.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.steps import DOCUMENT_KEY, store, unwrap, wrap_documents
+from riskframe.llm.steps import DOCUMENT_KEY, Stored, store, unwrap, wrap_documents
 
+CROWDED_PLACES = 16
+_ITEM_KEY = ("item_id", "item_hash")
 _WORD = r"[\p{L}\p{N}\p{M}]+"
 
 
@@ -52,6 +58,14 @@ class SpacedSeeds:
                 return count
         return -1
 
+    def whole_masks(self) -> list[str]:
+        """For every length that an overlap can have, a mask for each choice of the words that may differ."""
+        return [
+            "".join("0" if place in ignored else "1" for place in range(length))
+            for length in range(self.span, self.window + 1)
+            for ignored in combinations(range(length), self.tolerance(length))
+        ]
+
     def seeds(self, texts: DataFrame, position: str) -> DataFrame:
         """In place of ``text``: a row with a ``seed`` for every mask at every word ``position``."""
         keys = [name for name in texts.columns if name != "text"]
@@ -62,7 +76,7 @@ class SpacedSeeds:
             for number, mask in enumerate(self.masks)
         ]
         return (
-            texts.select(*keys, F.transform(words_of("text"), lambda word: F.xxhash64(word)).alias("hashes"))
+            texts.select(*keys, _word_hashes("text").alias("hashes"))
             .select(*keys, hashes, F.explode(starts).alias(position))
             .select(*keys, position, F.explode(F.array(*by_mask)).alias("seed"))
         )
@@ -73,24 +87,25 @@ def words_of(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
-def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, search: SpacedSeeds = SpacedSeeds()) -> DataFrame:
+def benchmark_overlaps(
+    docs: DataFrame, benchmark: DataFrame, search: SpacedSeeds = SpacedSeeds(), every_item: bool = True
+) -> DataFrame:
     """One row per alignment with a verified overlap: ``doc_id``, ``text_hash``, ``item_id`` and its words.
 
-    ``benchmark`` has an integer ``item_id`` and a ``text``. The overlaps of an alignment lie within the
-    document's words from ``start_word`` (counted from 0) to before ``end_word``.
+    ``benchmark`` has an integer ``item_id`` and a ``text``; the smallest id stands for all copies of a text.
+    The overlaps of an alignment lie within the document's words from ``start_word`` (counted from 0) to
+    before ``end_word``. Without ``every_item`` the same documents are found, but a passage that many
+    items share is reported for only one of them.
     """
-    item_key = ["item_id", "item_hash"]
-    items = store(benchmark.select("item_id", F.xxhash64("text").alias("item_hash"), "text").distinct())
+    items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
+    items = store(items.withColumn("item_hash", F.xxhash64("text")))
     texts = wrap_documents(docs).select(*DOCUMENT_KEY, "row.text")
-    hits = store(search.seeds(items.table, "item_word")).sifted_lookup(search.seeds(texts, "doc_word"), ["seed"])
-    alignments = hits.groupBy(*DOCUMENT_KEY, *item_key, (F.col("doc_word") - F.col("item_word")).alias("shift")).agg(
-        F.min("item_word").alias("first_hit"), F.max("item_word").alias("last_hit")
-    )
+    alignments = _alignments(texts, items, search, every_item)
 
     begin = F.greatest(F.col("first_hit") - (search.window - search.span), -F.col("shift"), F.lit(0))
     around_hits = F.slice("words", begin + 1, F.col("last_hit") + search.window - begin)
     expected = store(
-        items.lookup(store(alignments).table, item_key)
+        items.lookup(alignments, _ITEM_KEY)
         .withColumn("words", words_of("text"))
         .select(
             *DOCUMENT_KEY,
@@ -109,7 +124,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: SpacedSeeds
     """Every row with ``contaminated``, the sorted ``item_ids`` that it overlaps, and its longest ``overlap_words``.
 
     Whole texts are searched. A null, empty or too short text is clean, and so is everything if the
-    benchmark is empty. Repeated rows and items change nothing. An item with a null id counts but is not listed.
+    benchmark is empty. Repeated rows change nothing, and copies of an item are listed by their smallest id.
+    An item with a null id counts but is not listed.
     """
     overlaps = benchmark_overlaps(docs, benchmark, search)
     verdicts = overlaps.groupBy(*DOCUMENT_KEY).agg(
@@ -126,16 +142,78 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: SpacedSeeds
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """The rows that ``flag_contaminated`` finds clean, unchanged."""
-    leaks = store(benchmark_overlaps(docs, benchmark, search).select(*DOCUMENT_KEY).distinct())
+    leaks = store(benchmark_overlaps(docs, benchmark, search, every_item=False).select(*DOCUMENT_KEY).distinct())
     return unwrap(leaks.sifted_lookup(wrap_documents(docs), DOCUMENT_KEY, "left_anti"))
 
 
+def _word_hashes(text: Column | str) -> Column:
+    return F.transform(words_of(text), lambda word: F.xxhash64(word))
+
+
+def _alignments(texts: DataFrame, items: Stored, search: SpacedSeeds, every_item: bool) -> DataFrame:
+    """Each document, item and ``shift`` between them that has hits, with the item's ``first_hit`` and ``last_hit``."""
+    alignment = [*DOCUMENT_KEY, *_ITEM_KEY, (F.col("doc_word") - F.col("item_word")).alias("shift")]
+    extent = F.min("item_word").alias("first_hit"), F.max("item_word").alias("last_hit")
+    placed, doc_seeds = store(search.seeds(items.table, "item_word")), search.seeds(texts, "doc_word")
+    crowded = store(placed.table.groupBy("seed").count().filter(F.col("count") > CROWDED_PLACES).select("seed"))
+    if not crowded.rows:
+        return store(placed.sifted_lookup(doc_seeds, ["seed"]).groupBy(*alignment).agg(*extent)).table
+
+    # A crowded seed is listed once and without an item, so one pass over the corpus finds both kinds of hits.
+    rare, common = (crowded.lookup(placed.table, ["seed"], how) for how in ("left_anti", "left_semi"))
+    hits = store(rare.unionByName(crowded.table, allowMissingColumns=True)).sifted_lookup(doc_seeds, ["seed"])
+    spots = F.collect_set(F.when(F.isnull("item_word"), F.col("doc_word"))).alias("spots")
+    found = store(hits.groupBy(*alignment).agg(*extent, spots)).table
+
+    in_docs = store(found.filter(F.isnull("shift")).select(*DOCUMENT_KEY, "spots"))
+    in_items = store(common.groupBy(*_ITEM_KEY).agg(F.collect_set("item_word").alias("spots")))
+    doc_windows = _windows_around(in_docs.sifted_lookup(texts, DOCUMENT_KEY), DOCUMENT_KEY, "doc_word", search)
+    item_windows = _windows_around(in_items.lookup(items.table, _ITEM_KEY), _ITEM_KEY, "item_word", search)
+    close = _close_windows(doc_windows, item_windows, search, every_item).groupBy(*alignment).agg(*extent)
+
+    both = found.filter(F.isnotnull("shift")).drop("spots").unionByName(close)
+    widest = F.min("first_hit").alias("first_hit"), F.max("last_hit").alias("last_hit")
+    return store(both.groupBy(*DOCUMENT_KEY, *_ITEM_KEY, "shift").agg(*widest)).table
+
+
+def _windows_around(texts: DataFrame, keys: Sequence[str], position: str, search: SpacedSeeds) -> DataFrame:
+    """The ``position`` and word ``hashes`` of every window that covers a seed at one of a text's ``spots``.
+
+    A window is cut short where its text of ``n_words`` words ends.
+    """
+    words, slack = F.col("words"), search.window - search.span
+    starts = F.transform("spots", lambda spot: F.sequence(F.greatest(spot - slack, F.lit(0)), spot))
+    start = F.col(position)
+    return (
+        texts.select(*keys, F.array_distinct(F.flatten(starts)).alias("starts"), _word_hashes("text").alias("words"))
+        .select(*keys, words, F.explode_outer("starts").alias(position))
+        .select(*keys, start, F.size(words).alias("n_words"), F.slice(words, start + 1, search.window).alias("hashes"))
+    )
+
+
+def _close_windows(in_docs: DataFrame, in_items: DataFrame, search: SpacedSeeds, every_item: bool) -> DataFrame:
+    """The windows of documents and of items that agree under a whole mask. Equal windows are searched once."""
+    mask, size, place = F.col("mask"), F.size("hashes"), [*_ITEM_KEY, "item_word"]
+    masks, passage = F.explode(F.lit(search.whole_masks())), F.xxhash64("hashes").alias("passage")
+    seed = F.xxhash64(mask, F.filter("hashes", lambda _, at: F.substring(mask, at + 1, 1) == "1")).alias("seed")
+
+    def places_by(key: str, rows: DataFrame) -> Stored:
+        first = rows.groupBy(key).agg(F.min(F.struct(*place)).alias("first")).select(key, "first.*")
+        return store(rows.select(key, *place).distinct() if every_item else first)
+
+    whole = in_items.filter(size == F.least("n_words", F.lit(search.window)))
+    index = places_by("seed", whole.withColumn("mask", masks).filter(F.length(mask) == size).select(seed, *place))
+    searched = in_docs.select("hashes").distinct().withColumn("mask", masks).filter(F.length(mask) <= size)
+    matches = places_by("passage", index.sifted_lookup(searched.select(passage, seed), ["seed"]))
+    return matches.lookup(in_docs.select(*DOCUMENT_KEY, "doc_word", passage), ["passage"])
+
+
 def _verified(aligned: DataFrame, search: SpacedSeeds) -> DataFrame:
     """Keep the alignments in which some window of the document's ``words`` is close enough to the ``expected`` ones."""
     expected, window, differs, starts = F.split("expected", " "), F.col("window"), F.col("differs"), F.col("starts")
-    length = F.least(F.size(expected), F.size("words") - F.col("offset"))
-    found = F.slice("words", F.col("offset") + 1, length)
-    mismatches = F.zip_with(found, F.slice(expected, 1, length), lambda one, other: one != other)
+    # Cut out in a step of its own, or a long document's words would be copied for each of its alignments.
+    found = F.explode(F.array(F.slice("words", F.col("offset") + 1, F.size(expected))))
+    mismatches = F.zip_with("found", F.slice(expected, 1, F.size("found")), lambda one, other: one != other)
 
     allowed = F.lit([search.tolerance(size) for size in range(search.window + 1)])[window]
     close = F.filter(
@@ -143,7 +221,8 @@ def _verified(aligned: DataFrame, search: SpacedSeeds) -> DataFrame:
         lambda start: F.size(F.array_remove(F.slice(differs, start + 1, window), False)) <= allowed,
     )
     return (
-        aligned.withColumn("differs", mismatches)
+        aligned.withColumn("found", found)
+        .withColumn("differs", mismatches)
         .withColumn("starts", F.explode(F.array(close)))
         .filter(F.size(starts) > 0)
         .select(

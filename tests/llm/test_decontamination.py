@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from riskframe.llm import decontamination
 from riskframe.llm.decontamination import SpacedSeeds, benchmark_overlaps, drop_contaminated, flag_contaminated
 from riskframe.runtime import local_table
 from tests.llm.corpora import ODD_TEXTS, assert_clashes_survive, documents, edited, executed_plan, prose, with_clashes
@@ -42,6 +43,39 @@ def test_texts_full_of_chance_hits_equal_the_comparison_of_all_windows(spark, no
     assert rows(flagged, "doc_id", "item_ids") == expected and 20 < sum(bool(ids) for _, ids in expected) < 130
 
 
+def test_whole_masks_find_the_same_overlaps_as_the_seeds_that_they_stand_in_for(spark, monkeypatch, no_broadcasts):
+    draw = random.Random(3)
+    texts, items = ([" ".join(draw.choices("ab", k=draw.randint(7, 22))) for _ in range(n)] for n in (120, 20))
+    docs, items = documents(spark, texts), benchmark(spark, [(None, items[0]), *enumerate(items[1:])])
+    expected = rows(benchmark_overlaps(docs, items))
+    monkeypatch.setattr(decontamination, "CROWDED_PLACES", 1)
+    assert rows(benchmark_overlaps(docs, items)) == expected
+    clean = sorted(set(range(len(texts))) - {doc_id for doc_id, *_ in expected})
+    assert rows(drop_contaminated(docs, items), "doc_id") == [(n,) for n in clean] and 10 < len(clean) < 110
+
+
+@pytest.mark.parametrize(("length", "leaks"), [(10, False), (11, True)])
+def test_a_shared_template_is_verified_at_most_once_per_occurrence(spark, monkeypatch, length, leaks):
+    def around_template(number):
+        own = [f"own{number}x{place}" for place in range(8)]
+        return edited([*own[:4], *ITEM[:length], *own[4:]])
+
+    def counted(aligned, search):
+        assert aligned.count() == (3_400 if leaks else 0)
+        return verified(aligned, search)
+
+    verified = decontamination._verified
+    monkeypatch.setattr(decontamination, "_verified", counted)
+    texts = [*map(around_template, range(400)), " ".join(map(around_template, range(400, 3_400)))]
+    items = benchmark(spark, enumerate(map(around_template, range(5_000, 5_400))))
+    assert drop_contaminated(documents(spark, texts), items).count() == (0 if leaks else len(texts))
+
+
+def test_copies_of_an_item_are_listed_by_their_smallest_id(spark):
+    items = benchmark(spark, [(n, edited(ITEM)) for n in range(500, 4, -1)])
+    assert rows(flag_contaminated(documents(spark, [edited(ITEM)]), items), "item_ids") == [([5],)]
+
+
 def test_a_leak_is_located_at_the_end_of_a_long_text_despite_case_and_punctuation(spark):
     text = edited(prose(3, 200_000)) + " " + ",\n".join(ITEM).upper()
     found = benchmark_overlaps(documents(spark, [text]), benchmark(spark, [(7, edited(ITEM))]))
