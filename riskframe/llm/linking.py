@@ -20,7 +20,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from riskframe.llm.components import connected_components, find_roots
@@ -30,7 +30,6 @@ from riskframe.llm.tasks import bounded_slices, map_texts, release_memory, run_o
 
 FINGERPRINT = ("tag", "check")
 BLOCK_BYTES = 2 * 1024 * 1024
-CROWDED_OUTSIDERS = 256
 _SIGNATURE_BYTES = 1024
 _SLICE_BYTES = 256 * 1024
 _SWEEP_GROWTH = 8
@@ -104,14 +103,13 @@ def similar_texts(texts: DataFrame, buckets: DataFrame, measure: Jaccard) -> Sto
     roots = members.select("node", "root").limit(0)
     node_texts, leaders, reach = numbered.select("node", "text"), store(_leaders(members)), 0
     while leaders.rows:
-        seats, members = _seat(members, leaders, reach)
+        seats, members = _seat(members, leaders.select("bucket", "leader", "anchor"), reach)
         merged = connected_components(_links_in_tiles(seats, node_texts, measure))
         roots = find_roots(roots, merged, "root").unionByName(merged.table)
         members = find_roots(members, merged, "root")
         leaders = store(_leaders(members))
-        crowds = leaders.table.filter(F.col("outsiders") > (0 if reach else CROWDED_OUTSIDERS))
-        if leaders.rows and not crowds.isEmpty():
-            members = _disperse(members, store(crowds), node_texts, measure)
+        if reach and leaders.rows:
+            members = _disperse(members, leaders, node_texts, measure)
             leaders = store(_leaders(members))
         reach = max(reach * _SWEEP_GROWTH, 1)
 
@@ -150,20 +148,23 @@ def _leaders(members: DataFrame) -> DataFrame:
     )
 
 
-def _disperse(members: DataFrame, crowds: Stored, texts: Stored, measure: Jaccard) -> DataFrame:
-    """All members, with those of the ``crowds`` in buckets by rare shingles if that takes fewer comparisons.
+def _disperse(members: DataFrame, leaders: Stored, texts: Stored, measure: Jaccard) -> DataFrame:
+    """The members of unsettled buckets that can still have a link, by rare shingles if that saves comparisons.
 
-    Otherwise these stay where they are, without the ones that can have no link.
+    Where most of them are linked already, they stay in their buckets: near copies share many rare
+    shingles, and each of those could send them to another tile.
     """
 
-    def comparisons(leaders: DataFrame) -> float:
-        return leaders.agg(F.sum(F.col("outsiders").cast("double") * F.col("members"))).first()[0] or 0.0
+    def work(buckets: DataFrame) -> Row:
+        outsiders, size = F.col("outsiders").cast("double"), F.col("members")
+        unlinked = 2 * F.sum(outsiders) > F.sum(size)
+        return buckets.agg(F.sum(outsiders * size).alias("comparisons"), unlinked.alias("mostly_unlinked")).first()
 
-    inside, others = (crowds.select("bucket").lookup(members, ["bucket"], how) for how in ("left_semi", "left_anti"))
-    regrouped = _by_rare_shingles(inside.drop("bucket").distinct(), texts, measure)
-    if comparisons(_leaders(regrouped)) >= comparisons(crowds.table):
-        regrouped = store(regrouped.select("node").distinct()).lookup(inside, ["node"], "left_semi")
-    return store(others.unionByName(regrouped)).table
+    members = store(leaders.select("bucket").lookup(members, ["bucket"], "left_semi")).table
+    regrouped, present = _by_rare_shingles(members.drop("bucket").distinct(), texts, measure), work(leaders.table)
+    if present.mostly_unlinked and (work(_leaders(regrouped)).comparisons or 0) < present.comparisons:
+        return regrouped
+    return store(regrouped.select("node").distinct()).lookup(members, ["node"], "left_semi")
 
 
 def _by_rare_shingles(nodes: DataFrame, texts: Stored, measure: Jaccard) -> DataFrame:
