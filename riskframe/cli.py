@@ -61,7 +61,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def add_boosting(options: argparse.ArgumentParser) -> None:
         options.add_argument("--trees", type=int, default=BOOSTING_ROUNDS, dest="rounds")
-        options.add_argument("--parts", type=int, default=TRAINING_PARTS, help="the tasks that share the rows of a fit")
+        options.add_argument("--parts", type=int, default=TRAINING_PARTS, help="the least number of tasks of a fit")
 
     job("bronze-to-silver", etl.bronze_to_silver, "clean the raw applications and roll up the raw credit history")
     job("silver-to-gold", etl.silver_to_gold, "join the Silver tables into Gold")

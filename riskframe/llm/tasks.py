@@ -14,22 +14,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.runtime import workspace
+from riskframe.runtime import bound_arrow_batches, workspace
 
 SLICE_BYTES = 2 * 1024 * 1024
 _ROW_BYTES = 128
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 7_000_000
 
 
 @cache
 def prepare_workers(spark: SparkSession) -> None:
-    """Get a session ready for Python tasks. Unless it has a bound of its own, Arrow batches are kept small.
-
-    A batch is held outside the JVM's heap and again in Python, and Spark's default lets one reach 64 MB of text.
-    """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    """Get a session ready for Python tasks: small Arrow batches, and this package on the executors."""
+    bound_arrow_batches(spark)
     _ship_package(spark)
 
 

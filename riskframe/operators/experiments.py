@@ -9,12 +9,12 @@ from functools import partial
 from itertools import product
 from typing import NamedTuple
 
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskframe.operators.cleaning import applied_medians
 from riskframe.operators.encoding import FeatureLayout, feature_matrix
+from riskframe.operators.ensembles import Ensemble
 from riskframe.operators.frames import union_parts
 from riskframe.operators.history import HISTORY_FEATURES
 from riskframe.operators.metrics import SCORE, classification_metrics
@@ -30,11 +30,11 @@ STUDY = Boosting(rounds=20)
 class Trial(NamedTuple):
     """A fitted classifier and its metrics on rows that it has not seen."""
 
-    classifier: GBTClassificationModel
+    classifier: Ensemble
     metrics: Row
 
 
-def evaluate_classifier(matrix: DataFrame, classifier: GBTClassificationModel) -> Row:
+def evaluate_classifier(matrix: DataFrame, classifier: Ensemble) -> Row:
     """The ``classification_metrics`` of a classifier on a feature matrix."""
     return classification_metrics(predict(matrix, classifier, SCORE)).first()
 
