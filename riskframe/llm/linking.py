@@ -33,6 +33,7 @@ BLOCK_BYTES = 2 * 1024 * 1024
 _SIGNATURE_BYTES = 1024
 _SLICE_BYTES = 256 * 1024
 _SWEEP_GROWTH = 8
+_FEW_OUTSIDERS = 128
 _STANDARD_ERRORS = 4.5
 
 
@@ -152,16 +153,23 @@ def _disperse(members: DataFrame, leaders: Stored, texts: Stored, measure: Jacca
     """The members of unsettled buckets that can still have a link, by rare shingles if that saves comparisons.
 
     Where most of them are linked already, they stay in their buckets: near copies share many rare
-    shingles, and each of those could send them to another tile.
+    shingles, and each of those could send them to another tile. If the outsiders are also few, comparing
+    them with the rest takes less than a row for every shingle of the rest, so no shingles are listed.
     """
 
     def work(buckets: DataFrame) -> Row:
         outsiders, size = F.col("outsiders").cast("double"), F.col("members")
-        unlinked = 2 * F.sum(outsiders) > F.sum(size)
-        return buckets.agg(F.sum(outsiders * size).alias("comparisons"), unlinked.alias("mostly_unlinked")).first()
+        return buckets.agg(
+            F.sum(outsiders * size).alias("comparisons"),
+            F.sum(size).alias("members"),
+            (2 * F.sum(outsiders) > F.sum(size)).alias("mostly_unlinked"),
+        ).first()
 
     members = store(leaders.select("bucket").lookup(members, ["bucket"], "left_semi")).table
-    regrouped, present = _by_rare_shingles(members.drop("bucket").distinct(), texts, measure), work(leaders.table)
+    present = work(leaders.table)
+    if not present.mostly_unlinked and present.comparisons <= _FEW_OUTSIDERS * present.members:
+        return members
+    regrouped = _by_rare_shingles(members.drop("bucket").distinct(), texts, measure)
     if present.mostly_unlinked and (work(_leaders(regrouped)).comparisons or 0) < present.comparisons:
         return regrouped
     return store(regrouped.select("node").distinct()).lookup(members, ["node"], "left_semi")

@@ -57,6 +57,18 @@ def test_texts_that_only_share_a_template_are_not_compared_pair_by_pair(spark, m
     assert near_duplicate_components(documents(spark, texts)).filter("kept").count() == 300 and reaches == [0, 1]
 
 
+def test_a_few_outsiders_do_not_turn_a_group_of_near_copies_into_a_row_per_shingle(spark, monkeypatch):
+    monkeypatch.setattr(linking, "BLOCK_BYTES", 5_000)
+    stored, store = [], linking.store
+    monkeypatch.setattr(linking, "store", lambda table: stored.append(store(table)) or stored[-1])
+    story = prose(8, 200)
+    copies = [edited(story, place) for place in range(5, 195, 2)]
+    outsiders = [" ".join(story[:164] + prose(300 + n, 36)) for n in range(12)]
+    firsts = assert_equals_all_pairs(spark, [*copies, *outsiders])
+    assert firsts == [0] * len(copies) + list(range(len(copies), len(firsts)))
+    assert not any("shingles" in step.table.columns for step in stored)
+
+
 def test_one_row_of_each_group_stays_whatever_its_id_and_columns(spark):
     words = prose(6, 100)
     records = [(5, edited(words, 9)), (3, edited(words)), (3, edited(words)), (None, edited(words))]
