@@ -13,7 +13,7 @@ from riskframe.operators import ensembles
 from riskframe.operators.encoding import FEATURES
 from riskframe.operators.scoring import StoredModel
 from riskframe.policy import APPLICANT, PROBABILITY
-from riskframe.runtime import collect_small
+from riskframe.runtime import cluster_width, collect_small
 
 _LEAST_CONTRIBUTION = 1e-6
 _COMPARED_PLACES = 9
@@ -22,7 +22,8 @@ _COMPARED_PLACES = 9
 def explain_high_risk(scored: DataFrame, model: StoredModel, reasons: int = 4) -> DataFrame:
     """A row for each of the features that raised a high-risk application's score most, numbered in ``reason_no``.
 
-    ``scored`` comes from ``score_applications`` and is read twice. Only a count per leaf is shuffled.
+    ``scored`` comes from ``score_applications`` and is read twice. Only a count per leaf and the high-risk
+    rows are shuffled. The latter parts scoring from explaining, so that no task needs two Python workers.
     """
     trees = model.ensemble.trees
     counts = ensembles.leaf_counts(scored.select(FEATURES), model.ensemble)
@@ -40,6 +41,8 @@ def explain_high_risk(scored: DataFrame, model: StoredModel, reasons: int = 4) -
     position = F.col("reason.pos")
     return (
         scored.filter(F.col("risk_level") == "high")
+        .select(APPLICANT, FEATURES, PROBABILITY)
+        .repartition(cluster_width(scored.sparkSession), APPLICANT)
         .withColumn("contributions", contributions)
         .select(APPLICANT, FEATURES, PROBABILITY, F.posexplode(best).alias("place", "reason"))
         .select(
