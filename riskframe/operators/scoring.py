@@ -13,6 +13,7 @@ from riskframe.operators.cleaning import Fills
 from riskframe.operators.encoding import FEATURES, FeatureLayout, KeptCategories, stress_vector
 from riskframe.operators.history import build_gold, build_silver
 from riskframe.policy import APPLICANT, LABEL, PROBABILITY, REQUEST_WIDTH
+from riskframe.runtime import bound_arrow_batches
 
 
 @dataclass(frozen=True)
@@ -57,6 +58,7 @@ def score_applications(raw: DataFrame, credits: DataFrame, model: StoredModel) -
     """Gold with ``features``, probability and risk level. Fills and feature order are the model's."""
     if model.features is None:
         raise ValueError(f"model {model.name!r} has no feature list; give it the baseline's with reading()")
+    bound_arrow_batches(raw.sparkSession)
     gold = build_gold(*build_silver(raw, credits, model.required_fills()))
     layout = replace(FeatureLayout.from_names(model.features, gold), kept_categories=model.kept_categories)
     return (
