@@ -226,20 +226,16 @@ def _numbers(features: Sequence[Feature]) -> Column:
 def _indicators(features: Sequence[Feature], category_of: Callable[[str], Column]) -> Column:
     """Each column's block is a window into zeros with a single one, placed so that the one falls on its category.
 
-    One loop over the columns keeps the generated code small. Written out per feature, it would
-    exceed what the JVM compiles and run ten times slower.
+    Whole-stage code would put all blocks into one method, larger than what the JVM compiles. Spark keeps a
+    projection with a lambda out of it and compiles the rest in small methods, so one empty block has a lambda.
     """
-    runs = [(column, [f.category for f in run]) for column, run in groupby(features, lambda f: f.column)]
-    columns, vocabularies = zip(*runs)
-    widest = max(map(len, vocabularies))
-    ruler = constant([0.0] * (widest - 1) + [1.0] + [0.0] * widest, "array<double>")
-
-    def block(value: Column, categories: Column) -> Column:
-        place = F.coalesce(F.array_position(categories, value).cast("int"), F.lit(0))
-        return F.slice(ruler, widest + 1 - place, F.size(categories))
-
-    values = F.array(*map(category_of, columns))
-    return F.flatten(F.zip_with(values, constant(vocabularies, "array<array<string>>"), block))
+    blocks = [F.transform(_numbers([]), lambda value: value)]
+    for column, run in groupby(features, lambda feature: feature.column):
+        size = len(categories := [feature.category for feature in run])
+        ruler = constant([0.0] * (size - 1) + [1.0] + [0.0] * size, "array<double>")
+        place = F.coalesce(F.array_position(text_array(categories), category_of(column)).cast("int"), F.lit(0))
+        blocks.append(F.slice(ruler, size + 1 - place, size))
+    return F.concat(*blocks)
 
 
 def _vector_entries(gold: DataFrame, layout: FeatureLayout) -> DataFrame:
