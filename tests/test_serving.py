@@ -4,8 +4,10 @@ import json
 import math
 import random
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from riskframe.jobs import evaluation, serving
@@ -183,3 +185,14 @@ def test_a_model_without_fills_refuses_raw_applications(spark, tiny_tables, root
     registry.register({"outside": {}})
     with pytest.raises(ValueError, match="without fills"):
         serving.score_portfolio(*raw_tables(spark, tiny_tables), registry.load(PENDING), root)
+
+
+def test_a_spread_delivery_is_scored_by_several_tasks_and_logged_once(spark, root):
+    requests = spark.range(0, 44, 1, 4).selectExpr(
+        "id % 40 AS request_id", "timestamp'2026-03-02' AS received_at", "'endpoint' AS route", "'1,2' AS body"
+    )
+    task_no = F.udf(lambda _: TaskContext.get().partitionId() / 100, "double")
+    serving.serve_endpoint(requests, SimpleNamespace(width=2, probability=task_no), root, delivery="all", spread=True)
+    logged = rows(read_captures(spark, Lake(root).captures), "event_id", "logged_probability")
+    assert sorted(int(event) for event, _ in logged) == list(range(40))
+    assert len({task for _, task in logged}) >= 4
