@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from riskframe.operators.cleaning import applied_medians
 from riskframe.operators.encoding import FeatureLayout, feature_matrix
 from riskframe.operators.ensembles import Ensemble
-from riskframe.operators.frames import union_parts
 from riskframe.operators.history import HISTORY_FEATURES
 from riskframe.operators.metrics import SCORE, classification_metrics
 from riskframe.operators.splitting import stratified_folds, stratified_split, train_and_test
-from riskframe.operators.training import Boosting, FittedModel, fit_model, predict, train_classifier
+from riskframe.operators.training import Boosting, FittedModel, fit_models, predict, score_groups, train_classifier
 from riskframe.policy import APPLICANT, LABEL, PROBABILITY
 from riskframe.runtime import local_table, run_together
 
@@ -42,13 +41,9 @@ def evaluate_classifier(matrix: DataFrame, classifier: Ensemble) -> Row:
 def out_of_fold_scores(unfilled_gold: DataFrame, folds: int = 5, settings: Boosting = STUDY) -> DataFrame:
     """Score each application with a model whose trees, medians and vocabulary never saw its fold."""
     dealt = stratified_folds(unfilled_gold, folds)
-
-    def score_fold(fold: int) -> DataFrame:
-        held_out = F.col("fold") == fold
-        model = fit_model(dealt.filter(~held_out).drop("fold"), settings)
-        return model.score(dealt.filter(held_out)).select(APPLICANT, LABEL, "fold", PROBABILITY)
-
-    return union_parts(*run_together(dealt.sparkSession, *(partial(score_fold, fold) for fold in range(folds))))
+    others = [[other for other in range(folds) if other != fold] for fold in range(folds)]
+    models = fit_models(dealt, "fold", others, settings)
+    return score_groups(dealt, "fold", models).select(APPLICANT, LABEL, "fold", PROBABILITY)
 
 
 def history_feature_gain(gold: DataFrame, settings: Boosting = STUDY) -> DataFrame:
