@@ -9,6 +9,12 @@ from riskframe.functions.decisions import risk_level
 from riskframe.functions.tokens import BAD, token_number, vector_to_payload
 from riskframe.policy import PROBABILITY
 
+# Only valid JSON matches, with values short enough for the parser's limits, so both read the same number.
+_PLAIN_NUMBER = r"[0-9](?:\.[0-9]{1,99})?(?:[eE]-[0-9]{1,3})?"
+_PLAIN_RESPONSE = r"[ \t\r\n]*+".join(
+    [r"\A", r"\{", f'"{PROBABILITY}"', ":", f"({_PLAIN_NUMBER})", ",", '"risk_level"', ":", r'"\w{0,99}"', r"\}", r"\z"]
+)
+
 
 def json_object(text: Column, schema: str) -> Column:
     """``text`` as a struct of type ``schema``; null unless it is exactly one complete JSON object.
@@ -62,3 +68,13 @@ def request_json(vector: Column) -> Column:
 def response(probability: Column) -> Column:
     """The answer to a request, as a struct that serialises to the JSON response."""
     return F.struct(probability.alias(PROBABILITY), risk_level(probability).alias("risk_level"))
+
+
+def response_token(text: Column) -> Column:
+    """The probability in a JSON reply as a token; null if it is absent or the text is no object.
+
+    Text in the form of ``response`` is read by a pattern, at under half the cost of parsing it.
+    Every other text is parsed.
+    """
+    plain = F.get(F.regexp_extract_all(text, F.lit(_PLAIN_RESPONSE)), 0)
+    return F.coalesce(plain, extract_json(text, PROBABILITY, "string"))

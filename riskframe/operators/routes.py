@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.clock import elapsed_ms, utc_date, utc_hour
 from riskframe.functions.decisions import round_report, scores_match
-from riskframe.functions.messages import extract_json
+from riskframe.functions.messages import response_token
 from riskframe.functions.tokens import token_number
 from riskframe.operators.frames import evaluate_once
-from riskframe.policy import API, ENDPOINT, PROBABILITY
+from riskframe.policy import API, ENDPOINT
 
 ROUTES = (ENDPOINT, API)
 CALL = ("trial_id", "route", "started_at")
@@ -18,7 +18,7 @@ _LATENCY_ACCURACY = 10_000
 def parse_calls(calls: DataFrame) -> DataFrame:
     """Replace ``reply`` by ``probability`` and ``latency_ms``. Both are null unless the call was answered."""
     route, reply = F.col("route"), F.col("reply")
-    token = F.when(route == ENDPOINT, reply).when(route == API, extract_json(reply, PROBABILITY, "string"))
+    token = F.when(route == ENDPOINT, reply).when(route == API, response_token(reply))
     ended = evaluate_once(calls, token=F.when(F.col("ended_at").isNotNull(), token))
     parsed = evaluate_once(ended, probability=token_number(F.col("token"))).drop("reply", "token")
     latency = elapsed_ms(F.col("started_at"), F.col("ended_at"))

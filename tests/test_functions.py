@@ -62,6 +62,28 @@ def test_response_has_exactly_probability_and_level(spark, x):
     assert evaluate(spark, probability, [text, '{"detail": "busy"}', "<html>"]) == [0.5, None, None]
 
 
+def test_served_responses_are_read_without_the_json_parser(spark, x, monkeypatch):
+    monkeypatch.setattr(messages, "extract_json", lambda *_: F.lit("parsed"))
+    probabilities = [0.0, 1.0, 0.1 + 0.2, 1e-7, 5e-324]
+    served = evaluate(spark, F.to_json(messages.response(x)), probabilities, "double")
+    indented = [json.dumps(json.loads(text), indent=2) for text in served]
+    assert evaluate(spark, tokens.token_number(messages.response_token(x)), served + indented) == probabilities * 2
+
+
+def test_any_reply_gives_the_probability_that_the_json_parser_finds(spark, x):
+    # The odd and damaged replies are made up for the test.
+    reply = '{{"probability_of_default":{},"risk_level":{}}}'.format
+    values = ["0", "7", "0.50", "-0", "-0.0", "01", "1.", ".5", "+1", "1e", "1E-05", "1e-999", "1e999", "NaN", "null"]
+    values += ['"0.5"', '" 0.5 "', "[0.5]", "true", "٣", "0." + "3" * 99, "0." + "3" * 2_000]
+    levels = ['"low"', '""', "null", '"é"', '"a\\"b"', '"a\nb"', '"low","probability_of_default":0.75']
+    sound = reply("0.25", '"low"')
+    texts = [reply(value, level) for value in values for level in levels]
+    texts += [f" {sound}\n", f"\f{sound}", f"{sound} x", f"[{sound}]", sound * 2, sound[:-1], sound.upper(), "", None]
+    parsed = messages.extract_json(x, "probability_of_default", "string")
+    found, wanted = (evaluate(spark, tokens.token_number(text), texts) for text in (messages.response_token(x), parsed))
+    assert repr(found) == repr(wanted) and {0.25, 0.5, 0.75, None} < set(found)
+
+
 def test_one_half_is_already_a_high_risk(spark, x):
     probabilities = [0.5, math.nextafter(0.5, 0), None]
     assert evaluate(spark, decisions.predicted_class(x), probabilities, "double") == [1, 0, None]
