Count raw rows while the Silver job reads them

Symptom: raw_to_gold_restart read both raw CSV folders once more at the end, only to report their row counts.
Evidence: On 300,000 applications those two scans were 2,312,000 of 8,975,474 rows read and 259 of 644 MB.
Fix: The Silver writes observe the counts and put them in the run's stamps. layer_shapes takes them for that run id while the files' names, sizes and times are unchanged, and scans otherwise. The rollup takes its mean from the sum and count it already holds, so the added count does not widen it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 524 -> 516 s, shuffle 0.98 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 7.43 -> 4.80 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 1868 -> 1806 s, shuffle 6.27 -> 6.21 GB, spill 0.00 -> 0.00 GB, read 45.00 -> 28.99 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 500 -> 522 s, shuffle 0.95 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 7.41 -> 4.78 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
-from riskframe.runtime import cluster_width
+from riskframe.runtime import cluster_width, local_table
 
 SKETCH_TASK_BYTES = 2**30
 
@@ -26,8 +26,11 @@ def categorical_columns(df: DataFrame, exclude: Collection[str] = ()) -> list[st
     return [field.name for field in df.schema if isinstance(field.dataType, StringType) and field.name not in exclude]
 
 
-def table_shape(df: DataFrame) -> DataFrame:
-    """One row with ``row_count`` and ``column_count``."""
+def table_shape(df: DataFrame, row_count: int | None = None) -> DataFrame:
+    """One row with ``row_count`` and ``column_count``. A count that an earlier scan observed saves another scan."""
+    if row_count is not None:
+        schema = "row_count bigint NOT NULL, column_count int NOT NULL"
+        return local_table(df.sparkSession, [(row_count, len(df.columns))], schema)
     return df.agg(F.count("*").alias("row_count"), F.lit(len(df.columns)).alias("column_count"))
 
 

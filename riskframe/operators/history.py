@@ -64,22 +64,27 @@ def rollup_history(credits: DataFrame, key: str = APPLICANT) -> DataFrame:
     return plain_measures(mergeable_history(credits, key))
 
 
-def mergeable_history(credits: DataFrame, key: str = APPLICANT) -> DataFrame:
-    """``rollup_history`` with the sum and the count behind its mean, so that later credits can be added to it."""
+def mergeable_history(credits: DataFrame, key: str = APPLICANT, **extras: Column) -> DataFrame:
+    """``rollup_history`` with the sum and the count behind its mean, so that later credits can be added to it.
+
+    ``extras`` are further aggregates per applicant.
+    """
+    overdue_sum, overdue_count = F.sum("credit_day_overdue"), F.count("credit_day_overdue")
     return (
         nan_to_null(credits)
         .groupBy(key)
         .agg(
             F.count(CREDIT).alias("bureau_credit_count"),
             F.max("credit_day_overdue").alias("bureau_days_overdue_max"),
-            F.avg("credit_day_overdue").alias("bureau_days_overdue_mean"),
+            F.try_divide(overdue_sum, overdue_count).alias("bureau_days_overdue_mean"),
             F.sum("amt_credit_sum").alias("bureau_credit_sum_total"),
             F.sum("amt_credit_sum_debt").alias("bureau_credit_sum_debt"),
             F.sum("amt_credit_sum_overdue").alias("bureau_credit_sum_overdue"),
             F.sum("cnt_credit_prolong").alias("bureau_credit_prolong_sum"),
             count_active().alias("bureau_active_count"),
-            F.sum("credit_day_overdue").alias(_OVERDUE_SUM),
-            F.count("credit_day_overdue").alias(_OVERDUE_COUNT),
+            overdue_sum.alias(_OVERDUE_SUM),
+            overdue_count.alias(_OVERDUE_COUNT),
+            *(aggregate.alias(name) for name, aggregate in extras.items()),
         )
     )
 

@@ -1,5 +1,6 @@
 """Small files and folder listings, on any file system that Spark can reach."""
 
+import hashlib
 import json
 import uuid
 from collections.abc import Iterator, Mapping
@@ -37,6 +38,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def listing_digest(spark: SparkSession, path: str) -> str:
+    """A digest of the name, size and modification time of a file, or of all files below a folder."""
+
+    def describe(entry: Any) -> tuple:
+        name = entry.getPath().toString()
+        return name, listing_digest(spark, name) if entry.isDirectory() else entry.getLen(), entry.getModificationTime()
+
+    system, location = _resolve(spark, path)
+    entries = system.listStatus(location) if system.exists(location) else []
+    return hashlib.sha256(json.dumps(sorted(map(describe, entries))).encode()).hexdigest()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder, with its parents, unless it exists."""
     system, location = _resolve(spark, path)

@@ -12,9 +12,10 @@ from riskframe.plans.layers import raw_tables
 from riskframe.plans.layers_sql import GOLD, HISTORY_ROLLUP
 from riskframe.policy import LOW_SIGNAL_COLUMNS
 from riskframe.schemas import APPLICATIONS
+from riskframe.sources import files
 from riskframe.sources.layers import read_layer
 from riskframe.sources.raw import read_raw_csv
-from tests.support import assert_matches_sql, land_raw_files, rows, table
+from tests.support import assert_matches_sql, land_raw_files, rows, stored_files, table
 
 
 def test_scores_are_flagged_and_then_filled_with_the_lower_median(spark):
@@ -81,6 +82,52 @@ def test_a_restart_keeps_finished_silver_and_replaces_partial_gold(spark, tiny_t
     assert_matches_sql(etl.raw_to_gold(spark, root, "monday"), GOLD, tiny_tables)
 
 
+def shapes_and_raw_scans(spark, root, capsys, run_id=None):
+    shapes = etl.layer_shapes(spark, root, run_id)
+    shapes.explain()
+    return (shapes.schema, rows(shapes)), capsys.readouterr().out.count("FileScan csv")
+
+
+@pytest.mark.parametrize("records", [[], [{}, {}, {"sk_id_curr": 1}, *[{"sk_id_curr": 1, "sk_id_bureau": 7}] * 2]])
+def test_a_run_counts_every_raw_row_without_another_scan(spark, root, capsys, records):
+    land_raw_files(table(spark, "applications", records), table(spark, "bureau_credits", records * 2), root)
+    etl.raw_to_gold(spark, root, "monday")
+    counted, scans = shapes_and_raw_scans(spark, root, capsys, "monday")
+    assert scans == 0
+    assert counted[1][:2] == [("bronze_applications", len(records), 97), ("bronze_history", 2 * len(records), 10)]
+    for other_run in (None, "tuesday"):
+        assert shapes_and_raw_scans(spark, root, capsys, other_run) == (counted, 2)
+
+
+def test_raw_files_that_changed_after_the_run_are_counted_again(spark, tiny_tables, root, capsys):
+    lake = land_raw_files(*raw_tables(spark, tiny_tables), root)
+    header, line, *_ = next(Path(lake.raw_credits).glob("*.csv")).read_text().splitlines(keepends=True)
+    for run_id, late_file in (("added", header + line), ("rewritten", header + line * 2)):
+        etl.raw_to_gold(spark, root, run_id)
+        before, _ = shapes_and_raw_scans(spark, root, capsys, run_id)
+        Path(lake.raw_credits, "late.csv").write_text(late_file)
+        recounted, _ = shapes_and_raw_scans(spark, root, capsys)
+        assert shapes_and_raw_scans(spark, root, capsys, run_id) == (recounted, 1) and recounted != before
+
+
+def test_stamps_without_counts_still_resume_a_run(spark, tiny_tables, root, capsys):
+    lake = land_raw_files(*raw_tables(spark, tiny_tables), root)
+    etl.bronze_to_silver(spark, root, run_id="monday")
+    for silver in (lake.silver_applications, lake.silver_history):
+        files.write_document(spark, f"{silver}/_run.json", {"run_id": "monday"})
+    silver_files = stored_files(lake.silver_history)
+    etl.raw_to_gold(spark, root, "monday")
+    assert stored_files(lake.silver_history) == silver_files
+    assert shapes_and_raw_scans(spark, root, capsys, "monday")[1] == 2
+
+
+def test_counting_raw_rows_parses_no_dropped_column(spark, root):
+    # The unreadable age is made up for the test.
+    raw = table(spark, "applications", [{"sk_id_curr": 1}]).withColumn("own_car_age", F.lit("old"))
+    land_raw_files(raw, table(spark, "bureau_credits", []), root)
+    assert rows(etl.raw_to_gold(spark, root, "monday"), "sk_id_curr") == [(1,)]
+
+
 def test_raw_files_may_lack_reorder_and_add_columns(spark, tmp_path):
     path = tmp_path / "applications.csv"
     path.write_text('EXT_SOURCE_3,SK_ID_CURR,EXT_SOURCE_1,ROOMS,OCCUPATION_TYPE\n1,7,,2," say ""hi"", "\n,8,0.5,3,\n')
