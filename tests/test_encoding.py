@@ -1,6 +1,8 @@
 """Feature layouts, matrices on storage, and stratified splits."""
 
 import csv
+import json
+import math
 from collections import Counter
 from pathlib import Path
 
@@ -9,6 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from riskframe.jobs.training import TrainingRun
 from riskframe.operators import encoding, splitting
 from riskframe.operators.encoding import FeatureLayout
 from riskframe.plans import features
@@ -17,6 +20,8 @@ from riskframe.plans.layers import gold_table
 from riskframe.plans.layers_sql import GOLD
 from riskframe.runtime import TooLargeError, local_table
 from riskframe.sources import matrices
+from riskframe.sources.lake import Lake
+from riskframe.sources.layers import read_layer, upsert_layer, write_layer
 from tests.support import assert_matches_sql, evaluate, rows, run_sql, sql_rows
 
 
@@ -141,3 +146,58 @@ def test_the_written_matrices_hold_every_application_once(spark, awkward_tables)
     assert {(name, target): count for name, target, count, _, _ in described} == split
     assert {fields for _, _, _, fields, _ in described} == {width + 1}
     assert sum(amount for *_, amount in described) == pytest.approx(credit)
+
+
+def scored_gold(spark, records):
+    """Gold from rows of key, label, category, score and flag. Both outside scores are that score."""
+    schema = "sk_id_curr bigint, target int, kind string, ext_source_1 double, ext_source_1_missing int"
+    copies = {"ext_source_3": F.col("ext_source_1"), "ext_source_3_missing": F.col("ext_source_1_missing")}
+    return local_table(spark, records, schema).withColumns(copies)
+
+
+def preprocessed(spark, root):
+    run = TrainingRun(spark, root, "march")
+    run.preprocess()
+    prepared = json.loads(Path(run.folder, "features.json").read_text())
+    assert prepared["train_rows"] == run.matrix("train").count()
+    return prepared["train_rows"], prepared["medians"]
+
+
+@pytest.mark.parametrize(
+    ("records", "train_rows", "median"),
+    [
+        ([], 0, None),
+        ([(1, 0, None, 0.5, 1)], 0, 0.5),
+        ([(n or None, 0, None, None, 1) for n in range(5)], 4, None),
+        ([(n, 0, "", n / 10, 0) for n in range(5)] * 2, 8, 0.2),
+        ([(n, 0, "a", n / 10, 1) for n in range(5)], 4, 0.4),
+        ([(n, 0, "a", n or math.nan, 1) for n in range(5)], 4, math.nan),
+    ],
+)
+def test_the_saved_row_count_and_fills_cover_odd_gold(spark, root, records, train_rows, median):
+    write_layer(scored_gold(spark, records), Lake(root).gold)
+    assert repr(preprocessed(spark, root)) == repr((train_rows, {"ext_source_1": median, "ext_source_3": median}))
+
+
+def test_the_saved_row_count_and_fills_follow_updates_of_gold(spark, root):
+    upsert_layer(scored_gold(spark, [(n, 0, "a", 0.5, 1) for n in range(5)]), Lake(root).gold, ["sk_id_curr"])
+    upsert_layer(scored_gold(spark, [(n, 0, "b", 0.25, 1) for n in range(10)]), Lake(root).gold, ["sk_id_curr"])
+    assert preprocessed(spark, root) == (8, {"ext_source_1": 0.25, "ext_source_3": 0.25})
+
+
+def test_preprocessing_adds_only_its_two_writes_to_the_scans_of_layout_and_split(spark, root):
+    write_layer(scored_gold(spark, [(n, n % 2, str(n % 3), 0.5, n % 2) for n in range(50)]), Lake(root).gold)
+
+    def jobs_of(action):
+        group = f"{root}/{action.__name__}"
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        action()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    def fit():
+        gold = read_layer(spark, Lake(root).gold)
+        return FeatureLayout.fit(gold), splitting.stratified_split(gold)
+
+    assert jobs_of(TrainingRun(spark, root, "march").preprocess) == jobs_of(fit) + 2
